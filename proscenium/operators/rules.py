@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proscenium.functions.columns import (
-    ADMISSION_COLUMNS,
     AMOUNT_COLUMNS,
     PERF,
     TARIFF_PRICES,
@@ -35,6 +34,8 @@ UNKNOWN_HALL = ("unknown_hall", -20003)
 UNKNOWN_CUSTOMER = ("unknown_customer", -20000)
 TARIFF = ("tariff", -20007)
 
+PRICED_COLUMNS = ["ticket_id", "perf_date", "show_id", "company_id", "hall_id", "capacity", "price", "factor", "final_price"]
+
 SLOT_KEYS: dict[str, list[str]] = {
     "hall_double_booking": ["hall_id", "perf_date"],
     "show_double_booking": ["show_id", "company_id", "perf_date"],
@@ -182,16 +183,14 @@ def price_seats(seats: DataFrame, payments: DataFrame,
 
 def dynamic_ticket_prices(admissions: DataFrame, payments: DataFrame, **tiers) -> DataFrame:
     """Price each distinct seat by how early it was paid and how full its performance already was."""
-    return price_seats(distinct_admissions(admissions), payments, **tiers).select(*ADMISSION_COLUMNS, "factor", "final_price")
+    return price_seats(distinct_admissions(admissions), payments, **tiers).select(*PRICED_COLUMNS)
 
 
 def dynamic_ticket_prices_literal(admissions: DataFrame, as_of="2022-01-01", window_days: int = 15) -> DataFrame:
     """The pricing trigger as written: 20% off whenever ``as_of`` is at most 15 days after the performance."""
     recent = F.datediff(F.lit(as_of).cast("date"), F.col("perf_date")) <= window_days
     priced = distinct_admissions(admissions).withColumn("factor", F.when(recent, factor(0.80)).otherwise(factor(1.00)))
-    return priced.select(
-        *ADMISSION_COLUMNS, "factor", F.round(F.col("price") * F.col("factor"), 2).cast(MONEY).alias("final_price")
-    )
+    return priced.withColumn("final_price", F.round(F.col("price") * F.col("factor"), 2).cast(MONEY)).select(*PRICED_COLUMNS)
 
 
 def discount_tier_summary(priced: DataFrame) -> DataFrame:
