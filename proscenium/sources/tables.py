@@ -37,7 +37,7 @@ def parse_day_first(df: DataFrame, name: str) -> DataFrame:
     exprs = []
     for f in SCHEMAS[name].fields:
         if isinstance(f.dataType, T.DateType):
-            exprs.append(F.try_to_date(F.col(f.name), F.lit(DAY_FIRST)).alias(f.name))
+            exprs.append(F.try_to_date(F.col(f.name), DAY_FIRST).alias(f.name))
         else:
             exprs.append(F.col(f.name).cast(f.dataType).alias(f.name))
     return df.select(*exprs)
