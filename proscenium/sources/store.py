@@ -61,19 +61,27 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._last_snapshot = 0
+        self._log: list | None = None
 
     # commit log -----------------------------------------------------------
     def _commit_path(self) -> str:
         return f"{self.root}/_commits"
 
     def commits(self, name: str | None = None) -> list:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path())
-        except AnalysisException:
-            return []
-        if name is not None:
-            log = log.filter(F.col("table_name") == name)
-        return sorted(log.collect(), key=lambda r: r["snapshot"])
+        """Committed writes, oldest first. The log is read once per store
+        object and then kept current by this object's own commits, which is
+        exact for the single writer the store assumes."""
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path()).collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted((r.asDict() for r in rows), key=lambda r: r["snapshot"])
+        return [r for r in self._log if name is None or r["table_name"] == name]
+
+    def refresh(self) -> None:
+        """Forget the cached log, to see commits made by another writer."""
+        self._log = None
 
     def _live(self, name: str) -> list:
         live: list = []
@@ -165,7 +173,10 @@ class TableStore:
             if p is not None
         ]
         if rows:
+            self.commits()
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path())
+            self._log.extend(dict(zip(COMMIT_SCHEMA.names, r)) for r in rows)
+            self._log.sort(key=lambda r: r["snapshot"])
 
     def write(self, name: str, df: DataFrame, mode: str = "append", token: str | None = None,
               year_col: str | None = None) -> int:
