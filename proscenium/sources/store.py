@@ -19,8 +19,7 @@ import json
 import time
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,10 +71,10 @@ class TableStore:
         object and then kept current by this object's own commits, which is
         exact for the single writer the store assumes."""
         if self._log is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path()).collect()
-            except AnalysisException:
-                rows = []
+            # Appending nothing creates the log folder when it is missing, so
+            # that reading it never fails.
+            self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._commit_path())
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path()).collect()
             self._log = sorted((r.asDict() for r in rows), key=lambda r: r["snapshot"])
         return [r for r in self._log if name is None or r["table_name"] == name]
 
@@ -157,12 +156,12 @@ class TableStore:
         sid = self._next_snapshot()
         path = self._snapshot_path(name, sid)
         writer_df = data.withColumn("year", F.year(year_col)) if year_col else data
-        writer = writer_df.write.mode("errorifexists")
+        counted = Observation(f"rows_{sid}")
+        writer = writer_df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if year_col:
             writer = writer.partitionBy("year")
         writer.parquet(path)
-        read_schema = schema if year_col is None else T.StructType(schema.fields + [T.StructField("year", T.IntegerType())])
-        rows = self.spark.read.schema(read_schema).parquet(path).count()
+        rows = int(counted.get["rows"])
         return Pending(name, sid, mode, rows, token, schema.json(), year_col)
 
     def commit(self, pending: list[Pending | None]) -> None:

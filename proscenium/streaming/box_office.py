@@ -7,8 +7,11 @@ deduplication bounded by a watermark on ``recorded_at`` removes it while
 keeping its state small. The monthly sum is a stateful aggregation with one
 state row per (hall, month), which is bounded by the calendar; a seat
 recorded long after its performance still lands in its own month, and the
-month's corrected total is published again. The latest total per month is
-the posting, dated the first day of the next month.
+month's corrected total is published again. Each micro-batch also posts to
+the ledger the change of every month it touched, dated the first day of the
+next month: the first posting of a month is its revenue so far, and a seat
+recorded after that adds a correction, so the postings of a month always sum
+to its latest total.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from proscenium.functions.columns import ADMISSION_COLUMNS
 from proscenium.schema import AMOUNT, SCHEMAS
-from proscenium.sources.store import TableStore
+from proscenium.sources.store import TableStore, Transaction
 
 
 def monthly_revenue_stream(admissions: DataFrame, replay_window: str = "30 days") -> DataFrame:
@@ -39,12 +42,9 @@ def run_stream_box_office(spark: SparkSession, admissions_path: str, store: Tabl
     totals = monthly_revenue_stream(reader.parquet(admissions_path), replay_window)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(
-            "box_office_updates",
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-            "append",
-            token=f"{checkpoint}:{batch_id}",
-        )
+        rows = batch.persist()
+        publish_month_totals(store, rows, batch_id, f"{checkpoint}:{batch_id}")
+        rows.unpersist()
 
     query = (
         totals.writeStream.outputMode("update")
@@ -56,8 +56,41 @@ def run_stream_box_office(spark: SparkSession, admissions_path: str, store: Tabl
     query.awaitTermination()
 
 
+def _latest_totals(store: TableStore) -> DataFrame:
+    updates = store.read("box_office_updates")
+    return updates.groupBy("hall_id", "month").agg(F.max_by("revenue", "batch_id").alias("revenue"))
+
+
+def publish_month_totals(store: TableStore, totals: DataFrame, batch_id: int, token: str) -> None:
+    """Store one micro-batch's updated month totals and their ledger corrections together."""
+    if any(r["token"] == token for r in store.commits("box_office_updates")):
+        return
+    updated = totals.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if store.exists("box_office_updates"):
+        before = _latest_totals(store).withColumnRenamed("revenue", "_before")
+    else:
+        before = totals.sparkSession.createDataFrame([], "hall_id long, month date, _before decimal(18,2)")
+    corrections = (
+        totals.join(before, ["hall_id", "month"], "left")
+        .select(
+            "hall_id", "month", F.add_months("month", 1).alias("posting_date"),
+            (F.col("revenue") - F.coalesce(F.col("_before"), F.lit(0))).cast(AMOUNT).alias("amount"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        .filter(F.col("amount") != 0)
+    )
+    tx = Transaction(store)
+    tx.write("box_office_ledger", corrections, "append", token=token)
+    tx.write("box_office_updates", updated, "append", token=token)
+    tx.commit()
+
+
+def box_office_ledger(store: TableStore) -> DataFrame:
+    """Box-office postings as the stream posted them, corrections included."""
+    return store.read("box_office_ledger")
+
+
 def streamed_box_office(store: TableStore) -> DataFrame:
     """The latest published revenue per hall and month, with its posting date."""
-    updates = store.read("box_office_updates")
-    latest = updates.groupBy("hall_id", "month").agg(F.max_by("revenue", "batch_id").alias("revenue"))
+    latest = _latest_totals(store)
     return latest.select("hall_id", "month", F.add_months("month", 1).alias("posting_date"), "revenue")

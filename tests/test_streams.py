@@ -78,3 +78,7 @@ def test_stream_box_office_equals_batch_with_restart(spark):
     got = spark_rows(box_office.streamed_box_office(store))
     want = spark_rows(box_office_postings(t.admissions))
     assert_same_rows(got, want, "stream box office")
+    posted = box_office.box_office_ledger(store).groupBy("hall_id", "month", "posting_date").agg(
+        F.sum("amount").cast(AMOUNT).alias("revenue"))
+    assert_same_rows(spark_rows(posted.select("hall_id", "month", "posting_date", "revenue")), want, "box office ledger")
+    assert box_office.box_office_ledger(store).select("batch_id").distinct().count() > 1
