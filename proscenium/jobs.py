@@ -410,3 +410,19 @@ def stream_booking_guard(spark: SparkSession, path: str) -> DataFrame:
     store, checkpoint = _store(spark, "stream_booking_guard")
     booking_guard.run_stream_booking_guard(spark, table_path(path, "performances") + "*", t.shows, t.halls, store, checkpoint)
     return booking_guard.guard_decisions(store)
+
+
+# -- further network reports -------------------------------------------------------------------------
+
+def late_admission_lag(spark: SparkSession, path: str) -> DataFrame:
+    return reports.late_admission_lag(Tables(spark, path).admissions)
+
+
+def donor_dependency(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return ledger.donor_dependency(t.companies, t.performances, t.donations, t.admissions)
+
+
+def hall_booking_pressure(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return booking.hall_booking_pressure(t.performances, booking.booking_acceptance_sequential(t.performances, t.shows, t.halls))

@@ -585,3 +585,41 @@ SELECT hall_id, factor, CAST(count(*) AS BIGINT) AS seats, CAST(sum(price) AS DE
        CAST(sum(round(price * factor, 2)) AS DECIMAL(18,2)) AS final_revenue
 FROM priced GROUP BY ALL
 """
+
+# -- further network reports ----------------------------------------------------------
+
+LATE_ADMISSION_LAG_SQL = """
+WITH first AS (
+  SELECT perf_date, ticket_id, price, show_id, company_id, hall_id, capacity, min(recorded_at) AS first_recorded
+  FROM admissions GROUP BY ALL
+),
+lagged AS (SELECT hall_id, CAST(date_trunc('month', perf_date) AS DATE) AS month,
+                  datediff('day', perf_date, CAST(first_recorded AS DATE)) AS lag FROM first)
+SELECT hall_id, month, CAST(count(*) AS BIGINT) AS seats,
+       CAST(count(*) FILTER (WHERE lag <= 0) AS BIGINT) AS on_time,
+       CAST(count(*) FILTER (WHERE lag > 0 AND lag <= 7) AS BIGINT) AS late_week,
+       CAST(count(*) FILTER (WHERE lag > 7 AND lag <= 30) AS BIGINT) AS late_month,
+       CAST(count(*) FILTER (WHERE lag > 30) AS BIGINT) AS late_over_month,
+       CAST(max(greatest(lag, 0)) AS INTEGER) AS max_lag_days
+FROM lagged GROUP BY ALL
+"""
+
+DONOR_DEPENDENCY_SQL = f"""
+WITH {DONATION_POSTINGS_CTE},
+{BOX_OFFICE_CTE},
+pp AS (SELECT DISTINCT perf_date, show_id, company_id, hall_id, capacity, travel, fees, global_price, production
+       FROM performances),
+credits AS (
+  SELECT company_id, year(perf_date) AS year, 0 AS donation, 0 AS box_office, coalesce(abs(global_price), 0) AS fees
+  FROM pp WHERE hall_id <> company_id
+  UNION ALL SELECT company_id, year(posting_date), amount, 0, 0 FROM don_postings
+  UNION ALL SELECT hall_id, year(posting_date), 0, revenue, 0 FROM box
+),
+sums AS (SELECT company_id, year, sum(donation) AS d, sum(box_office) AS b, sum(fees) AS f FROM credits
+         WHERE company_id IN (SELECT company_id FROM companies) GROUP BY ALL)
+SELECT company_id, CAST(year AS INTEGER) AS year, CAST(d AS DECIMAL(18,2)) AS donation,
+       CAST(b AS DECIMAL(18,2)) AS box_office, CAST(f AS DECIMAL(18,2)) AS touring_fees,
+       CASE WHEN d + b + f <> 0 THEN CAST(CAST(d AS DECIMAL(18,2)) AS DOUBLE)
+            / CAST(CAST(d + b + f AS DECIMAL(18,2)) AS DOUBLE) END AS donation_share
+FROM sums
+"""

@@ -186,3 +186,45 @@ def company_yearly_accounts(companies: DataFrame, ledger: DataFrame) -> DataFram
     return yearly.select(
         "company_id", F.col("year").cast("int"), "producer", "host", "donation", "box_office", amount(net).alias("net")
     )
+
+
+def donor_dependency(companies: DataFrame, performances: DataFrame, donations: DataFrame, admissions: DataFrame) -> DataFrame:
+    """How much each company lives on donations, per year.
+
+    Credits are donation instalments, box office posted to the company's hall
+    and touring fees the company received as a visiting producer (bookings
+    sent twice count once). ``donation_share`` is donations over all three,
+    null when the company had no credit that year.
+    """
+    others = [c for c in performances.columns if c != "arrival_seq"]
+    fees = (
+        performances.dropDuplicates(others)
+        .filter(~is_home())
+        .select(
+            "company_id",
+            F.year("perf_date").alias("year"),
+            F.lit(0).cast(AMOUNT).alias("donation"),
+            F.lit(0).cast(AMOUNT).alias("box_office"),
+            F.coalesce(F.abs("global_price"), F.lit(0)).cast(AMOUNT).alias("touring_fees"),
+        )
+    )
+    don = donation_postings(donations, companies).select(
+        "company_id", F.year("posting_date").alias("year"), F.col("amount").alias("donation"),
+        F.lit(0).cast(AMOUNT).alias("box_office"), F.lit(0).cast(AMOUNT).alias("touring_fees"),
+    )
+    box = box_office_postings(admissions).select(
+        F.col("hall_id").alias("company_id"), F.year("posting_date").alias("year"), F.lit(0).cast(AMOUNT).alias("donation"),
+        F.col("revenue").alias("box_office"), F.lit(0).cast(AMOUNT).alias("touring_fees"),
+    )
+    known = companies.select("company_id").distinct()
+    sums = (
+        fees.unionByName(don).unionByName(box)
+        .join(known, "company_id", "left_semi")
+        .groupBy("company_id", "year")
+        .agg(*[amount(F.sum(c)).alias(c) for c in ("donation", "box_office", "touring_fees")])
+    )
+    total = F.col("donation") + F.col("box_office") + F.col("touring_fees")
+    return sums.select(
+        "company_id", F.col("year").cast("int"), "donation", "box_office", "touring_fees",
+        F.when(total != 0, F.col("donation").cast("double") / total.cast("double")).alias("donation_share"),
+    )

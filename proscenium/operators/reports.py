@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proscenium.functions.columns import (
+    ADMISSION_COLUMNS,
     PERFORMANCE_KEY,
     between_dates,
     distinct_admissions,
@@ -349,3 +350,22 @@ def first_unsold_date(performances: DataFrame, admissions: DataFrame, companies:
         unsold = unsold.join(poor, "hall_id", "left_semi")
     return unsold.groupBy("hall_id").agg(F.min("perf_date").alias("first_unsold_date"))
 
+
+
+def late_admission_lag(admissions: DataFrame) -> DataFrame:
+    """How late seats are recorded, per hall and month of performance.
+
+    A seat's lag is the days from its performance to its first recording
+    (replays ignored). The counts by lag band size the lateness a streaming
+    consumer of admissions must wait for before a month is complete.
+    """
+    first = admissions.groupBy(*ADMISSION_COLUMNS).agg(F.min("recorded_at").alias("first_recorded"))
+    lag = F.datediff(F.to_date("first_recorded"), F.col("perf_date"))
+    return first.groupBy("hall_id", F.trunc("perf_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("seats"),
+        F.count_if(lag <= 0).alias("on_time"),
+        F.count_if((lag > 0) & (lag <= 7)).alias("late_week"),
+        F.count_if((lag > 7) & (lag <= 30)).alias("late_month"),
+        F.count_if(lag > 30).alias("late_over_month"),
+        F.max(F.greatest(lag, F.lit(0))).cast("int").alias("max_lag_days"),
+    )

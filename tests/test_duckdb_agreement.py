@@ -80,6 +80,8 @@ CASES = {
     "full_refresh": (jobs.full_refresh, P.FULL_REFRESH_SQL),
     "stream_budgets": (jobs.stream_budgets, S.STREAM_BUDGETS_SQL),
     "stream_box_office": (jobs.stream_box_office, S.STREAM_BOX_OFFICE_SQL),
+    "late_admission_lag": (jobs.late_admission_lag, O.LATE_ADMISSION_LAG_SQL),
+    "donor_dependency": (jobs.donor_dependency, O.DONOR_DEPENDENCY_SQL),
 }
 
 # Reports whose row order is part of the result.

@@ -12,7 +12,7 @@ READ_ONLY = [
     name for name in dir(jobs)
     if not name.startswith("_") and callable(getattr(jobs, name)) and getattr(jobs, name).__module__ == jobs.__name__
     and not name.startswith(("stream_", "ingest_", "load_", "append_", "full_", "record_", "build_", "refresh_", "validate_"))
-    and name not in ("booking_acceptance_sequential", "reject_summary")
+    and name not in ("booking_acceptance_sequential", "hall_booking_pressure", "reject_summary")
 ]
 
 TOP_K = {"top_shows_by_performances", "top_shows_by_capacity", "top_shows_by_seats_sold", "top_shows_by_seats_sold_literal"}
