@@ -150,7 +150,8 @@ def calendar_with(calendar: DataFrame, day) -> DataFrame:
 
 
 def price_seats(seats: DataFrame, payments: DataFrame,
-                same_day_low: float = 0.03, same_day_high: float = 0.50, early_days: int = 15) -> DataFrame:
+                same_day_low: float = 0.03, same_day_high: float = 0.50, early_days: int = 15,
+                counted: str | None = None) -> DataFrame:
     """Add ``factor`` and ``final_price`` to seats that are already distinct.
 
     ``paid`` is the ticket's earliest payment. Seats of a performance are
@@ -159,11 +160,13 @@ def price_seats(seats: DataFrame, payments: DataFrame,
     same day and under 50% full pays 70%, a purchase up to 15 days ahead pays
     80%, and anything else (paid after the show, or unpaid) pays full price.
     The window is partitioned by performance, so it never holds more rows
-    than a performance sold.
+    than a performance sold. With ``counted``, a boolean column, only the
+    seats where it is true are priced and counted; the others get nulls.
     """
     paid = payments.filter(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(F.min("paid_date").alias("paid"))
     with_paid = seats.join(paid, "ticket_id", "left")
-    w = Window.partitionBy(*PERF).orderBy(F.col("paid").asc_nulls_last(), F.col("ticket_id").asc())
+    part = PERF if counted is None else [*PERF, counted]
+    w = Window.partitionBy(*part).orderBy(F.col("paid").asc_nulls_last(), F.col("ticket_id").asc())
     lead = F.datediff(F.col("perf_date"), F.col("paid"))
     sold_before = F.rank().over(w) - 1
     low = F.lit(str(same_day_low)).cast("decimal(10,6)") * F.col("capacity")
@@ -174,6 +177,8 @@ def price_seats(seats: DataFrame, payments: DataFrame,
         .when((lead >= 0) & (lead <= early_days), factor(0.80))
         .otherwise(factor(1.00))
     )
+    if counted is not None:
+        f = F.when(F.col(counted), f)
     return (
         with_paid.withColumn("factor", f.cast(FACTOR))
         .withColumn("final_price", F.round(F.col("price") * F.col("factor"), 2).cast(MONEY))

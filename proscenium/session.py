@@ -16,6 +16,10 @@ DEFAULTS: dict[str, str] = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (deduplication keys, running sums) lives in RocksDB on
+    # local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -55,3 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/proscenium/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` computed once and saved to the shared checkpoint folder.
+
+    Used where a plan would otherwise compute the same expensive frame
+    several times (a frame joined back to its own aggregate, say). The saved
+    copy cuts the lineage, so a lost executor does not recompute it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import time
 from dataclasses import dataclass
 
@@ -61,6 +62,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._last_snapshot = 0
         self._log: list | None = None
+        self._lock = threading.Lock()
 
     # commit log -----------------------------------------------------------
     def _commit_path(self) -> str:
@@ -70,13 +72,18 @@ class TableStore:
         """Committed writes, oldest first. The log is read once per store
         object and then kept current by this object's own commits, which is
         exact for the single writer the store assumes."""
+        with self._lock:
+            if self._log is None:
+                self._load_log()
+            return [r for r in self._log if name is None or r["table_name"] == name]
+
+    def _load_log(self) -> None:
         if self._log is None:
             # Appending nothing creates the log folder when it is missing, so
             # that reading it never fails.
             self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._commit_path())
             rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path()).collect()
             self._log = sorted((r.asDict() for r in rows), key=lambda r: r["snapshot"])
-        return [r for r in self._log if name is None or r["table_name"] == name]
 
     def refresh(self) -> None:
         """Forget the cached log, to see commits made by another writer."""
@@ -95,13 +102,18 @@ class TableStore:
         return bool(self._live(name))
 
     def _next_snapshot(self) -> int:
-        sid = max(time.time_ns(), self._last_snapshot + 1)
-        self._last_snapshot = sid
-        return sid
+        with self._lock:
+            sid = max(time.time_ns(), self._last_snapshot + 1)
+            self._last_snapshot = sid
+            return sid
 
     # reads ----------------------------------------------------------------
-    def _read_rows(self, name: str, rows: list) -> DataFrame:
-        """Read the snapshots described by commit (or pending) rows."""
+    def _read_rows(self, name: str, rows: list, years: tuple[int, int] | None = None) -> DataFrame:
+        """Read the snapshots described by commit (or pending) rows.
+
+        ``years`` limits a year-partitioned table to an inclusive range of
+        years, which prunes whole partition folders from the scan.
+        """
         last = rows[-1]
         schema = T.StructType.fromJson(json.loads(last["schema_json"]))
         paths = [self._snapshot_path(name, r["snapshot"]) for r in rows if r["rows"] > 0]
@@ -114,15 +126,17 @@ class TableStore:
             .option("basePath", f"{self.root}/{name}")
             .parquet(*paths)
         )
+        if years is not None and year_col is not None:
+            df = df.filter(F.col("year").between(years[0], years[1]))
         return df.select(*[F.col(f.name) for f in schema.fields])
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, years: tuple[int, int] | None = None) -> DataFrame:
         live = self._live(name)
         if not live:
             if name in SCHEMAS:
                 return self.spark.createDataFrame([], SCHEMAS[name])
             raise KeyError(f"table {name!r} has not been written")
-        return self._read_rows(name, live)
+        return self._read_rows(name, live, years)
 
     def read_batch(self, name: str, token: str) -> DataFrame:
         """The rows that the write carrying ``token`` added to ``name``."""
@@ -173,9 +187,10 @@ class TableStore:
         ]
         if rows:
             self.commits()
-            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path())
-            self._log.extend(dict(zip(COMMIT_SCHEMA.names, r)) for r in rows)
-            self._log.sort(key=lambda r: r["snapshot"])
+            with self._lock:
+                self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path())
+                self._log.extend(dict(zip(COMMIT_SCHEMA.names, r)) for r in rows)
+                self._log.sort(key=lambda r: r["snapshot"])
 
     def write(self, name: str, df: DataFrame, mode: str = "append", token: str | None = None,
               year_col: str | None = None) -> int:
@@ -196,13 +211,15 @@ class Transaction:
         self.store = store
         self.spark = store.spark
         self.pending: list[Pending] = []
+        self._lock = threading.Lock()
 
     def write(self, name: str, df: DataFrame, mode: str = "append", token: str | None = None,
               year_col: str | None = None) -> int:
         p = self.store.stage(name, df, mode, token, year_col)
         if p is None:
             return 0
-        self.pending.append(p)
+        with self._lock:
+            self.pending.append(p)
         return p.rows
 
     def read_batch(self, name: str, token: str) -> DataFrame:
@@ -215,5 +232,5 @@ class Transaction:
         return sum(p.rows for p in self.pending if p.table_name == name)
 
     def commit(self) -> None:
-        self.store.commit(self.pending)
+        self.store.commit(sorted(self.pending, key=lambda p: p.snapshot))
         self.pending = []

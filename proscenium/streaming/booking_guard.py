@@ -22,14 +22,22 @@ def guard_batch(store: TableStore, batch: DataFrame, shows: DataFrame, halls: Da
     """Decide one micro-batch and commit its three outputs together."""
     if any(r["token"] == token for r in store.commits("guard_decisions")):
         return
-    prior = store.read("guard_accepted") if store.exists("guard_accepted") else None
     rows = batch.persist()
+    prior = None
+    if store.exists("guard_accepted"):
+        # Bookings only clash on the same date, so earlier acceptances are
+        # read for the batch's years and dates alone.
+        span = rows.agg(F.min("perf_date").alias("lo"), F.max("perf_date").alias("hi")).first()
+        if span["lo"] is not None:
+            prior = store.read("guard_accepted", years=(span["lo"].year, span["hi"].year)).join(
+                rows.select("perf_date").distinct(), "perf_date", "left_semi"
+            )
     decisions = booking_acceptance_sequential(rows, shows, halls, prior_accepted=prior)
     tx = Transaction(store)
     tx.write("guard_decisions", decisions, "append", token=token)
     decided = tx.read_batch("guard_decisions", token)
     tagged = rows.join(decided, "arrival_seq")
-    tx.write("guard_accepted", tagged.filter("accepted").select(*BOOKING), "append", token=token)
+    tx.write("guard_accepted", tagged.filter("accepted").select(*BOOKING), "append", token=token, year_col="perf_date")
     tx.write("guard_quarantine", tagged.filter(~F.col("accepted")).drop("accepted"), "append", token=token)
     tx.commit()
     rows.unpersist()

@@ -56,22 +56,22 @@ def run_stream_box_office(spark: SparkSession, admissions_path: str, store: Tabl
     query.awaitTermination()
 
 
-def _latest_totals(store: TableStore) -> DataFrame:
-    updates = store.read("box_office_updates")
-    return updates.groupBy("hall_id", "month").agg(F.max_by("revenue", "batch_id").alias("revenue"))
-
-
 def publish_month_totals(store: TableStore, totals: DataFrame, batch_id: int, token: str) -> None:
-    """Store one micro-batch's updated month totals and their ledger corrections together."""
-    if any(r["token"] == token for r in store.commits("box_office_updates")):
+    """Store one micro-batch's updated month totals and their ledger corrections together.
+
+    ``box_office_current`` holds the latest total of every (hall, month) and
+    is replaced each batch, so it stays as small as the calendar allows; the
+    ledger only ever receives the change of a month.
+    """
+    if any(r["token"] == token for r in store.commits("box_office_current")):
         return
-    updated = totals.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if store.exists("box_office_updates"):
-        before = _latest_totals(store).withColumnRenamed("revenue", "_before")
+    key = ["hall_id", "month"]
+    if store.exists("box_office_current"):
+        current = store.read("box_office_current")
     else:
-        before = totals.sparkSession.createDataFrame([], "hall_id long, month date, _before decimal(18,2)")
+        current = totals.sparkSession.createDataFrame([], "hall_id long, month date, revenue decimal(18,2)")
     corrections = (
-        totals.join(before, ["hall_id", "month"], "left")
+        totals.join(current.withColumnRenamed("revenue", "_before"), key, "left")
         .select(
             "hall_id", "month", F.add_months("month", 1).alias("posting_date"),
             (F.col("revenue") - F.coalesce(F.col("_before"), F.lit(0))).cast(AMOUNT).alias("amount"),
@@ -79,9 +79,10 @@ def publish_month_totals(store: TableStore, totals: DataFrame, batch_id: int, to
         )
         .filter(F.col("amount") != 0)
     )
+    merged = current.join(totals.select(*key), key, "left_anti").unionByName(totals.select(*key, "revenue"))
     tx = Transaction(store)
     tx.write("box_office_ledger", corrections, "append", token=token)
-    tx.write("box_office_updates", updated, "append", token=token)
+    tx.write("box_office_current", merged, "overwrite", token=token)
     tx.commit()
 
 
@@ -92,5 +93,5 @@ def box_office_ledger(store: TableStore) -> DataFrame:
 
 def streamed_box_office(store: TableStore) -> DataFrame:
     """The latest published revenue per hall and month, with its posting date."""
-    latest = _latest_totals(store)
+    latest = store.read("box_office_current")
     return latest.select("hall_id", "month", F.add_months("month", 1).alias("posting_date"), "revenue")

@@ -5,9 +5,11 @@ as the batch ledger, unioned, and summed per theatre in a stateful streaming
 aggregation (one state row per theatre). Bookings sent twice, equal in every
 column but ``arrival_seq``, are dropped by a streaming deduplication so they
 post once, as in the batch ledger. Each micro-batch's updated totals are
-written to the store under a token made of the checkpoint and batch id, so a
-batch replayed after a restart writes nothing twice; the checkpoint keeps
-the running sums, so a restart neither loses nor repeats a posting.
+merged into a one-row-per-theatre table under a token made of the checkpoint
+and batch id, so a batch replayed after a restart writes nothing twice; the
+checkpoint keeps the running sums, so a restart neither loses nor repeats a
+posting. The deduplication state holds one key per distinct booking; on a
+cluster, the RocksDB state store keeps it on local disk rather than memory.
 """
 
 from __future__ import annotations
@@ -45,12 +47,9 @@ def run_stream_budgets(spark: SparkSession, performances_path: str, donations_pa
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(
-            "budget_updates",
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-            "append",
-            token=f"{checkpoint}:{batch_id}",
-        )
+        rows = batch.persist()
+        publish_totals(store, rows, f"{checkpoint}:{batch_id}")
+        rows.unpersist()
 
     # The deduplication feeds the aggregation. Spark refuses such chains by
     # default because a watermark could drop rows between them; neither
@@ -71,14 +70,28 @@ def run_stream_budgets(spark: SparkSession, performances_path: str, donations_pa
     query.awaitTermination()
 
 
+def publish_totals(store: TableStore, totals: DataFrame, token: str) -> None:
+    """Merge one micro-batch's updated per-theatre totals into ``budget_current``.
+
+    The table holds one row per theatre and is replaced each batch, so its
+    size never grows with the number of batches.
+    """
+    if any(r["token"] == token for r in store.commits("budget_current")):
+        return
+    if store.exists("budget_current"):
+        current = store.read("budget_current")
+    else:
+        current = totals.sparkSession.createDataFrame([], "theatre_id long, posted decimal(18,2)")
+    merged = current.join(totals.select("theatre_id"), "theatre_id", "left_anti").unionByName(totals)
+    store.write("budget_current", merged, "overwrite", token=token)
+
+
 def current_budgets(store: TableStore, companies: DataFrame) -> DataFrame:
     """Opening budget plus the latest streamed total of each company."""
     opening = companies.select("company_id", "budget")
-    try:
-        updates = store.read("budget_updates")
-    except KeyError:
+    if not store.exists("budget_current"):
         return opening.select("company_id", F.col("budget").cast(AMOUNT).alias("budget"))
-    latest = updates.groupBy(F.col("theatre_id").alias("company_id")).agg(F.max_by("posted", "batch_id").alias("posted"))
+    latest = store.read("budget_current").withColumnRenamed("theatre_id", "company_id")
     return opening.join(latest, "company_id", "left").select(
         "company_id", (F.col("budget") + F.coalesce(F.col("posted"), F.lit(0))).cast(AMOUNT).alias("budget")
     )
