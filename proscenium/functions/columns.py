@@ -43,11 +43,6 @@ def amount(col: Column | str) -> Column:
     return c.cast(AMOUNT)
 
 
-def money(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(MONEY)
-
-
 def factor(value: float) -> Column:
     return F.lit(value).cast(FACTOR)
 
@@ -102,10 +97,6 @@ def scaled_ratio(numerator: Column, denominator: Column, scale_digits: int = 18)
     return F.when(denominator != 0, _exact_div(num, denominator.cast("decimal(38,0)")))
 
 
-def with_perf_year(df: DataFrame, date_col: str = "perf_date") -> DataFrame:
-    return df.withColumn("year", F.year(date_col))
-
-
 def between_dates(col: str, start, end) -> Column:
     """Inclusive date range; ``None`` on either side leaves it open."""
     cond = F.lit(True)

@@ -72,3 +72,15 @@ def test_replayed_token_writes_nothing(spark):
     assert store.write("halls", halls, "append", token="b1") == halls.count()
     assert store.write("halls", halls, "append", token="b1") == 0
     assert store.read("halls").count() == halls.count()
+
+
+def test_ingest_batch_picks_the_rules_of_the_table(spark):
+    from proscenium.plans.ingest import ingest_batch
+
+    tables = load_tables(spark, data_dir("odd"))
+    store = TableStore(spark, tempfile.mkdtemp())
+    decided = ingest_batch(store, "donations", tables["donations"], tables, batch_id="d1")
+    assert decided.count() == tables["donations"].count()
+    assert store.count("donations") + store.count("donations_rejects") == tables["donations"].count()
+    with pytest.raises(ValueError):
+        ingest_batch(store, "halls", tables["halls"], tables, batch_id="h1")
