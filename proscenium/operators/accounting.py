@@ -6,9 +6,10 @@ seat sold at full price or with the seats actually sold. Amounts are read as
 stored; a missing amount makes the balance and ``profitable`` null, and a
 balance of exactly 0 counts as profitable.
 
-The ``*_literal`` variants reproduce the original routines as written, which
-join seats to performances on the hall alone. Both sides are aggregated per
-hall before that join, so it pairs aggregates rather than rows.
+The ``*_literal`` variants are the hall-level balances: they match seats to
+performances on the hall alone, whatever the date, and keep one cost line per
+title, company and date. Both sides are aggregated per hall before that join,
+so it pairs aggregates rather than rows.
 """
 
 from __future__ import annotations
@@ -121,7 +122,7 @@ def performance_balances(performances: DataFrame, admissions: DataFrame) -> Data
     )
 
 
-# -- the original routines as written ---------------------------------------
+# -- hall-level balances -----------------------------------------------------
 
 LITERAL_COLUMNS = ["show_name", "company_name", "perf_date", "ticket_income", "costs", "balance", "profitable"]
 
@@ -153,7 +154,7 @@ def _cheapest(groups: DataFrame, order: list[str], payload: list[str]) -> DataFr
 
 
 def actual_home_literal(admissions: DataFrame, performances: DataFrame, halls: DataFrame, shows: DataFrame, companies: DataFrame) -> DataFrame:
-    """The home balance as the original routine computes it.
+    """The hall-level home balance.
 
     Every distinct seat in a hall is paired with every home performance of
     that hall (any date) and every listing of the hall; per title, company
@@ -181,7 +182,7 @@ def actual_home_literal(admissions: DataFrame, performances: DataFrame, halls: D
 
 
 def actual_touring_literal(admissions: DataFrame, performances: DataFrame, halls: DataFrame, shows: DataFrame, companies: DataFrame) -> DataFrame:
-    """The producer's touring balance as the original routine computes it.
+    """The hall-level touring balance of the producer.
 
     A touring line only counts on a date when its hall sold a seat that day,
     and the cheapest line wins. Since the costs do not depend on the date,
@@ -206,8 +207,8 @@ def actual_touring_literal(admissions: DataFrame, performances: DataFrame, halls
 
 
 def actual_host_literal(admissions: DataFrame, performances: DataFrame, halls: DataFrame, shows: DataFrame, companies: DataFrame) -> DataFrame:
-    """The host's balance of a visiting show as the original routine computes it:
-    revenue of the whole hall that day minus the largest fee of that show there."""
+    """The hall-level host balance of a visiting show: revenue of the whole
+    hall that day minus the largest fee of that show there."""
     lines = (
         _named_performances(performances, shows, companies, False)
         .join(halls.select("hall_id", "hall_name"), "hall_id")

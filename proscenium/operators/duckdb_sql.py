@@ -346,7 +346,7 @@ SELECT p.arrival_seq, CASE WHEN home THEN 'home' ELSE 'away' END AS kind,
 FROM n p {_SALES_JOIN}
 """
 
-# The original routines join seats to performances on the hall alone; these
+# The hall-level balances join seats to performances on the hall alone; these
 # statements build every (seat, performance, hall listing) triple outright.
 _NAMED = """
 r AS (SELECT p.*, s.show_name, c.company_name FROM performances p

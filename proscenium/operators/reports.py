@@ -265,8 +265,8 @@ def top_shows_by_seats_sold(admissions: DataFrame, shows: DataFrame, companies:
 
 def top_shows_by_seats_sold_literal(performances: DataFrame, admissions: DataFrame, shows: DataFrame, companies: DataFrame,
                                     start="2012-02-29", end="2018-04-17", k: int = 5) -> DataFrame:
-    """The ranking as the original routine computes it: performances in the
-    period times all-time seats sold, per production.
+    """The product ranking: performances in the period times all-time seats
+    sold, per production.
 
     Both factors are aggregated before the join, so the product never
     materialises the many-to-many rows.

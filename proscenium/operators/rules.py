@@ -192,7 +192,11 @@ def dynamic_ticket_prices(admissions: DataFrame, payments: DataFrame, **tiers) -
 
 
 def dynamic_ticket_prices_literal(admissions: DataFrame, as_of="2022-01-01", window_days: int = 15) -> DataFrame:
-    """The pricing trigger as written: 20% off whenever ``as_of`` is at most 15 days after the performance."""
+    """Clock-based pricing: 20% off whenever ``as_of`` is at most 15 days after the performance.
+
+    It compares the run day with the performance date and ignores payments,
+    so every performance on or after ``as_of - 15 days`` is discounted.
+    """
     recent = F.datediff(F.lit(as_of).cast("date"), F.col("perf_date")) <= window_days
     priced = distinct_admissions(admissions).withColumn("factor", F.when(recent, factor(0.80)).otherwise(factor(1.00)))
     return priced.withColumn("final_price", F.round(F.col("price") * F.col("factor"), 2).cast(MONEY)).select(*PRICED_COLUMNS)
