@@ -8,6 +8,8 @@ admissions: a replayed seat assignment counts once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -284,20 +286,31 @@ def top_shows_by_seats_sold_literal(performances: DataFrame, admissions: DataFra
 
 
 def approx_top_shows_by_seats_sold(admissions: DataFrame, k: int = 10, eps: float = 0.0001) -> DataFrame:
-    """Heavy-hitter productions by seats sold over the whole history.
-
-    Counting is exact: distinct seats are tallied with a partial (map-side)
-    aggregation, whose shuffle carries one row per production per partition,
-    which is no more than a frequency sketch of ``1/eps`` counters would.
-    The estimates therefore meet any error bound ``eps * N``, and ties at
-    the k-th place are broken by production id.
+    """Heavy-hitter productions by seats sold over the whole history, in one
+    aggregation pass with bounded memory.
+
+    Distinct seats feed a frequent-items sketch (``approx_top_k``) keyed by
+    production. Each partition builds its own sketch and the sketches merge,
+    so no shuffle by production is needed and the state stays at the sketch
+    size however many productions there are. The sketch tracks
+    ``2 * ceil(3.5 / eps)`` items, which bounds its count error by
+    ``eps * N`` for ``N`` distinct seats; with fewer productions than that
+    the counts are exact. More candidates than ``k`` are drawn so that ties
+    at the k-th place are broken by production id.
     """
-    counts = (
-        distinct_admissions(admissions)
-        .groupBy("show_id", "company_id")
-        .agg(F.count(F.lit(1)).alias("seats_est"))
+    tracked = min(1_000_000, 2 * math.ceil(3.5 / eps))
+    candidates = min(tracked, max(100 * k, 1000))
+    key = F.concat_ws(":", F.col("show_id").cast("string"), F.col("company_id").cast("string"))
+    sketch = distinct_admissions(admissions).select(key.alias("production")).agg(
+        F.expr(f"approx_top_k(production, {candidates}, {tracked})").alias("top")
+    )
+    items = sketch.select(F.explode("top").alias("t")).select(
+        F.split(F.col("t.item"), ":").alias("ids"), F.col("t.count").cast("long").alias("seats_est")
+    )
+    ranked = items.select(
+        F.col("ids")[0].cast("long").alias("show_id"), F.col("ids")[1].cast("long").alias("company_id"), "seats_est"
     )
-    return counts.orderBy(F.col("seats_est").desc(), "show_id", "company_id").limit(k).select("show_id", "company_id", "seats_est")
+    return ranked.orderBy(F.col("seats_est").desc(), "show_id", "company_id").limit(k)
 
 
 def show_touring_footprint(performances: DataFrame, halls: DataFrame) -> DataFrame:

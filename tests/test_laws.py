@@ -106,3 +106,21 @@ def test_donations_credit_amount_times_duration(spark, pledges):
     )
     total = scalar(ledger.donation_postings(donations, companies), F.sum("amount")) or 0
     assert total == sum(Decimal("100.00") * n for _, n, _, _ in pledges)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_hitters_meet_their_error_bound(spark, folder):
+    t = Tables(spark, data_dir(folder))
+    k, eps = 10, 0.0001
+    seats = distinct_admissions(t.admissions)
+    n = seats.count()
+    exact = {(r["show_id"], r["company_id"]): r["c"] for r in seats.groupBy("show_id", "company_id").agg(F.count("*").alias("c")).collect()}
+    kth = sorted(exact.values(), reverse=True)[min(k, len(exact)) - 1]
+    got = reports.approx_top_shows_by_seats_sold(t.admissions, k, eps).collect()
+    assert len(got) == min(k, len(exact))
+    for r in got:
+        true = exact[(r["show_id"], r["company_id"])]
+        assert abs(r["seats_est"] - true) <= eps * n
+        assert true >= kth - 2 * eps * n
+    returned = {(r["show_id"], r["company_id"]) for r in got}
+    assert all(key in returned for key, c in exact.items() if c > kth + 2 * eps * n)
