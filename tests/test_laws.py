@@ -89,7 +89,10 @@ def test_sign_normalisation_is_idempotent(spark, rows):
         SCHEMAS["performances"],
     )
     once = rules.normalized_performances(perf)
-    assert sorted(once.collect()) == sorted(rules.normalized_performances(once).collect())
+    def by_seq(rows):
+        return sorted(rows, key=lambda r: r["arrival_seq"])
+
+    assert by_seq(once.collect()) == by_seq(rules.normalized_performances(once).collect())
     for r in once.collect():
         assert r["fees"] is None or r["fees"] <= 0
         assert r["global_price"] >= 0 and r["travel"] <= 0 and r["production"] <= 0
