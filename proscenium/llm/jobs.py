@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from proscenium.llm.ngram_join import link_similar
+from proscenium.llm.packing import pack_documents
+from proscenium.llm.quality_ranking import Ranking, add_features, fit_ranking, score_documents
 from proscenium.llm.quality_rules import judge_quality
+from proscenium.llm.substring_dedup import remove_repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +18,38 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its repetition measures and whether the quality rules keep it."""
     return judge_quality(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group it belongs to over links of 85 percent shared four-word shingles."""
+    return link_similar(_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with how many words stand earlier in the corpus, and a digest of what stays."""
+    return remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256")
+    )
+
+
+def _learned_ranking(spark: SparkSession, documents: DataFrame, folder: str) -> Ranking:
+    """A ranking fitted on labelled documents, without those held out for measuring it."""
+    labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", "quality")
+    return fit_ranking(add_features(documents.join(labels, "doc_id").select("text", "quality")))
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with a quality score learned from labelled documents."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    ranking = _learned_ranking(spark, documents, folder)
+    return score_documents(add_features(documents), ranking).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences, by its number of words and one end mark."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    return pack_documents(_table(spark, folder, "documents").select("doc_id", (words + 1).alias("n")), "n")

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from proscenium.llm.storage import stored
 from proscenium.llm.words import mix, phrases, word_table
 
 INNER = 10
@@ -120,11 +121,9 @@ def _phrase_texts(window: int):
                 words = [raw[a:b].tobytes() for a, b in zip(starts, ends)]
                 asked = batch.column("asked")[i].as_py()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([x["doc"] for x in asked], pa.int64()),
-                    pa.array([b" ".join(words[x["in_start"] : x["in_start"] + window]).decode() for x in asked], pa.string()),
-                    pa.array([batch.column("doc")[i].as_py()] * len(asked), pa.int64()),
-                    pa.array([x["in_start"] for x in asked], pa.int32()),
-                ], ["doc", "phrase", "in_doc", "in_start"])
+                    pa.array([batch.column("doc")[i].as_py()] * len(asked), pa.int64()), pa.array(asked, pa.int32()),
+                    pa.array([b" ".join(words[x : x + window]).decode() for x in asked], pa.string()),
+                ], ["in_doc", "in_start", "phrase"])
 
     return run
 
@@ -193,13 +192,15 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     later = windows.sortWithinPartitions("window", "doc", "start").mapInArrow(_later, "doc long, start int, in_doc long, in_start int")
     # Of each unbroken run of repeated windows, every ``window``-th and the last cover all its words.
     runs = later.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "in_doc", "in_start"))).alias("w"))
-    covering = runs.select("doc", F.explode(F.filter("w", lambda x, i: (
+    covering = stored(runs.select("doc", F.explode(F.filter("w", lambda x, i: (
         (F.pmod(x["start"], F.lit(window)) == 0)
         | F.coalesce(F.get("w", i + 1)["start"] != x["start"] + 1, F.lit(True))
         | F.coalesce(F.get("w", i - 1)["start"] != x["start"] - 1, F.lit(True))
-    ))).alias("x")).select("doc", "x.in_doc", "x.in_start")
-    asked = covering.groupBy("in_doc", F.pmod("doc", F.lit(64)).alias("part")).agg(F.collect_list(F.struct("doc", "in_start")).alias("asked"))
-    texts = own.join(asked.withColumnRenamed("in_doc", "doc"), "doc").mapInArrow(_phrase_texts(window), "doc long, phrase string, in_doc long, in_start int")
+    ))).alias("x")).select("doc", "x.in_doc", "x.in_start"), "passages")
+    # A passage with any number of copies is read once, from its earliest document.
+    asked = covering.groupBy(F.col("in_doc").alias("doc")).agg(F.collect_set("in_start").alias("asked"))
+    phrases_at = own.join(asked, "doc").select("doc", "text", "asked").mapInArrow(_phrase_texts(window), "in_doc long, in_start int, phrase string")
+    texts = covering.join(phrases_at, ["in_doc", "in_start"])
     found = texts.groupBy("doc").agg(F.collect_list(F.struct("phrase", "in_doc", "in_start")).alias("found"))
     return (
         own.join(found, "doc", "left").select("doc", "text", "found")
