@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from proscenium.llm.byte_pair import encode_documents
 from proscenium.llm.ngram_join import link_similar
 from proscenium.llm.packing import pack_documents
 from proscenium.llm.quality_ranking import Ranking, add_features, fit_ranking, score_documents
@@ -53,3 +56,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences, by its number of words and one end mark."""
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     return pack_documents(_table(spark, folder, "documents").select("doc_id", (words + 1).alias("n")), "n")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encode_documents(_table(spark, folder, "documents"), vocabulary, keep_ids=False).drop("ids")
