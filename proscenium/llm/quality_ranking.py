@@ -26,7 +26,8 @@ def add_features(documents: DataFrame, text: str = "text") -> DataFrame:
     share = lambda i: (F.length(f"_t{i}") - F.length(f"_t{i + 1}")) / n
     words = F.greatest(F.lit(1), F.size("_words"))
     # Neighbours that repeat: a word equal to the one before.
-    follows = F.size(F.filter("_words", lambda w, i: (i > 0) & (w == F.get("_words", i - 1)))) / words
+    after = F.slice("_words", F.lit(2), words)
+    follows = F.size(F.filter(F.zip_with("_words", after, lambda a, b: a == b), lambda same: same)) / words
     return (
         out.withColumn("_words", F.array_remove(F.split("_t0", SPACE), ""))
         .withColumn("features", F.array(
