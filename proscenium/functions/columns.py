@@ -91,10 +91,11 @@ def half_up_mean_hundredths(total_scaled: Column, n: Column, scale_digits: int =
     return F.when(n > 0, (hundredths.cast("decimal(12,2)") * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(10,2)"))
 
 
-def scaled_ratio(numerator: Column, denominator: Column, scale_digits: int = 18) -> Column:
-    """``floor(numerator * 10**scale_digits / denominator)``; null when the denominator is 0."""
-    num = numerator.cast("decimal(38,0)") * F.lit(10**scale_digits).cast("decimal(38,0)")
-    return F.when(denominator != 0, _exact_div(num, denominator.cast("decimal(38,0)")))
+def scaled_ratio(numerator: Column, denominator: Column, scale_digits: int = 22) -> Column:
+    """``numerator * 10**scale_digits / denominator``, rounded to the nearest; null when the denominator is 0."""
+    num = numerator.cast("decimal(38,0)") * F.lit(str(2 * 10**scale_digits)).cast("decimal(38,0)")
+    den = denominator.cast("decimal(38,0)")
+    return F.when(denominator != 0, _exact_div(num + den, den * F.lit(2).cast("decimal(38,0)")))
 
 
 def between_dates(col: str, start, end) -> Column:

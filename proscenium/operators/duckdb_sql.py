@@ -134,10 +134,12 @@ GROUP BY ALL
 ORDER BY s.show_name DESC NULLS FIRST, t.tariff DESC NULLS FIRST
 """
 
-# Fills are kept as integers scaled by 10^18 so that the half-up rounding of
-# the mean is exact.
+# Seats are summed for each capacity, divided to 22 digits and rounded to 18, so
+# that a mean exactly between two results is rounded up.
 _HALL_MEAN = """
-m AS (SELECT hall_id, sum(fs) AS total, count(fs) AS n FROM f GROUP BY hall_id)
+c AS (SELECT hall_id, capacity, sum(sold)::HUGEINT AS s, count(*) AS k FROM g WHERE capacity <> 0 GROUP BY ALL),
+q AS (SELECT hall_id, sum((s * 20000000000000000000000::HUGEINT + capacity) // (2 * capacity)::HUGEINT)::HUGEINT AS fine, sum(k)::HUGEINT AS n FROM c GROUP BY 1),
+m AS (SELECT hall_id, (fine + 5000) // 10000 AS total, coalesce(n, 0) AS n FROM (SELECT DISTINCT hall_id FROM g) LEFT JOIN q USING (hall_id))
 SELECT m.hall_id, h.hall_name,
        CASE WHEN n > 0 THEN CAST(CAST((total * 200 + n * CAST(1000000000000000000 AS HUGEINT))
                                       // (n * CAST(2000000000000000000 AS HUGEINT)) AS DECIMAL(12,2)) * 0.01
@@ -149,8 +151,6 @@ ORDER BY average_load_factor DESC NULLS LAST, m.hall_id, h.hall_name
 AVERAGE_LOAD_FACTOR_SQL = f"""
 WITH {DISTINCT_SEATS},
 g AS (SELECT hall_id, capacity, count(*) AS sold FROM da GROUP BY show_id, company_id, perf_date, capacity, hall_id),
-f AS (SELECT hall_id, CASE WHEN capacity <> 0
-        THEN CAST(sold AS HUGEINT) * CAST(1000000000000000000 AS HUGEINT) // CAST(capacity AS HUGEINT) END AS fs FROM g),
 {_HALL_MEAN}
 """
 
@@ -161,8 +161,6 @@ s AS (SELECT perf_date, show_id, company_id, hall_id, capacity, count(*) AS sold
 g AS (SELECT p.hall_id, p.capacity, coalesce(s.sold, 0) AS sold
       FROM p LEFT JOIN s ON s.perf_date = p.perf_date AND s.show_id = p.show_id AND s.company_id = p.company_id
                          AND s.hall_id = p.hall_id AND s.capacity = p.capacity),
-f AS (SELECT hall_id, CASE WHEN capacity <> 0
-        THEN CAST(sold AS HUGEINT) * CAST(1000000000000000000 AS HUGEINT) // CAST(capacity AS HUGEINT) END AS fs FROM g),
 {_HALL_MEAN}
 """
 

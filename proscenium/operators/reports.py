@@ -97,15 +97,23 @@ def tariff_distribution(admissions: DataFrame, tickets: DataFrame, shows: DataFr
     )
 
 
-def _hall_mean_fill(fills: DataFrame, halls: DataFrame) -> DataFrame:
-    """Per hall, the exact mean of non-null fills rounded half up to 2 places."""
-    per_hall = fills.groupBy("hall_id").agg(
-        F.sum("fill_scaled").alias("total"), F.count("fill_scaled").alias("n")
+def _hall_mean_fill(sales: DataFrame, halls: DataFrame) -> DataFrame:
+    """Per hall, the mean of ``sold / capacity`` rounded half up to 2 places.
+
+    Seats are summed as whole numbers for each capacity of a hall before they
+    are divided. The sum of these quotients keeps four digits more than it is then
+    rounded to, so a mean that lies exactly between two results is seen as such.
+    """
+    per_capacity = sales.where("capacity <> 0").groupBy("hall_id", "capacity").agg(F.sum("sold").alias("sold"), F.count(F.lit(1)).alias("n"))
+    per_hall = per_capacity.groupBy("hall_id").agg(
+        F.sum(scaled_ratio(F.col("sold"), F.col("capacity"))).alias("fine"), F.sum("n").alias("n")
     )
+    known = sales.select("hall_id").distinct().join(per_hall, "hall_id", "left")
     names = halls.select("hall_id", "hall_name").distinct()
+    total = scaled_ratio(F.col("fine"), F.lit(10_000), 0)
     return (
-        per_hall.join(names, "hall_id")
-        .select("hall_id", "hall_name", half_up_mean_hundredths(F.col("total"), F.col("n")).alias("average_load_factor"))
+        known.join(names, "hall_id")
+        .select("hall_id", "hall_name", half_up_mean_hundredths(total, F.col("n")).alias("average_load_factor"))
         .orderBy(F.col("average_load_factor").desc_nulls_last(), "hall_id", "hall_name")
     )
 
@@ -116,23 +124,20 @@ def average_load_factor(admissions: DataFrame, halls: DataFrame) -> DataFrame:
     A performance's fill is its distinct seats over its capacity, and null
     for a capacity of 0.
     """
-    fills = (
+    sales = (
         distinct_admissions(admissions)
         .groupBy("show_id", "company_id", "perf_date", "capacity", "hall_id")
         .agg(F.count(F.lit(1)).alias("sold"))
-        .select("hall_id", scaled_ratio(F.col("sold"), F.col("capacity")).alias("fill_scaled"))
     )
-    return _hall_mean_fill(fills, halls)
+    return _hall_mean_fill(sales, halls)
 
 
 def average_load_factor_with_unsold(performances: DataFrame, admissions: DataFrame, halls: DataFrame) -> DataFrame:
     """Halls ranked by mean fill, counting performances that sold nothing as empty."""
     perf = performances.select(*PERFORMANCE_KEY).distinct()
     sold = distinct_admissions(admissions).groupBy(*PERFORMANCE_KEY).agg(F.count(F.lit(1)).alias("sold"))
-    fills = perf.join(sold, PERFORMANCE_KEY, "left").select(
-        "hall_id", scaled_ratio(F.coalesce(F.col("sold"), F.lit(0)), F.col("capacity")).alias("fill_scaled")
-    )
-    return _hall_mean_fill(fills, halls)
+    sales = perf.join(sold, PERFORMANCE_KEY, "left").select("hall_id", "capacity", F.coalesce("sold", F.lit(0)).alias("sold"))
+    return _hall_mean_fill(sales, halls)
 
 
 def hall_yearly_utilization(performances: DataFrame, admissions: DataFrame) -> DataFrame:
@@ -298,7 +303,9 @@ def approx_top_shows_by_seats_sold(admissions: DataFrame, k: int = 10, eps: floa
     the counts are exact. More candidates than ``k`` are drawn so that ties
     at the k-th place are broken by production id.
     """
-    tracked = min(1_000_000, 2 * math.ceil(3.5 / eps))
+    tracked = 2 * math.ceil(3.5 / eps)
+    if tracked > 1_000_000:
+        raise ValueError(f"eps must be at least 7e-6 for a sketch of bounded size, not {eps}")
     candidates = min(tracked, max(100 * k, 1000))
     key = F.concat_ws(":", F.col("show_id").cast("string"), F.col("company_id").cast("string"))
     sketch = distinct_admissions(admissions).select(key.alias("production")).agg(

@@ -1,17 +1,12 @@
 """Monthly box office per hall, summed as seat assignments arrive.
 
-Admissions arrive in ``recorded_at`` order; their event time for the ledger
-is the performance date. A replay of a seat differs only in its arrival
-time and comes within ``replay_window`` of the first copy, so a
-deduplication bounded by a watermark on ``recorded_at`` removes it while
-keeping its state small. The monthly sum is a stateful aggregation with one
-state row per (hall, month), which is bounded by the calendar; a seat
-recorded long after its performance still lands in its own month, and the
-month's corrected total is published again. Each micro-batch also posts to
-the ledger the change of every month it touched, dated the first day of the
-next month: the first posting of a month is its revenue so far, and a seat
-recorded after that adds a correction, so the postings of a month always sum
-to its latest total.
+A replay of a seat differs only in its arrival time. Each micro-batch is
+compared with the seats stored before, read only for the years of its
+performances, so a replay counts once however late it comes, and a late seat
+still counts in its own month. Seats, month totals and ledger postings become
+visible together under a token of the batch, so a batch that runs again
+after a restart changes nothing. A month's first posting is its revenue so
+far, dated the first day of the next month; later seats add to it.
 """
 
 from __future__ import annotations
@@ -22,67 +17,33 @@ from pyspark.sql import functions as F
 from proscenium.functions.columns import ADMISSION_COLUMNS
 from proscenium.schema import AMOUNT, SCHEMAS
 from proscenium.sources.store import TableStore, Transaction
-
-
-def monthly_revenue_stream(admissions: DataFrame, replay_window: str = "30 days") -> DataFrame:
-    return (
-        admissions.withWatermark("recorded_at", replay_window)
-        .dropDuplicatesWithinWatermark(ADMISSION_COLUMNS)
-        .groupBy("hall_id", F.trunc("perf_date", "month").alias("month"))
-        .agg(F.sum("price").cast(AMOUNT).alias("revenue"))
-    )
+from proscenium.streaming.arrivals import new_rows, run_batches
 
 
 def run_stream_box_office(spark: SparkSession, admissions_path: str, store: TableStore, checkpoint: str,
-                          replay_window: str = "30 days", files_per_trigger: int | None = None) -> None:
+                          files_per_trigger: int | None = None) -> None:
     """Process every admissions file now available, then stop."""
-    reader = spark.readStream.schema(SCHEMAS["admissions"])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    totals = monthly_revenue_stream(reader.parquet(admissions_path), replay_window)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        publish_month_totals(store, rows, batch_id, f"{checkpoint}:{batch_id}")
-        rows.unpersist()
-
-    query = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
+    run_batches(spark, SCHEMAS["admissions"], admissions_path, checkpoint,
+                lambda batch, token: add_seats(store, batch, token), files_per_trigger)
 
-def publish_month_totals(store: TableStore, totals: DataFrame, batch_id: int, token: str) -> None:
-    """Store one micro-batch's updated month totals and their ledger corrections together.
 
-    ``box_office_current`` holds the latest total of every (hall, month) and
-    is replaced each batch, so it stays as small as the calendar allows; the
-    ledger only ever receives the change of a month.
-    """
+def add_seats(store: TableStore, batch: DataFrame, token: str) -> None:
+    """Add one batch's new seats to the month totals and post what they changed."""
     if any(r["token"] == token for r in store.commits("box_office_current")):
         return
-    key = ["hall_id", "month"]
+    seats = new_rows(store, "box_office_seats", batch.select(*ADMISSION_COLUMNS), "perf_date")
+    added = seats.groupBy("hall_id", F.trunc("perf_date", "month").alias("month")).agg(F.sum("price").cast(AMOUNT).alias("revenue"))
+    totals = added
     if store.exists("box_office_current"):
-        current = store.read("box_office_current")
-    else:
-        current = totals.sparkSession.createDataFrame([], "hall_id long, month date, revenue decimal(18,2)")
-    corrections = (
-        totals.join(current.withColumnRenamed("revenue", "_before"), key, "left")
-        .select(
-            "hall_id", "month", F.add_months("month", 1).alias("posting_date"),
-            (F.col("revenue") - F.coalesce(F.col("_before"), F.lit(0))).cast(AMOUNT).alias("amount"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        .filter(F.col("amount") != 0)
-    )
-    merged = current.join(totals.select(*key), key, "left_anti").unionByName(totals.select(*key, "revenue"))
+        totals = store.read("box_office_current").unionByName(added).groupBy("hall_id", "month").agg(F.sum("revenue").cast(AMOUNT).alias("revenue"))
+    postings = added.select(
+        "hall_id", "month", F.add_months("month", 1).alias("posting_date"), F.col("revenue").alias("amount"),
+        F.lit(int(token.rpartition(":")[2])).cast("long").alias("batch_id"),
+    ).filter(F.col("amount") != 0)
     tx = Transaction(store)
-    tx.write("box_office_ledger", corrections, "append", token=token)
-    tx.write("box_office_current", merged, "overwrite", token=token)
+    tx.write("box_office_seats", seats, "append", token=token, year_col="perf_date")
+    tx.write("box_office_ledger", postings, "append", token=token)
+    tx.write("box_office_current", totals, "overwrite", token=token)
     tx.commit()
 
 

@@ -1,15 +1,12 @@
 """Budgets kept current as performances and donations arrive.
 
-Both fact streams are turned into ledger postings with the same expressions
-as the batch ledger, unioned, and summed per theatre in a stateful streaming
-aggregation (one state row per theatre). Bookings sent twice, equal in every
-column but ``arrival_seq``, are dropped by a streaming deduplication so they
-post once, as in the batch ledger. Each micro-batch's updated totals are
-merged into a one-row-per-theatre table under a token made of the checkpoint
-and batch id, so a batch replayed after a restart writes nothing twice; the
-checkpoint keeps the running sums, so a restart neither loses nor repeats a
-posting. The deduplication state holds one key per distinct booking; on a
-cluster, the RocksDB state store keeps it on local disk rather than memory.
+Each source is a stream of its own. A micro-batch is turned into ledger postings
+with the same functions as the batch ledger and added to one total per theatre.
+Bookings sent twice, equal in every column but ``arrival_seq``, post once: a batch
+is compared with the bookings stored before, read only for its years. Donations
+keep their repeats, as in the batch ledger. Stored bookings and totals
+become visible together under a token of checkpoint and batch, so a batch that
+runs again after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -19,71 +16,39 @@ from pyspark.sql import functions as F
 
 from proscenium.operators.ledger import donation_postings, performance_postings
 from proscenium.schema import AMOUNT, SCHEMAS
-from proscenium.sources.store import TableStore
-
-
-def budget_postings_stream(performances: DataFrame, donations: DataFrame, companies: DataFrame, as_of="2022-01-01") -> DataFrame:
-    """Performance and donation postings dated on or before ``as_of``, as one stream."""
-    others = [c for c in performances.columns if c != "arrival_seq"]
-    perf = performance_postings(performances.dropDuplicates(others)).select("theatre_id", "posting_date", "amount")
-    don = donation_postings(donations, companies).select(
-        F.col("company_id").alias("theatre_id"), "posting_date", "amount"
-    )
-    return perf.unionByName(don).filter(F.col("posting_date") <= F.lit(as_of).cast("date"))
+from proscenium.sources.store import TableStore, Transaction
+from proscenium.streaming.arrivals import new_rows, run_batches
 
 
 def run_stream_budgets(spark: SparkSession, performances_path: str, donations_path: str, companies: DataFrame,
                        store: TableStore, checkpoint: str, as_of="2022-01-01", files_per_trigger: int | None = None) -> None:
     """Process every file now available under both paths, then stop."""
-    reader = spark.readStream
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    perf = reader.schema(SCHEMAS["performances"]).parquet(performances_path)
-    don = reader.schema(SCHEMAS["donations"]).parquet(donations_path)
-    totals = (
-        budget_postings_stream(perf, don, companies, as_of)
-        .groupBy("theatre_id")
-        .agg(F.sum("amount").cast(AMOUNT).alias("posted"))
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        publish_totals(store, rows, f"{checkpoint}:{batch_id}")
-        rows.unpersist()
+    def performances(batch: DataFrame, token: str) -> None:
+        fresh = new_rows(store, "budget_bookings", batch.drop("arrival_seq"), "perf_date")
+        postings = performance_postings(fresh.withColumn("arrival_seq", F.lit(0).cast("long"))).select("theatre_id", "posting_date", "amount")
+        add_postings(store, postings, token, as_of, fresh)
 
-    # The deduplication feeds the aggregation. Spark refuses such chains by
-    # default because a watermark could drop rows between them; neither
-    # operator has a watermark here, so no row is ever dropped as late.
-    check = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
-    previous = spark.conf.get(check)
-    spark.conf.set(check, "false")
-    try:
-        query = (
-            totals.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(publish)
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        spark.conf.set(check, previous)
-    query.awaitTermination()
+    def donations(batch: DataFrame, token: str) -> None:
+        postings = donation_postings(batch, companies).select(F.col("company_id").alias("theatre_id"), "posting_date", "amount")
+        add_postings(store, postings, token, as_of)
 
+    for name, path, publish in (("performances", performances_path, performances), ("donations", donations_path, donations)):
+        run_batches(spark, SCHEMAS[name], path, f"{checkpoint}/{name}", publish, files_per_trigger)
 
-def publish_totals(store: TableStore, totals: DataFrame, token: str) -> None:
-    """Merge one micro-batch's updated per-theatre totals into ``budget_current``.
 
-    The table holds one row per theatre and is replaced each batch, so its
-    size never grows with the number of batches.
-    """
+def add_postings(store: TableStore, postings: DataFrame, token: str, as_of, bookings: DataFrame | None = None) -> None:
+    """Add one batch's postings up to ``as_of`` to ``budget_current``, a row for each theatre."""
     if any(r["token"] == token for r in store.commits("budget_current")):
         return
+    posted = postings.filter(F.col("posting_date") <= F.lit(as_of).cast("date")).select("theatre_id", F.col("amount").alias("posted"))
     if store.exists("budget_current"):
-        current = store.read("budget_current")
-    else:
-        current = totals.sparkSession.createDataFrame([], "theatre_id long, posted decimal(18,2)")
-    merged = current.join(totals.select("theatre_id"), "theatre_id", "left_anti").unionByName(totals)
-    store.write("budget_current", merged, "overwrite", token=token)
+        posted = store.read("budget_current").unionByName(posted)
+    tx = Transaction(store)
+    if bookings is not None:
+        tx.write("budget_bookings", bookings, "append", token=token, year_col="perf_date")
+    tx.write("budget_current", posted.groupBy("theatre_id").agg(F.sum("posted").cast(AMOUNT).alias("posted")), "overwrite", token=token)
+    tx.commit()
 
 
 def current_budgets(store: TableStore, companies: DataFrame) -> DataFrame:

@@ -175,3 +175,14 @@ def test_normalize_is_idempotent_and_touring_fees_cancel(spark):
     assert host == Decimal("-900.00")
     home = posts.filter(F.col("arrival_seq") == 2).first()
     assert home["amount"] == Decimal("-17.00")
+
+
+def test_mean_fill_exactly_between_two_results_rounds_up(spark):
+    """Capacity 300 with 1 and 2 seats sold is a mean of exactly 0.005."""
+    from proscenium.operators.reports import average_load_factor
+
+    seats = spark.createDataFrame([(1, 1), (2, 2), (2, 3)], "day int, ticket_id long").selectExpr(
+        "date_add(date'2015-01-01', day) perf_date", "ticket_id", "cast(10 as decimal(15,2)) price", "1L show_id", "1L company_id",
+        "1L hall_id", "300 capacity", "timestamp'2015-01-01 00:00:00' recorded_at")
+    halls = spark.sql("select 1L hall_id, 'A' hall_name, 300 capacity, 'B' city")
+    assert [str(r.average_load_factor) for r in average_load_factor(seats, halls).collect()] == ["0.01"]

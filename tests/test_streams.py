@@ -51,10 +51,10 @@ def test_stream_budgets_equal_batch(spark):
     perf_dir, don_dir, root = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
     store, ckpt = TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
     write_in_order(t.performances, "arrival_seq", 3, perf_dir, 0, 2)
-    write_in_order(t.donations, "company_id", 2, don_dir, 0, 1)
+    write_in_order(t.donations, "donor_id", 2, don_dir, 0, 1)
     budgets.run_stream_budgets(spark, perf_dir, don_dir, t.companies, store, ckpt, files_per_trigger=1)
     write_in_order(t.performances, "arrival_seq", 3, perf_dir, 2, 3)
-    write_in_order(t.donations, "company_id", 2, don_dir, 1, 2)
+    write_in_order(t.donations, "donor_id", 2, don_dir, 1, 2)
     budgets.run_stream_budgets(spark, perf_dir, don_dir, t.companies, store, ckpt, files_per_trigger=1)
     got = spark_rows(budgets.current_budgets(store, t.companies))
 
@@ -82,3 +82,22 @@ def test_stream_box_office_equals_batch_with_restart(spark):
         F.sum("amount").cast(AMOUNT).alias("revenue"))
     assert_same_rows(spark_rows(posted.select("hall_id", "month", "posting_date", "revenue")), want, "box office ledger")
     assert box_office.box_office_ledger(store).select("batch_id").distinct().count() > 1
+
+
+def test_pledges_late_seats_and_late_replays_count_once(spark):
+    """Made-up rows: two pledges of one company and day, a seat and a replay that arrive months late."""
+    root = tempfile.mkdtemp()
+    store = TableStore(spark, f"{root}/tables")
+    companies = spark.sql("select 1L company_id, 'A' company_name, 10 capacity, cast(0 as decimal(18,2)) budget, cast(null as date) budget_date")
+    for donor in (1, 2):
+        spark.sql(f"select {donor}L donor_id, 1L company_id, cast(100 as decimal(15,2)) amount, 1 duration, date'2015-01-01' start_date").write.mode("append").parquet(f"{root}/don")
+    none = Tables(spark, data_dir("sf0.01")).performances.limit(0)
+    none.write.parquet(f"{root}/perf")
+    budgets.run_stream_budgets(spark, f"{root}/perf", f"{root}/don", companies, store, f"{root}/c1", files_per_trigger=1)
+    assert [float(r.budget) for r in budgets.current_budgets(store, companies).collect()] == [200.0]
+    for at, ticket in (("2015-01-05", 1), ("2015-06-01", 2), ("2015-02-01", 3), ("2016-03-01", 1)):
+        seat = spark.sql(f"""select date'2015-01-05' perf_date, {ticket}L ticket_id, cast(10 as decimal(15,2)) price, 1L show_id, 1L company_id,
+                             1L hall_id, 10 capacity, timestamp'{at} 10:00:00' recorded_at""")
+        seat.write.mode("append").parquet(f"{root}/adm")
+        box_office.run_stream_box_office(spark, f"{root}/adm", store, f"{root}/c2")
+    assert [float(r.revenue) for r in box_office.streamed_box_office(store).collect()] == [30.0]
