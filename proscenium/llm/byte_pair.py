@@ -97,13 +97,15 @@ def _joined(definition, keep_ids: bool):
         splitter = _splitter(definition.value)
         pieces = _piece_bytes(Tokenizer.from_str(definition.value))
         ids_of = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+        text_of = {w: b"".join([pieces[i] for i in np.frombuffer(ids, "<u4").tolist()]) for w, ids in ids_of.items()}
         unpack = zstandard.ZstdDecompressor().decompress
         rows = []
         for doc, packed in zip(documents["doc"].to_pylist(), documents["packed"]):
-            ids = b"".join([ids_of[w] for w in _words(unpack(packed.as_py()).decode(), splitter)])
-            numbers = np.frombuffer(ids, "<u4").tolist()
-            decoded = b"".join([pieces[i] for i in numbers]).decode("utf-8", "replace")
-            rows.append((doc, len(numbers), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), numbers if keep_ids else None))
+            own = _words(unpack(packed.as_py()).decode(), splitter)
+            ids = b"".join([ids_of[w] for w in own])
+            decoded = b"".join([text_of[w] for w in own])
+            rows.append((doc, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(),
+                         np.frombuffer(ids, "<u4").tolist() if keep_ids else None))
         types = [documents.schema.field("doc").type, pa.int64(), pa.string(), pa.string(), pa.list_(pa.int64())]
         names = ["doc", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
         return pa.table({name: pa.array([r[i] for r in rows], t) for i, (name, t) in enumerate(zip(names, types))})
@@ -117,12 +119,13 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, key: str = "doc_
     ``tokenizer_file`` is a byte-level definition of the ``tokenizers`` library.
     The digests are of the ids as little-endian 32-bit integers and of the text
     decoded from them. Null counts as empty, with no ids. ``ids`` is null unless
-    ``keep_ids``. Keys are integers and may repeat; each row gives a row.
+    ``keep_ids``. A block holds the keys of a range ``block_rows`` wide. Keys are
+    integers; repeated rows each give a row.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary has a fixed size
-    blocks = 1 + documents.count() // block_rows
-    own = documents.select(F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"), F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    # Neighbours in the input mostly share a block, so a task meets each word of few blocks.
+    own = documents.select(F.floor(F.col(key) / block_rows).cast("int").alias("block"), F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     words = own.select("block", "text").mapInArrow(_distinct(definition), "word string, block int").repartition("word").sortWithinPartitions("word")
     encoded = words.mapInArrow(_encoded(definition), "block int, word string, ids binary")
     texts = own.mapInArrow(_packed, "block int, doc long, packed binary")
