@@ -8,7 +8,9 @@ by fragment, and summed for each pair.
 
 Links are only needed as groups. A document is therefore compared with one or
 two others of each meeting point first; what those links have joined is not
-compared again, so a large group of copies never gives all its pairs.
+compared again, so a large group of copies never gives all its pairs. Each set
+also has a bitmap of its n-grams; bits found in one set only are n-grams that
+differ for certain, so the join itself leaves out pairs that differ too much.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from proscenium.llm.components import connected_components
 from proscenium.llm.storage import stored
@@ -26,6 +28,7 @@ from proscenium.llm.words import mix, phrases, word_table
 
 SMALL = 64
 PARTS = 8
+BITMAP_LONGS = 16
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -52,15 +55,23 @@ def _node(own: np.ndarray) -> int | None:
     return int(mix(np.array([mix(own + np.uint64(1)).sum(dtype=np.uint64) + np.uint64(len(own))], np.uint64)).view(np.int64)[0]) if len(own) else None
 
 
+def _bitmap(own: np.ndarray) -> np.ndarray:
+    """One bit for each n-gram, by its hash, in ``BITMAP_LONGS`` longs; n-grams may share a bit."""
+    bits = np.zeros(64 * BITMAP_LONGS, np.uint8)
+    bits[own % np.uint64(len(bits))] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _set_hashes(n: int):
-    """(doc, node, n): the hash and the size of each document's set."""
+    """(doc, node, n, bits): the hash, the size and the bitmap of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(_node(own), len(own)) for own in _sets(batch.column(1), n)]
+            sets = [(_node(own), len(own), _bitmap(own)) for own in _sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([x[0] for x in sets], pa.int64()), pa.array([x[1] for x in sets], pa.int64()),
-            ], ["doc", "node", "n"])
+                pa.array([x[2] for x in sets], pa.list_(pa.int64())),
+            ], ["doc", "node", "n", "bits"])
 
     return run
 
@@ -150,6 +161,15 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _may_link(percent: int) -> Column:
+    """Whether the sets a and b can be similar enough, by their sizes and bitmaps; never false for a link.
+
+    Each bit that is set in one bitmap only is at least one n-gram that is in one set only.
+    """
+    differ = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(BITMAP_LONGS)), F.lit(0))
+    return (100 - percent) * (F.col("na") + F.col("nb")) >= (100 + percent) * differ
+
+
 def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id) for every document.
 
@@ -161,7 +181,7 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     empty result.
     """
     own = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    found = stored(own.mapInArrow(_set_hashes(n), "doc long, node long, n long"), "ngram-sets")
+    found = stored(own.mapInArrow(_set_hashes(n), "doc long, node long, n long, bits array<long>"), "ngram-sets")
     points = own.select("text").mapInArrow(_meeting_points(n, percent), "point long, node long")
     meets = stored(
         points.repartition("point").sortWithinPartitions("point", "node").mapInArrow(_shared, "point long, hub long, node long"), "ngram-meets"
@@ -183,9 +203,13 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     member = meets.select("point", "node").union(meets.select("point", F.col("hub").alias("node"))).distinct()
     grouped = member.join(groups, "node", "left").select("point", "node", F.coalesce("component", "node").alias("group"))
     split = grouped.groupBy("point").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("point")
-    open_points = stored(grouped.join(split, "point"), "ngram-open")
-    other = open_points.select("point", F.col("node").alias("b"), F.col("group").alias("gb"))
-    rest = open_points.withColumnRenamed("node", "a").join(other, "point").where("a < b and group <> gb").select("a", "b").distinct()
+    sketches = found.where("node is not null").dropDuplicates(["node"]).select("node", "n", "bits")
+    open_points = stored(grouped.join(split, "point").join(sketches, "node"), "ngram-open")
+    side = lambda c: open_points.select(
+        F.col("point").alias(f"p{c}"), F.col("node").alias(c), F.col("group").alias(f"g{c}"), F.col("n").alias(f"n{c}"),
+        *[F.col("bits")[i].alias(f"{c}{i}") for i in range(BITMAP_LONGS)],
+    )
+    rest = side("a").join(side("b"), F.expr("pa = pb and a < b and ga <> gb") & _may_link(percent)).select("a", "b").distinct()
     all_links = links.union(_linked(rest.join(tried, ["a", "b"], "left_anti"), segments, percent))
     # Copies share a set; a component's id is its smallest document.
     sets = connected_components(all_links)

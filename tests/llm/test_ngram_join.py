@@ -47,3 +47,18 @@ def test_matches_all_pairs(spark, n, percent):
 
 def test_empty_table(spark):
     assert link_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_texts_just_below_the_threshold_of_each_other(spark):
+    # Made-up texts: one base of 160 words, each copy with other words in several places.
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(160)]
+    rows = []
+    for doc in range(60):
+        words = list(base)
+        for at in rng.sample(range(160), rng.randint(1, 6)):
+            words[at] = f"x{doc}y{at}"
+        rows.append((doc, " ".join(words)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(spark.createDataFrame(rows, "doc_id long, text string"), n=4, percent=85).collect()}
+    assert got == by_pairs(rows, 4, 85)
+    assert 1 < len({component for _, component in got.values()}) < 60
