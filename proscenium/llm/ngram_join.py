@@ -161,13 +161,15 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _may_link(percent: int) -> Column:
-    """Whether the sets a and b can be similar enough, by their sizes and bitmaps; never false for a link.
+def _differ() -> Column:
+    """Least number of n-grams in one of the sets a and b only: each bit that is set in one bitmap only is one or more."""
+    return sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(BITMAP_LONGS)), F.lit(0))
 
-    Each bit that is set in one bitmap only is at least one n-gram that is in one set only.
-    """
-    differ = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(BITMAP_LONGS)), F.lit(0))
-    return (100 - percent) * (F.col("na") + F.col("nb")) >= (100 + percent) * differ
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are not in one group yet."""
+    side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"g{c}"))
+    return pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").where("coalesce(ga, a) <> coalesce(gb, b)").select("a", "b")
 
 
 def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -209,10 +211,17 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
         F.col("point").alias(f"p{c}"), F.col("node").alias(c), F.col("group").alias(f"g{c}"), F.col("n").alias(f"n{c}"),
         *[F.col("bits")[i].alias(f"{c}{i}") for i in range(BITMAP_LONGS)],
     )
-    rest = side("a").join(side("b"), F.expr("pa = pb and a < b and ga <> gb") & _may_link(percent)).select("a", "b").distinct()
-    all_links = links.union(_linked(rest.join(tried, ["a", "b"], "left_anti"), segments, percent))
+    similar = (100 - percent) * (F.col("na") + F.col("nb")) >= (100 + percent) * _differ()
+    met = side("a").join(side("b"), F.expr("pa = pb and a < b and ga <> gb") & similar)
+    rest = stored(met.select("a", "b", _differ().alias("differ")).distinct().join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
+    # The likeliest partner of each set first; most other pairs are in one group after that.
+    ways = rest.select("a", "b", "differ", F.explode(F.array("a", "b")).alias("node"))
+    nearest = ways.groupBy("node").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
+    links = stored(links.union(_linked(nearest, segments, percent)), "ngram-near-links")
+    groups = stored(connected_components(links), "ngram-near-groups")
+    last = stored(_apart(rest, groups).join(nearest, ["a", "b"], "left_anti"), "ngram-last-pairs")
+    sets = connected_components(links.union(_linked(last, segments, percent)))
     # Copies share a set; a component's id is its smallest document.
-    sets = connected_components(all_links)
     placed = found.join(sets, "node", "left").withColumn("g", F.coalesce("component", "node"))
     least = placed.where("node is not null").groupBy("g").agg(F.min("doc").alias("component_id"))
     return placed.join(least, "g", "left").select(
