@@ -43,33 +43,39 @@ SLOT_KEYS: dict[str, list[str]] = {
 }
 
 
-def later_arrivals(df: DataFrame, keys: list[str], order: str = "arrival_seq") -> DataFrame:
-    """Rows of ``df`` that share ``keys`` with a row arriving earlier in ``order``.
+def later_arrivals(df: DataFrame, keys: list[str], order: str = "arrival_seq", existing: DataFrame | None = None) -> DataFrame:
+    """Rows of ``df`` that share ``keys`` with a row arriving earlier in ``order``,
+    or with any of the ``existing`` rows, which were there before.
 
     Rows with a null key column are not compared.
     """
     comparable = df.filter(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys + [order])))
     first = comparable.groupBy(*keys).agg(F.min(order).alias("_first"))
-    return comparable.join(first, keys).filter(F.col(order) > F.col("_first")).drop("_first")
+    later = F.col(order) > F.col("_first")
+    compared = comparable.join(first, keys)
+    if existing is not None:
+        compared = compared.join(existing.select(*keys).distinct().withColumn("_held", F.lit(True)), keys, "left")
+        later = later | F.col("_held")
+    return compared.filter(later).drop("_first", "_held")
 
 
 def _rejects(df: DataFrame, rule: tuple[str, int]) -> DataFrame:
     return df.select("arrival_seq", F.lit(rule[0]).alias("rule"), F.lit(rule[1]).cast("int").alias("error_code"))
 
 
-def hall_double_bookings(performances: DataFrame) -> DataFrame:
-    """Bookings of a hall on a date that an earlier booking already holds (-20001)."""
-    return _rejects(later_arrivals(performances, SLOT_KEYS["hall_double_booking"]), HALL_DOUBLE_BOOKING)
+def hall_double_bookings(performances: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Bookings of a hall on a date that an earlier or ``existing`` booking already holds (-20001)."""
+    return _rejects(later_arrivals(performances, SLOT_KEYS["hall_double_booking"], existing=existing), HALL_DOUBLE_BOOKING)
 
 
-def show_double_bookings(performances: DataFrame) -> DataFrame:
+def show_double_bookings(performances: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Bookings of a production on a date it is already booked for (-20002)."""
-    return _rejects(later_arrivals(performances, SLOT_KEYS["show_double_booking"]), SHOW_DOUBLE_BOOKING)
+    return _rejects(later_arrivals(performances, SLOT_KEYS["show_double_booking"], existing=existing), SHOW_DOUBLE_BOOKING)
 
 
-def company_double_bookings(performances: DataFrame) -> DataFrame:
+def company_double_bookings(performances: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """A company's second and later bookings on one date: the broader reading of the rule."""
-    return _rejects(later_arrivals(performances, SLOT_KEYS["company_double_booking"]), COMPANY_DOUBLE_BOOKING)
+    return _rejects(later_arrivals(performances, SLOT_KEYS["company_double_booking"], existing=existing), COMPANY_DOUBLE_BOOKING)
 
 
 def unknown_show_performances(performances: DataFrame, shows: DataFrame) -> DataFrame:
@@ -150,8 +156,7 @@ def calendar_with(calendar: DataFrame, day) -> DataFrame:
 
 
 def price_seats(seats: DataFrame, payments: DataFrame,
-                same_day_low: float = 0.03, same_day_high: float = 0.50, early_days: int = 15,
-                counted: str | None = None) -> DataFrame:
+                same_day_low: float = 0.03, same_day_high: float = 0.50, early_days: int = 15) -> DataFrame:
     """Add ``factor`` and ``final_price`` to seats that are already distinct.
 
     ``paid`` is the ticket's earliest payment. Seats of a performance are
@@ -160,13 +165,11 @@ def price_seats(seats: DataFrame, payments: DataFrame,
     same day and under 50% full pays 70%, a purchase up to 15 days ahead pays
     80%, and anything else (paid after the show, or unpaid) pays full price.
     The window is partitioned by performance, so it never holds more rows
-    than a performance sold. With ``counted``, a boolean column, only the
-    seats where it is true are priced and counted; the others get nulls.
+    than a performance sold.
     """
     paid = payments.filter(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(F.min("paid_date").alias("paid"))
     with_paid = seats.join(paid, "ticket_id", "left")
-    part = PERF if counted is None else [*PERF, counted]
-    w = Window.partitionBy(*part).orderBy(F.col("paid").asc_nulls_last(), F.col("ticket_id").asc())
+    w = Window.partitionBy(*PERF).orderBy(F.col("paid").asc_nulls_last(), F.col("ticket_id").asc())
     lead = F.datediff(F.col("perf_date"), F.col("paid"))
     sold_before = F.rank().over(w) - 1
     low = F.lit(str(same_day_low)).cast("decimal(10,6)") * F.col("capacity")
@@ -177,8 +180,6 @@ def price_seats(seats: DataFrame, payments: DataFrame,
         .when((lead >= 0) & (lead <= early_days), factor(0.80))
         .otherwise(factor(1.00))
     )
-    if counted is not None:
-        f = F.when(F.col(counted), f)
     return (
         with_paid.withColumn("factor", f.cast(FACTOR))
         .withColumn("final_price", F.round(F.col("price") * F.col("factor"), 2).cast(MONEY))
