@@ -185,7 +185,7 @@ def first_permanent_red_date(spark: SparkSession, path: str) -> DataFrame:
 
 def seats_to_avoid_red(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return accounting.seats_to_avoid_red(_no_ticket_balances(t), t.companies, t.performances, t.donations)
+    return accounting.seats_to_avoid_red(_no_ticket_balances(t), t.companies, t.performances)
 
 
 def theatre_red_report(spark: SparkSession, path: str) -> DataFrame:

@@ -253,18 +253,14 @@ def first_permanent_red_date(balances: DataFrame, expected_revenue=2000, theatre
     )
 
 
-def seats_to_avoid_red(balances: DataFrame, companies: DataFrame, performances: DataFrame, donations: DataFrame,
-                       price=FULL_PRICE, theatre=None) -> DataFrame:
+def seats_to_avoid_red(balances: DataFrame, companies: DataFrame, performances: DataFrame, price=FULL_PRICE, theatre=None) -> DataFrame:
     """For each company that would go red without tickets: the shortfall, the
     tickets needed to cover it, and whether selling out its hosted
     performances would keep every balance at or above zero."""
     if theatre is not None:
         balances = balances.filter(F.col("company_id") == theatre)
     short = balances.groupBy("company_id").agg(F.min("balance").alias("_min")).filter(F.col("_min") < 0)
-    ledger = build_ledger(performances, donations, None, companies)
-    postings = ledger.groupBy(F.col("theatre_id").alias("company_id"), F.col("posting_date").alias("d")).agg(
-        F.sum("amount").alias("net"), F.lit(0).cast("decimal(18,2)").alias("sales")
-    )
+    postings = balances.select("company_id", F.col("balance_date").alias("d"), "net", F.lit(0).cast("decimal(18,2)").alias("sales"))
     hosted = performances.filter(F.col("hall_id").isNotNull()).groupBy(
         F.col("hall_id").alias("company_id"), F.col("perf_date").alias("d")
     ).agg(F.lit(0).cast("decimal(18,2)").alias("net"), amount(F.sum(F.col("capacity") * F.lit(price))).alias("sales"))

@@ -57,7 +57,7 @@ def test_balance_of_exactly_zero_is_not_red_and_is_profitable(spark):
 
 def test_seats_to_avoid_red(spark):
     companies, perfs, donations, b = balances_of(spark, ["-150.00"])
-    row = accounting.seats_to_avoid_red(b, companies, perfs, donations).first()
+    row = accounting.seats_to_avoid_red(b, companies, perfs).first()
     assert row["shortfall"] == Decimal("50.00")
     assert row["tickets_needed"] == 2
     assert row["enough"] is True
