@@ -17,7 +17,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     ranking = quality_ranking.fit_ranking(quality_ranking.add_features(docs.select("doc_id", "text").join(labels, "doc_id")))
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return quality_ranking.score_documents(quality_ranking.add_features(rows), ranking).where("predicted = 1").select("row.*")
+    scored = quality_ranking.score_documents(quality_ranking.add_features(rows), ranking).select("row", "predicted")
+    # Saved first: a filter on the score would be moved below it and compute the features many times over.
+    return stored(scored, "quality-scores").where("predicted = 1").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
