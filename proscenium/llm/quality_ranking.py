@@ -11,7 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from proscenium.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 FEATURES = ["length", "spaces", "upper", "digits", "marks", "symbols", "distinct", "follows", "word_length", "short_words"]
@@ -59,13 +61,15 @@ def _expand(x: np.ndarray) -> np.ndarray:
 def fit_ranking(labelled: DataFrame, label: str = "quality", max_rows: int = 20_000, pairs: int = 200_000, steps: int = 400, seed: int = 7) -> Ranking:
     """Fits weights on preference pairs of a document with label 1 and one with label 0.
 
-    ``labelled`` has ``features`` and the label. At most ``max_rows`` of each label
-    are used, chosen by a hash of the features. The limit is the quantile of
-    their scores at the share of label 0 among all rows used. Without rows of both
-    labels every document scores the same and none is rejected.
+    ``labelled`` has ``features`` and the label. The weights come from at most
+    ``max_rows`` of each label, chosen by a hash of the features. The limit is the
+    quantile of the scores of all labelled rows at the share of label 0 among them.
+    Without rows of both labels every document scores the same and none is rejected.
     """
+    known = stored(labelled.where(F.col(label).isin(0, 1)).select(label, "features"), "quality-features")
+
     def rows(value: int) -> np.ndarray:
-        found = labelled.where(F.col(label) == value).select("features").orderBy(F.xxhash64("features")).limit(max_rows).collect()
+        found = known.where(F.col(label) == value).select("features").orderBy(F.xxhash64("features")).limit(max_rows).collect()
         return np.array([r["features"] for r in found], float).reshape(-1, len(FEATURES))
 
     good, bad = rows(1), rows(0)
@@ -80,24 +84,29 @@ def fit_ranking(labelled: DataFrame, label: str = "quality", max_rows: int = 20_
         chance = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))
         momentum = 0.9 * momentum + difference.T @ chance / pairs - 1e-4 * w
         w = w + 0.3 * momentum
-    scores = np.concatenate([g @ w, b @ w])
-    limit = float(np.quantile(scores, len(b) / len(scores), method="hazen"))
-    return Ranking(centre.tolist(), scale.tolist(), w.tolist(), limit, float(4 / (scores.std() + 1e-9)))
+    fitted = centre.tolist(), scale.tolist(), w.tolist()
+    n, n_bad = known.agg(F.count("*"), F.count_if(F.col(label) == 0)).first()
+    # The limit lies halfway between the two scores at the border of the share.
+    border = F.percentile_approx("raw", [(n_bad - 0.5) / n, (n_bad + 0.5) / n], 100_000)
+    (below, above), deviation = known.select(_raw_score(*fitted).alias("raw")).agg(border, F.stddev_pop("raw")).first()
+    return Ranking(*fitted, (below + above) / 2, 4 / (deviation + 1e-9))
 
 
-def score_documents(documents: DataFrame, ranking: Ranking, keep_from: float = 0.7) -> DataFrame:
-    """Adds ``score`` (0 to 1) and ``predicted`` (1 if the score reaches ``keep_from``, the place of the limit)."""
+def _raw_score(centre: list[float], scale: list[float], weights: list[float]) -> Column:
+    """Weighted sum of the features as ``_expand`` gives them."""
     literal = lambda values: F.array(*[F.lit(float(v)) for v in values])
-    k = len(ranking.centre)
-    usual = F.zip_with(F.zip_with("features", literal(ranking.centre), lambda x, c: x - c), literal(ranking.scale),
+    k = len(centre)
+    usual = F.zip_with(F.zip_with("features", literal(centre), lambda x, c: x - c), literal(scale),
                        lambda x, s: F.greatest(F.lit(-4.0), F.least(F.lit(4.0), x / s)))
-    total = lambda a: F.aggregate(a, F.lit(0.0), lambda t, x: t + x)
-    raw = total(F.zip_with("_x", literal(ranking.weights[:k]), lambda x, w: x * w)) + total(
-        F.zip_with("_x", literal(ranking.weights[k:]), lambda x, w: F.abs(x) * w))
+    terms = F.zip_with(usual, F.arrays_zip(literal(weights[:k]).alias("w"), literal(weights[k:]).alias("v")), lambda x, p: x * p["w"] + F.abs(x) * p["v"])
+    return F.aggregate(terms, F.lit(0.0), lambda t, x: t + x)
+
+
+def score_documents(documents: DataFrame, ranking: Ranking, keep_from: float = 0.7) -> DataFrame:
+    """Adds ``score`` (0 to 1) and ``predicted`` (1 if the score reaches ``keep_from``, the place of the limit)."""
     start = float(np.log(keep_from / (1 - keep_from)))
+    raw = _raw_score(ranking.centre, ranking.scale, ranking.weights)
     return (
-        documents.withColumn("_x", usual)
-        .withColumn("score", 1 / (1 + F.exp(-(start + ranking.slope * (raw - ranking.limit)))))
+        documents.withColumn("score", 1 / (1 + F.exp(-(start + ranking.slope * (raw - ranking.limit)))))
         .withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
-        .drop("_x")
     )

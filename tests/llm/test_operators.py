@@ -1,5 +1,7 @@
 """Small cases of the text operators, odd rows included; all texts, addresses and keys are made up."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from proscenium.llm import fingerprints, license_scan, packing, quality_ranking, secret_scan
@@ -52,6 +54,15 @@ def test_ranking_separates_held_out_text(spark):
     assert quality_ranking.score_documents(frame, quality_ranking.fit_ranking(frame.where("quality = 1"))).where("predicted = 0").count() == 0
 
 
+def test_ranking_rejects_the_labelled_share_whatever_the_sample(spark):
+    rng = random.Random(3)
+    rows = [([rng.random() for _ in quality_ranking.FEATURES], int(i % 10 > 0)) for i in range(600)]
+    frame = spark.createDataFrame(rows, "features array<double>, quality int")
+    for max_rows in (20, 1000):
+        scored = quality_ranking.score_documents(frame, quality_ranking.fit_ranking(frame, max_rows=max_rows))
+        assert scored.where("predicted = 0").count() == 60
+
+
 def test_packing_keeps_every_token_once(spark):
     lengths = [None, 0, -3, 1, 5, 8, 8, 9, 16, 17, 40, 3, 3]
     got = packing.pack_documents(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, n int"), "n", capacities=(8, 16), overhead=0).collect()
