@@ -22,8 +22,19 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return stored(scored, "quality-scores").where("predicted = 1").select("row.*")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id that is repeated: the one with the longest text. Null ids stay."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    order = F.struct(F.length("text"), "text", F.to_json(F.struct("*")))
+    longest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), order).alias("row"))
+    return stored(docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(longest.select("row.*")), "single-rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group that shares 80 percent of its five-word shingles."""
+    """Keeps the first document of each group that shares 80 percent of its five-word shingles, and one row of a repeated doc_id."""
+    docs = one_row_per_id(docs)
     first = ngram_join.link_similar(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")
 

@@ -134,11 +134,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _segments(n: int):
-    """(node, part, grams): each set cut into parts of the global order."""
+    """(node, part, grams, n): each set cut into parts of the global order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, own in zip(batch.column(0).to_pylist(), _sets(batch.column(1), n)):
+                if _node(own) != node:
+                    continue  # another text under the same key
                 cuts = np.searchsorted(own >> np.uint64(61), np.arange(PARTS + 1, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([node] * PARTS, pa.int64()), pa.array(range(PARTS), pa.int32()),
@@ -179,8 +181,9 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     Two are linked if the shingles in both are at least ``percent`` percent of
     those in either. ``component_id`` is the smallest key reachable over links.
     A text with fewer than ``n`` words is one shingle; null and blank texts have
-    none and are alone. Keys are unique integers; an empty table gives an
-    empty result.
+    none and are alone. Keys are integers; each row of a repeated key is compared
+    by its own text, and repeated rows get equal results. An empty table gives
+    an empty result.
     """
     own = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     found = stored(own.mapInArrow(_set_hashes(n), "doc long, node long, n long, bits array<long>"), "ngram-sets")
@@ -190,10 +193,12 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     )
     first = found.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
     needed = meets.select("node").union(meets.select("hub")).distinct()
-    segments = stored(
-        own.join(first.join(needed, "node"), "doc").select("node", "text").mapInArrow(_segments(n), "node long, part int, grams array<long>, n long"),
-        "ngram-segments",
-    )
+    segments = own.join(first.join(needed, "node"), "doc").select("node", "text").mapInArrow(
+        _segments(n), "node long, part int, grams array<long>, n long")
+    # Overlaps are summed over segments, so each may be there once only; unique keys give no others.
+    if not found.groupBy("doc").count().where("count > 1").isEmpty():
+        segments = segments.dropDuplicates(["node", "part"])
+    segments = stored(segments, "ngram-segments")
     # First each set with the hubs at the two ends of the order, which joins most groups.
     ends = meets.groupBy("node").agg(F.min("hub").alias("x"), F.max("hub").alias("y"))
     tried = ends.select("node", F.explode(F.array_distinct(F.array("x", "y"))).alias("hub")).select(

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from proscenium.llm.ngram_join import link_similar
 
 
@@ -62,3 +63,19 @@ def test_many_texts_just_below_the_threshold_of_each_other(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(spark.createDataFrame(rows, "doc_id long, text string"), n=4, percent=85).collect()}
     assert got == by_pairs(rows, 4, 85)
     assert 1 < len({component for _, component in got.values()}) < 60
+
+
+def test_repeated_rows_do_not_count_twice(spark):
+    # Made-up texts: 96 of the 216 shingles in either long text are in both.
+    head = " ".join(f"w{i}" for i in range(100))
+    one, two = (head + " " + " ".join(f"{c}{i}" for i in range(60)) for c in "xy")
+    rows = [(1, one), (1, one), (2, two), (2, two), (3, "short text"), (3, one + " end")]
+    got = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(1, 156, 1), (1, 156, 1), (2, 156, 2), (2, 156, 2), (3, 1, 3), (3, 157, 1)]
+
+
+def test_pipeline_keeps_one_row_of_a_repeated_document(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text), (1, text), (2, "another text"), (2, "another text, longer"), (3, text + " end"), (4, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [(1, text), (2, "another text, longer"), (4, "alone")]
