@@ -22,48 +22,61 @@ def distinct_words(text: Column) -> Column:
 
 
 def build_lexicon(documents: DataFrame, text: str = "text", min_share: float = 0.01, max_share: float = 0.2) -> list[str]:
-    """Words found in ``min_share`` to ``max_share`` of all documents, so with an idf between -ln of the two.
+    """Words found in ``min_share`` to ``max_share`` of all distinct texts, so with an idf between -ln of the two.
 
-    Document frequencies count over all documents. The lexicon's size does not
-    grow with their number: at most the mean number of distinct words of a
-    document, divided by ``min_share``. An empty table gives an empty lexicon.
+    Copies of a text count once. The lexicon's size does not grow with the number of
+    documents: at most the mean number of distinct words of a document, divided by
+    ``min_share``. An empty table gives an empty lexicon.
     """
-    n = documents.count()
+    return build_lexicons(documents, text, ((min_share, max_share),))[0]
+
+
+def build_lexicons(documents: DataFrame, text: str = "text", bands: tuple[tuple[float, float], ...] = ((0.01, 0.2), (0.0025, 0.5))) -> list[list[str]]:
+    """One lexicon for each of ``bands``, a lowest and a highest share of the distinct texts, counted together."""
+    texts = documents.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    n = texts.select(F.xxhash64("text")).distinct().count()
+    inside = [F.col("count").between(max(2, math.ceil(low * n)), high * n) for low, high in bands]
     rows = (
-        documents.select(F.explode(distinct_words(F.col(text))).alias("word"))
+        texts.distinct().select(F.explode(distinct_words(F.col("text"))).alias("word"))
         .groupBy("word").count()
-        .where(F.col("count").between(max(2, math.ceil(min_share * n)), max_share * n))
-        .select("word").collect()
+        .select("word", F.array(*inside).alias("inside")).where(F.array_contains("inside", True)).collect()
     )
-    return sorted(r["word"] for r in rows)
+    return [sorted(r["word"] for r in rows if r["inside"][i]) for i in range(len(bands))]
 
 
 def add_fingerprint(
     documents: DataFrame, lexicon: list[str], text: str = "text", name: str = "fingerprint", subsets: int = 48, halvings: tuple[int, ...] = (2, 5, 6, 7, 8, 9),
+    wider: list[str] | None = None,
 ) -> DataFrame:
     """``documents`` with a string column ``name``: four hex digits for each lexicon subset.
 
     Subsets hold one in ``2 ** halvings`` lexicon words, in turn, so that short and
     long documents both have subsets with one or a few of their words. A
-    subset without a word of the document gives ``----``. A text with no
-    lexicon word at all gets hashes of its whole text instead, so equal texts
-    always agree. Null counts as empty; repeated rows get equal fingerprints.
+    subset without a word of the document gives ``----``. A text with no lexicon
+    word takes its words nearest to the lexicon's band: those in ``wider``, the
+    lexicon of a wider band, or else all its words. Where no subset holds a word,
+    all hashes are of all words taken. Null counts as empty; repeated rows get
+    equal fingerprints.
     """
     words = f"_{name}_words"
     parts = F.array(*[F.struct(F.lit(j).alias("j"), F.lit(2 ** halvings[j % len(halvings)] - 1).cast("long").alias("m")) for j in range(subsets)])
-    known = F.filter(distinct_words(F.col(text)), lambda w: w.isin(lexicon)) if lexicon else F.array().cast("array<string>")
+    inside = lambda band: F.filter(f"{words}_all", lambda w: w.isin(band)) if band else F.array().cast("array<string>")
+    or_else = lambda more: F.when(F.size(words) > 0, F.col(words)).otherwise(more)
     last4 = lambda h: F.substring(F.hex(F.shiftrightunsigned(h, 48) + 65536), -4, 4)
 
     def digest(part: Column) -> Column:
         # A word's own hash bits decide which subsets hold it.
-        inside = F.filter(words, lambda x: F.call_function("shiftright", x["h"], part["j"]).bitwiseAND(part["m"]) == 0)
-        return F.when(F.size(inside) > 0, last4(F.xxhash64(F.transform(inside, lambda x: x["h"])))).otherwise(EMPTY)
+        held = F.filter(words, lambda x: F.call_function("shiftright", x["h"], part["j"]).bitwiseAND(part["m"]) == 0)
+        return F.when(F.size(held) > 0, last4(F.xxhash64(F.transform(held, lambda x: x["h"])))).otherwise(EMPTY)
 
-    whole = F.transform(parts, lambda p: last4(F.xxhash64(F.coalesce(F.col(text), F.lit("")), p["j"])))
+    whole = F.transform(parts, lambda p: last4(F.xxhash64(F.transform(words, lambda x: x["h"]), p["j"])))
     return (
-        documents.withColumn(words, F.transform(F.sort_array(known), lambda w: F.struct(F.xxhash64(w).alias("h"))))
-        .withColumn(name, F.array_join(F.when(F.size(words) > 0, F.transform(parts, digest)).otherwise(whole), ""))
-        .drop(words)
+        documents.withColumn(f"{words}_all", distinct_words(F.col(text)))
+        .withColumn(words, inside(lexicon)).withColumn(words, or_else(inside(wider))).withColumn(words, or_else(F.col(f"{words}_all")))
+        .withColumn(words, F.transform(F.sort_array(words), lambda w: F.struct(F.xxhash64(w).alias("h"))))
+        .withColumn(name, F.array_join(F.transform(parts, digest), ""))
+        .withColumn(name, F.when(F.col(name) == EMPTY * subsets, F.array_join(whole, "")).otherwise(F.col(name)))
+        .drop(words, f"{words}_all")
     )
 
 
