@@ -35,6 +35,11 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def url_address(url: Column) -> Column:
+    """Host, path and query, without the fragment; empty without a host part."""
+    return F.concat(url_host(url), F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^#]*)", 1))
+
+
 def match_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     """Struct (rule, verdict) of the longest rule that fits, null where none does."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -48,20 +53,20 @@ def match_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 def filter_urls(pages: DataFrame, links: DataFrame, rules: list[UrlRule], key: str = "page_id", url: str = "url") -> DataFrame:
     """(key, host, path, rule, verdict, inherited) for every row of ``pages``.
 
-    ``links`` holds redirects and canonical links as (from_url, to_url); only
-    host and path of an address count. Null addresses, and addresses without
+    ``links`` holds redirects and canonical links as (from_url, to_url). Addresses
+    with different queries are different pages; rules see host and path only, and
+    fragments never count. Null addresses, and addresses without
     ``://``, have an empty host and path, match no rule, have no aliases and
     are allowed. Repeated rows are judged alike; other columns are ignored.
     """
-    address = lambda c: F.concat(url_host(F.col(c)), url_path(F.col(c)))
     judged = pages.select(
-        F.col(key), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")
+        F.col(key), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"), url_address(F.col(url)).alias("_address")
     ).withColumn("_own", match_rule(F.col("host"), F.col("path"), rules))
     groups = connected_components(
-        links.select(address("from_url").alias("a"), address("to_url").alias("b")).where("a <> '' and b <> ''")
+        links.select(url_address(F.col("from_url")).alias("a"), url_address(F.col("to_url")).alias("b")).where("a <> '' and b <> ''")
     )
     # Decisions of a group come from all its addresses, crawled or not.
-    host, path = F.regexp_extract("node", "^[^/]*", 0), F.regexp_extract("node", "(?s)/.*", 0)
+    host, path = F.regexp_extract("node", "^[^/?]*", 0), F.regexp_extract("node", "^[^/?]*([^?]*)", 1)
     decided = (
         groups.withColumn("_v", match_rule(host, path, rules)["verdict"])
         .groupBy("component")
@@ -72,7 +77,7 @@ def filter_urls(pages: DataFrame, links: DataFrame, rules: list[UrlRule], key: s
     )
     blocked = groups.join(decided, "component", "left_semi").select(F.col("node").alias("_address"), F.lit(True).alias("inherited"))
     return (
-        judged.withColumn("_address", F.when(F.col("_own").isNull(), F.concat("host", "path")))
+        judged.withColumn("_address", F.when(F.col("_own").isNull(), F.col("_address")))
         .join(blocked, "_address", "left")
         .select(
             key, "host", "path", F.col("_own.rule").alias("rule"),
