@@ -1,7 +1,8 @@
 """Finds secrets in text: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a long run of key characters with a digit in it. A random forest
-trained on labelled findings then judges its length, how its characters change
+A candidate is a long run of key characters with a digit in it, a value of any
+kind of at least four characters after a credential's name, a bearer token or the
+body of a private key. A random forest trained on labelled findings then judges its length, how its characters change
 from one to the next, how much of it common words cover, the words around it and
 the path of its file.
 """
@@ -15,7 +16,24 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from proscenium.session import checkpointed
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+CREDENTIAL = r"(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)"
+ASSIGNED = rf"""{CREDENTIAL}["']?\s?[=:]\s?["']?"""
+CANDIDATE = "|".join([
+    r"(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\\\s]{16,}+(?=-----END)",
+    # The short look back comes first: it rules out most places at little cost.
+    rf"""(?<=[=:]["'\s]{{0,2}})(?<={ASSIGNED})[^\s"'`<>,;&]{{3,}}[^\s"'`<>,;&.:!?)\]}}]""",
+    r"(?<=[Bb]earer\s)[A-Za-z0-9._~+/-]{16,}+=*+",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+",
+])
+# Keys that show by their first characters who issued them.
+ISSUED = (
+    r"^(A[KS]IA[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{20}|github_pat_[A-Za-z0-9_]{20}|glpat-[A-Za-z0-9_-]{20}|xox[abeprs]-[A-Za-z0-9-]{10}|"
+    r"[rs]k_live_[A-Za-z0-9]{16}|sk-[A-Za-z0-9_-]{20}|AIza[A-Za-z0-9_-]{35}$|eyJ[A-Za-z0-9_-]{10})"
+)
+PLAIN_NUMBER = r"^[0-9/+_-]+$"
+UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+HEX = r"(?i)^[0-9a-f]+$"
+HASH_NAME = r"(?i)\b(commit|sha-?[0-9]*|md5|checksum|digest|revision|etag|order|invoice|id)\W*$"
 # Words that fill placeholders, names and prose rather than keys.
 COMMON = (
     "example|sample|test|dummy|placeholder|changeme|your|insert|secret|token|password|user|name|data|file|image|page|"
@@ -23,7 +41,7 @@ COMMON = (
 )
 NEAR_WORDS = r"(?i)(pass(word|wd)?|secret|token|api|key|auth|bearer|credential|private)\W*$"
 TEST_PATHS = r"(?i)(^|[/_.-])(tests?|examples?|docs?|fixtures?|samples?)([/_.-]|$)"
-FEATURES = ["length", "changes", "digits", "upper", "lower", "distinct", "words", "named", "assigned", "quoted", "test_path"]
+FEATURES = ["length", "changes", "digits", "upper", "lower", "distinct", "words", "named", "assigned", "quoted", "test_path", "issued"]
 CUT = "\x01"
 
 
@@ -68,6 +86,7 @@ def add_features(findings: DataFrame) -> DataFrame:
         "assigned": F.col("before").rlike(r"""[=:]\s*["']?$""").cast("double"),
         "quoted": F.col("after").rlike(r"""^["']""").cast("double"),
         "test_path": F.col("path").rlike(TEST_PATHS).cast("double"),
+        "issued": c.rlike(ISSUED).cast("double"),
     }
     return findings.withColumns({f"f_{name}": F.coalesce(values[name].cast("double"), F.lit(0.0)) for name in FEATURES})
 
@@ -77,9 +96,19 @@ def _vector(findings: DataFrame) -> DataFrame:
 
 
 def label_known_forms(findings: DataFrame) -> DataFrame:
-    """Labels for training where nobody has reviewed findings: 1 for cloud access keys and for assigned passwords and tokens."""
-    known = F.col("candidate").rlike("^AKIA[A-Z0-9]{16}$") | F.col("before").rlike(r"""(?i)(password|token|secret|api_key)\s*[=:]\s*["']?$""")
-    return findings.withColumn("label", known.cast("int"))
+    """Labels for training where nobody has reviewed findings; null where neither is known.
+
+    1 for keys of known issuers, bearer tokens, bodies of private keys and values
+    assigned to a credential; after a colon without quotes these need a digit, since
+    prose looks the same. 0 for plain numbers, UUIDs, hashes named as such, and parts of addresses.
+    """
+    c, before = F.col("candidate"), F.col("before")
+    filler = F.regexp_replace(F.lower(c), f"{COMMON}|[^a-z0-9]", "") == ""
+    assigned = before.rlike(f"{ASSIGNED}$") & ~filler & (c.rlike("[0-9]") | before.rlike(r"""(=\s?|["'])$"""))
+    secret = c.rlike(ISSUED) | before.rlike(r"(PRIVATE KEY-----|[Bb]earer\s)$") | assigned
+    harmless = c.rlike(PLAIN_NUMBER) | c.rlike(UUID) | (c.rlike(HEX) & before.rlike(HASH_NAME)) | before.rlike(r"://[^\s?]*$")
+    named = before.rlike(f"{ASSIGNED}$")
+    return findings.withColumn("label", F.when(secret, 1).when(harmless & ~named, 0))
 
 
 def fit_forest(
