@@ -33,23 +33,26 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group that shares 80 percent of its five-word shingles, and one row of a repeated doc_id."""
+    """Keeps the first document of each group that shares 80 percent of its five-word shingles, and one row of a repeated doc_id. Documents without an id stay."""
     docs = one_row_per_id(docs)
-    first = ngram_join.link_similar(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    later = ngram_join.link_similar(docs.where("doc_id is not null")).where("doc_id <> component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes passages that stand earlier in the corpus, and documents of which nothing is left."""
-    cleaned = substring_dedup.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words").select("doc_id", F.col("cleaned").alias("text"))
-    return docs.drop("text").join(cleaned, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Removes passages that stand earlier in the corpus, and documents of which nothing is left. Documents without an id stay as they are."""
+    cleaned = substring_dedup.remove_repeated_passages(docs.where("doc_id is not null")).where("n_removed = 0 or n_removed < n_words").select("doc_id", F.col("cleaned").alias("text"))
+    named = docs.drop("text").join(cleaned, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return named.unionByName(docs.where("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets in the texts; every document stays."""
-    findings = secret_scan.find_candidates(docs, path="source")
+    # Documents without an id are told apart by their text.
+    docs = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    findings = secret_scan.find_candidates(docs, "_id", path="source")
     judged = secret_scan.judge_findings(findings, secret_scan.fit_forest(secret_scan.label_known_forms(findings)))
-    return secret_scan.redact_secrets(docs, judged).withColumn("n_chars", F.length("text").cast("long"))
+    return secret_scan.redact_secrets(docs, judged, "_id").drop("_id").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
