@@ -3,9 +3,10 @@
 Documents are dealt out to shards of a bounded number of pieces, so shards are
 packed side by side and their number grows with the corpus. Within a shard,
 pieces go longest first into the open sequence that they fill best. When none
-has room, the sequence length of least cost for what is still to be packed is
-opened; at the end each sequence shrinks to the shortest length that holds its
-contents.
+has room, a sequence of the length that the pieces still to be packed fill at
+least cost is opened; at the end each sequence shrinks to the shortest length
+that holds its contents. Opening one length throughout is tried too, and the
+cheapest packing of a shard is kept.
 """
 
 from __future__ import annotations
@@ -15,13 +16,39 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 
-def _pack(lengths: np.ndarray, capacities: list[int], opened: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence and offset of each piece (longest first), opening ``opened`` where it is long enough."""
+def _cheapest(length: int, rest: list[int], there: int, capacities: list[int], overhead: int) -> int:
+    """The capacity of least cost for each token, if ``length`` is joined by the longest of the rest that fit.
+
+    ``rest`` counts the pieces left of each length; ``there`` has a bit for each length that is left.
+    """
+    best = None
+    for capacity in capacities:
+        if capacity < length:
+            continue
+        room, open_lengths = capacity - length, there
+        while fitting := open_lengths & ((1 << (room + 1)) - 1):
+            longest = fitting.bit_length() - 1
+            room -= longest * min(rest[longest], room // longest)
+            open_lengths = fitting ^ (1 << longest)
+        cost = (capacity + overhead) / (capacity - room)
+        if best is None or cost < best[0]:
+            best = cost, capacity
+    return best[1]
+
+
+def _pack(lengths: np.ndarray, capacities: list[int], opened: int | None, overhead: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece (longest first), opening ``opened`` where it is long enough, or each time the cheapest for None."""
+    rest = np.bincount(lengths, minlength=1).tolist()
+    there = sum(1 << size for size, n in enumerate(rest) if n) if opened is None else 0
     room: dict[int, list[int]] = {}
     mask, used = 0, []
     where, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     size_of: list[int] = []
     for i, length in enumerate(lengths.tolist()):
+        if opened is None:
+            rest[length] -= 1
+            if not rest[length]:
+                there ^= 1 << length
         fitting = mask >> length
         if fitting:
             left = length + (fitting & -fitting).bit_length() - 1
@@ -29,7 +56,10 @@ def _pack(lengths: np.ndarray, capacities: list[int], opened: int) -> tuple[np.n
             if not room[left]:
                 mask ^= 1 << left
         else:
-            left = next(c for c in capacities if c >= max(length, min(opened, capacities[-1])))
+            if opened is None:
+                left = _cheapest(length, rest, there, capacities, overhead)
+            else:
+                left = next(c for c in capacities if c >= max(length, opened))
             at = len(used)
             used.append(0)
             size_of.append(left)
@@ -50,8 +80,8 @@ def _shard(capacities: list[int], overhead: int):
         lengths = pieces["length"].to_numpy()
         sizes = np.asarray(capacities)
         best = None
-        for opened in capacities:
-            where, offset = _pack(lengths, capacities, opened)
+        for opened in (None, *capacities):
+            where, offset = _pack(lengths, capacities, opened, overhead)
             filled = np.bincount(where, weights=lengths).astype(np.int64)
             capacity = sizes[np.searchsorted(sizes, filled)]
             cost = int(capacity.sum()) + overhead * len(capacity)
