@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from proscenium.llm.byte_pair import encode_documents
+from proscenium.llm.language_model import score_texts
+from proscenium.llm.lexical_search import search
 from proscenium.llm.ngram_join import link_similar
 from proscenium.llm.packing import pack_documents
 from proscenium.llm.quality_ranking import Ranking, add_features, fit_ranking, score_documents
 from proscenium.llm.quality_rules import judge_quality
 from proscenium.llm.substring_dedup import remove_repeated_passages
+from proscenium.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +65,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return encode_documents(_table(spark, folder, "documents"), vocabulary, keep_ids=False).drop("ids")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a word model learned from nine tenths of them."""
+    tenth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
+    scored = score_texts(_table(spark, folder, "documents"), tenth != 0)
+    return scored.select("doc_id", (tenth == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions in which they vary most, at unit variance."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def documents_like_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked test questions."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

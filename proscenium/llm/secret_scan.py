@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
-from proscenium.session import checkpointed
+from proscenium.session import checkpointed, run_dir
 
 CREDENTIAL = r"(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)"
 ASSIGNED = rf"""{CREDENTIAL}["']?\s?[=:]\s?["']?"""
@@ -122,7 +122,11 @@ def fit_forest(
     rows = checkpointed(_vector(add_features(chosen[0].unionByName(chosen[1]))).select("_vector", F.col(label).cast("double").alias("_label")))
     if rows.select("_label").distinct().count() < 2:
         return None
-    return RandomForestClassifier(featuresCol="_vector", labelCol="_label", numTrees=trees, maxDepth=depth, seed=11).fit(rows)
+    forest = RandomForestClassifier(featuresCol="_vector", labelCol="_label", numTrees=trees, maxDepth=depth, seed=11).fit(rows)
+    # A saved forest leaves its training summary behind, which holds the session and cannot be sent to executors.
+    path = run_dir(findings.sparkSession, "secret-forest")
+    forest.save(path)
+    return RandomForestClassificationModel.load(path)
 
 
 def judge_findings(findings: DataFrame, forest: RandomForestClassificationModel | None, limit: float = 0.5) -> DataFrame:

@@ -13,6 +13,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
+#: All of ASCII but letters and digits, for terms of a search.
+SYMBOLS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -28,14 +30,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_table(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(bytes, starts, ends, hashes, first word of each text) of a string column; null has no words."""
+def word_table(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes, starts, ends, hashes, first word of each text) of a string column; null has no words. ``between`` marks the bytes that part words."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = pa.concat_arrays([texts]).buffers()
     offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~SPACES[raw]
+    inside = ~between[raw]
     # A text's first byte starts a word even if the text before ends in one.
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True

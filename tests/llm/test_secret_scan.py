@@ -1,6 +1,7 @@
 """Known forms of secrets, and what only looks like one. All credentials are made up for the test."""
 
 from proscenium.llm import secret_scan
+from proscenium.sources.store import TableStore
 
 
 def test_known_forms_are_hidden_and_harmless_runs_stay(spark):
@@ -34,3 +35,11 @@ def test_known_forms_are_hidden_and_harmless_runs_stay(spark):
 def test_unknown_candidates_are_left_out_of_training(spark):
     found = secret_scan.find_candidates(spark.createDataFrame([(1, "run Xk29dLq0PzR7mWv3Tb8s now"), (2, "password: required here")], "doc_id long, text string"))
     assert [r.label for r in secret_scan.label_known_forms(found).collect()] == [None, None]
+
+
+def test_scan_after_a_stored_table_was_written(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).write("halls", spark.range(3), "overwrite")
+    rows = [(i, f"password=hunter{i}x" if i % 2 else f"order {10**15 + i} paid") for i in range(20)]
+    found = secret_scan.find_candidates(spark.createDataFrame(rows, "doc_id long, text string"))
+    judged = secret_scan.judge_findings(found, secret_scan.fit_forest(secret_scan.label_known_forms(found)))
+    assert {r.doc_id for r in judged.where("is_secret").collect()} == set(range(1, 20, 2))
