@@ -93,7 +93,7 @@ def _grams(tokens: np.ndarray, real: np.ndarray, order: int) -> Iterator[np.ndar
 
 def _keys(order: int, buckets: int):
     """(order, bucket, block, keys, counts): a block's distinct n-grams and how often its training texts hold them."""
-    bounds = np.arange(1, buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
+    bounds = np.array([i * 2**64 // buckets for i in range(1, buckets)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -38,7 +38,7 @@ def test_unknown_candidates_are_left_out_of_training(spark):
 
 
 def test_scan_after_a_stored_table_was_written(spark, tmp_path):
-    TableStore(spark, str(tmp_path)).write("halls", spark.range(3), "overwrite")
+    TableStore(spark, str(tmp_path)).write("halls", spark.createDataFrame([(1, "Odeon", 90, "Lyon")], "hall_id long, hall_name string, capacity int, city string"), "overwrite")
     rows = [(i, f"password=hunter{i}x" if i % 2 else f"order {10**15 + i} paid") for i in range(20)]
     found = secret_scan.find_candidates(spark.createDataFrame(rows, "doc_id long, text string"))
     judged = secret_scan.judge_findings(found, secret_scan.fit_forest(secret_scan.label_known_forms(found)))
