@@ -143,7 +143,7 @@ def _own_counts(places: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def _counted(order: int):
-    """(doc, learn, c1, o1, c2, o2, ...): for every token, its n-gram's count in the training texts and in its own text."""
+    """(doc, learn, counts): for each order and token, its n-gram's count in the training texts and in its own text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,51 +151,50 @@ def _counted(order: int):
                 docs, learn, ends, texts, found = (batch.column(name)[row] for name in ("docs", "learn", "ends", "texts", "found"))
                 tokens, real, n = _tokens(ends.values.to_numpy(), texts.as_py(), order)
                 replies = sorted(found.as_py(), key=lambda x: (x["order"], x["bucket"]))
-                offsets = pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32())
-                columns = []
-                for k, grams in enumerate(_grams(tokens, real, order), 1):
-                    totals = np.concatenate([_unpack(x["totals"], np.int64) for x in replies if x["order"] == k])
-                    _, places = np.unique(grams, return_inverse=True)
-                    columns += [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (totals[places], _own_counts(places, n))]
-                whole = pa.RecordBatch.from_arrays([docs.values, learn.values, *columns], ["doc", "learn", *_count_columns(order)])
-                yield from (whole.slice(at, 2000) for at in range(0, len(whole), 2000))
+                counts = np.empty((2 * order, n.sum()), np.int64)
+                for k, grams in enumerate(_grams(tokens, real, order)):
+                    places = np.unique(grams, return_inverse=True)[1]
+                    counts[2 * k] = np.concatenate([_unpack(x["totals"], np.int64) for x in replies if x["order"] == k + 1])[places]
+                    counts[2 * k + 1] = _own_counts(places, n)
+                end = np.cumsum(n)
+                packed = [_pack(counts[:, a:b].ravel()) for a, b in zip(end - n, end)]
+                yield pa.RecordBatch.from_arrays([docs.values, learn.values, pa.array(packed, pa.binary())], ["doc", "learn", "counts"])
 
     return run
 
 
-def _count_columns(order: int) -> list[str]:
-    return [f"{kind}{k}" for k in range(1, order + 1) for kind in "co"]
+def _slices(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """(rows, counts, lengths) of a few hundred texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            rows = batch.slice(at, 256)
+            own = [_unpack(x.as_py(), np.int64).reshape(2 * order, -1) for x in rows.column("counts")]
+            yield rows, np.concatenate(own, 1), np.array([x.shape[1] for x in own])
 
 
-def _estimates(batch: pa.RecordBatch, totals: Mixture, deleted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(estimates by order, bucket, counts of the words, lengths) of all tokens; ``deleted`` leaves each text out of the counts."""
-    n = pc.list_value_length(batch.column("c1")).to_numpy(zero_copy_only=False)
-    begin = np.cumsum(n) - n
-    shown, bucket, out, last = n.sum(), np.zeros(n.sum(), np.int64), [np.full(n.sum(), 1 / (totals.types + 1))], None
-    for k in range(1, totals.order + 1):
-        counts = batch.column(f"c{k}").flatten().to_numpy().astype(np.int64)
-        if deleted:
-            counts = counts - batch.column(f"o{k}").flatten().to_numpy()
-        if k == 1:
-            words, context = counts, np.repeat(totals.tokens - n * deleted, n)
+def _estimates(counted: np.ndarray, n: np.ndarray, totals: Mixture, deleted: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(estimates by order, bucket) of all tokens; ``deleted`` leaves each text out of the counts."""
+    begin, bucket, last = np.cumsum(n) - n, np.zeros(n.sum(), np.int64), None
+    out = [np.full(n.sum(), 1 / (totals.types + 1))]
+    for k in range(totals.order):
+        counts = counted[2 * k] - counted[2 * k + 1] * deleted
+        if k == 0:
+            context = np.repeat(totals.tokens - n * deleted, n)
         else:
-            context = np.concatenate([[0], last[:-1]]) if shown else last
+            context = np.concatenate([[0], last[:-1]])
             context[begin] = totals.texts - deleted
-            bucket = np.where(context > 0, (k - 1) * LEVELS + np.log2(np.maximum(context, 1)).astype(np.int64), bucket)
+            bucket = np.where(context > 0, k * LEVELS + np.log2(np.maximum(context, 1)).astype(np.int64), bucket)
         out.append(np.divide(counts, context, out=np.zeros(len(counts)), where=context > 0))
         last = counts
-    return np.stack(out), bucket, words, n
+    return np.stack(out), bucket
 
 
 def _cells(totals: Mixture):
     """(cell, n, p0, p1, ...): held-out tokens with about the same estimates, counted, with the sums of those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            estimates, bucket, _, _ = _estimates(batch, totals, deleted=True)
-            if not len(bucket):
-                continue
-            cell = bucket
+        for _, counted, lengths in _slices(batches, totals.order):
+            estimates, cell = _estimates(counted, lengths, totals, deleted=True)
             for p in estimates[1:]:
                 cell = cell * 128 + np.where(p > 0, np.rint(-2 * np.log2(np.maximum(p, 2.0**-60))), 127).astype(np.int64)
             cells, at, times = np.unique(cell, return_inverse=True, return_counts=True)
@@ -226,21 +225,20 @@ def learn_weights(bucket: np.ndarray, times: np.ndarray, estimates: np.ndarray,
 
 def _scores(model: Mixture):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            estimates, bucket, words, n = _estimates(batch, model, deleted=False)
-            begin = np.cumsum(n) - n
-            add = lambda x: np.add.reduceat(x, begin) if len(n) else x
+        for rows, counted, n in _slices(batches, model.order):
+            estimates, bucket = _estimates(counted, n, model, deleted=False)
+            add = lambda x: pa.array(np.add.reduceat(x, np.cumsum(n) - n))
+            base = np.log10((counted[0] + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
             chance = (model.weights[bucket].T * estimates).sum(0)
-            base = np.log10((words + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc"), batch.column("learn"), pa.array(n, pa.int64()), pa.array(add((words > 0).astype(np.int64))),
-                pa.array(np.full(len(n), model.tokens), pa.int64()), pa.array(add(base)), pa.array(add(np.log10(chance))),
+                rows.column("doc"), rows.column("learn"), pa.array(n), add((counted[0] > 0).astype(np.int64)),
+                pa.array(np.full(len(n), model.tokens)), add(base), add(np.log10(chance)),
             ], ["doc", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return run
 
 
-def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", order: int = 2, block_bytes: int = 16_000_000) -> DataFrame:
+def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", order: int = 2, block_bytes: int = 8_000_000) -> DataFrame:
     """(key, learned, n_tokens, n_known, train_tokens, base_score, score), one row for each row of ``documents``.
 
     Tokens are the words of a text, A-Z lower-cased, and one end mark. ``score`` is
@@ -261,8 +259,7 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
     totals = stored(keys.groupBy("order", "bucket").applyInArrow(_totals, "block long, order int, bucket int, totals binary, types long, tokens long"), "model-counts")
     corpus = totals.where("order = 1").agg(F.sum("types"), F.sum("tokens")).first()
     replies = totals.groupBy("block").agg(F.collect_list(F.struct("order", "bucket", "totals")).alias("found"))
-    counts = ", ".join(f"{name} array<long>" for name in _count_columns(order))
-    counted = stored(blocks.join(replies, "block").mapInArrow(_counted(order), f"doc {doc}, learn boolean, {counts}"), "model-tokens")
+    counted = stored(blocks.join(replies, "block").mapInArrow(_counted(order), f"doc {doc}, learn boolean, counts binary"), "model-tokens")
     model = Mixture(order, corpus[1] or 0, corpus[0] or 0, size[1] or 0, np.zeros(0))
     sums = [f"p{k}" for k in range(order + 1)]
     # Few cells, however many texts: their number is bounded by the steps of the estimates.
