@@ -9,8 +9,16 @@ they wrote, read back from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proscenium.operators import accounting, booking, constraints, ledger, reports, rules
+from proscenium.operators.elasticity import show_price_elasticity as price_elasticity
+from proscenium.operators.forecasting import forecast_final_sales as final_sales
+from proscenium.operators.outlook import budget_outlook as outlook
+from proscenium.operators.recommendation import recommend_shows as recommend
+from proscenium.operators.reconciliation import reconcile_ticket_sales as reconcile
+from proscenium.operators.rescheduling import reschedule_clashes as reschedule
+from proscenium.operators.settlement import settle_touring_fees as settle
 from proscenium.plans import health, ingest, refresh
 from proscenium.session import run_dir
 from proscenium.sources.store import TableStore
@@ -379,6 +387,16 @@ def ingest_donations(spark: SparkSession, path: str) -> DataFrame:
     return ingest.ingest_donations(store, t.donations, t.donors, t.companies, batch_id=table_path(path, "donations"))
 
 
+def ingest_next_delivery(spark: SparkSession, path: str, until: str = "2017-01-01") -> DataFrame:
+    """Decisions on a second delivery: home bookings and the seats recorded before ``until`` came with the first, all others follow."""
+    t = load_tables(spark, path)
+    store, _ = _store(spark, "ingest_next_delivery")
+    first = {"performances": F.col("hall_id") == F.col("company_id"), "admissions": F.col("recorded_at") < F.lit(until).cast("timestamp")}
+    part = lambda name, came: t[name].where(F.coalesce(first[name], F.lit(False)) == came)
+    ingest.ingest_delivery(store, part("performances", True), part("admissions", True), t, "first")
+    return ingest.ingest_delivery(store, part("performances", False), part("admissions", False), t, "second")
+
+
 def reject_summary(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return ingest.reject_summary({
@@ -426,3 +444,39 @@ def donor_dependency(spark: SparkSession, path: str) -> DataFrame:
 def hall_booking_pressure(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return booking.hall_booking_pressure(t.performances, booking.booking_acceptance_sequential(t.performances, t.shows, t.halls))
+
+
+# -- planning and settlement ---------------------------------------------------------------------------
+
+def reschedule_clashes(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return reschedule(t.performances, t.shows, t.halls, t.calendar)
+
+
+def budget_outlook(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return outlook(t.companies, t.performances, t.donations, t.admissions)
+
+
+def recommend_shows(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return recommend(t.tickets, t.customers, t.performances)
+
+
+def settle_touring_fees(spark: SparkSession, path: str) -> DataFrame:
+    return settle(Tables(spark, path).performances)
+
+
+def forecast_final_sales(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return final_sales(t.performances, t.admissions, t.payments)
+
+
+def reconcile_ticket_sales(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return reconcile(t.tickets, t.payments, t.admissions)
+
+
+def show_price_elasticity(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return price_elasticity(rules.dynamic_ticket_prices(t.admissions, t.payments))

@@ -621,3 +621,48 @@ SELECT company_id, CAST(year AS INTEGER) AS year, CAST(d AS DECIMAL(18,2)) AS do
             / CAST(CAST(d + b + f AS DECIMAL(18,2)) AS DOUBLE) END AS donation_share
 FROM sums
 """
+
+# -- planning and settlement ----------------------------------------------------------
+
+RECONCILE_TICKET_SALES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tickets), p AS (SELECT DISTINCT * FROM payments),
+a AS (SELECT DISTINCT perf_date, ticket_id, price, show_id, company_id, hall_id, capacity FROM admissions),
+every AS (
+  SELECT 't' AS kind, ticket_id, price, show_id, company_id, NULL AS day FROM t
+  UNION ALL SELECT 'p', ticket_id, price, show_id, company_id, paid_date FROM p
+  UNION ALL SELECT 'a', ticket_id, price, show_id, company_id, perf_date FROM a
+),
+sold AS (
+  SELECT ticket_id, count(*) FILTER (WHERE kind = 't') AS t, count(*) FILTER (WHERE kind = 'p') AS p, count(*) FILTER (WHERE kind = 'a') AS a,
+         min(day) FILTER (WHERE kind = 'p') AS paid_on, max(day) FILTER (WHERE kind = 'a') AS played_on, count(DISTINCT price) AS prices,
+         count(DISTINCT CASE WHEN show_id IS NOT NULL AND company_id IS NOT NULL THEN show_id || '/' || company_id END) AS productions,
+         CAST(coalesce(sum(price) FILTER (WHERE kind = 'a'), 0) AS DECIMAL(18,2)) AS due,
+         CAST(coalesce(sum(price) FILTER (WHERE kind = 'p'), 0) AS DECIMAL(18,2)) AS paid
+  FROM every WHERE ticket_id IS NOT NULL GROUP BY ticket_id
+)
+SELECT ticket_id, 'no_ticket' AS issue, due, paid FROM sold WHERE t = 0
+UNION ALL SELECT ticket_id, 'conflicting_ticket', due, paid FROM sold WHERE t > 1
+UNION ALL SELECT ticket_id, 'unpaid', due, paid FROM sold WHERE p = 0
+UNION ALL SELECT ticket_id, 'paid_again', due, paid FROM sold WHERE p > 1
+UNION ALL SELECT ticket_id, 'no_seat', due, paid FROM sold WHERE a = 0
+UNION ALL SELECT ticket_id, 'several_seats', due, paid FROM sold WHERE a > 1
+UNION ALL SELECT ticket_id, 'late_payment', due, paid FROM sold WHERE paid_on > played_on
+UNION ALL SELECT ticket_id, 'mixed_price', due, paid FROM sold WHERE prices > 1
+UNION ALL SELECT ticket_id, 'mixed_show', due, paid FROM sold WHERE productions > 1
+"""
+
+SHOW_PRICE_ELASTICITY_SQL = f"""
+WITH {DYNAMIC_PRICES_CTE},
+nights AS (
+  SELECT show_id, company_id, price, perf_date, hall_id, count(*) AS n, sum(CAST(round(price * factor, 2) AS DECIMAL(15,2))) AS paid,
+         count(*) FILTER (WHERE factor = 1.00) AS s100, count(*) FILTER (WHERE factor = 0.80) AS s080,
+         count(*) FILTER (WHERE factor = 0.70) AS s070, count(*) FILTER (WHERE factor = 0.50) AS s050
+  FROM priced GROUP BY ALL
+),
+points AS (SELECT *, CASE WHEN paid > 0 THEN ln(CAST(CAST(paid * 100 AS BIGINT) AS DOUBLE) / n) END AS x, ln(n) AS y FROM nights)
+SELECT show_id, company_id, price, CAST(count(*) AS BIGINT) AS performances, CAST(sum(n) AS BIGINT) AS seats,
+       CAST(sum(s100) AS BIGINT) AS seats_100, CAST(sum(s080) AS BIGINT) AS seats_080,
+       CAST(sum(s070) AS BIGINT) AS seats_070, CAST(sum(s050) AS BIGINT) AS seats_050,
+       CASE WHEN min(x) < max(x) THEN round(regr_slope(y, x), 6) END AS elasticity
+FROM points GROUP BY ALL
+"""

@@ -155,13 +155,14 @@ def calendar_with(calendar: DataFrame, day) -> DataFrame:
     return calendar.unionByName(new.join(calendar, "day", "left_anti"))
 
 
-def price_seats(seats: DataFrame, payments: DataFrame,
+def price_seats(seats: DataFrame, payments: DataFrame, stored: DataFrame | None = None,
                 same_day_low: float = 0.03, same_day_high: float = 0.50, early_days: int = 15) -> DataFrame:
     """Add ``factor`` and ``final_price`` to seats that are already distinct.
 
     ``paid`` is the ticket's earliest payment. Seats of a performance are
     taken in (paid, ticket) order with unpaid seats last; ``sold_before``
-    counts the seats strictly ahead. Same day and under 3% full pays half,
+    counts the seats strictly ahead, and before them all distinct seats that
+    ``stored`` has of the performance, however late these were paid. Same day and under 3% full pays half,
     same day and under 50% full pays 70%, a purchase up to 15 days ahead pays
     80%, and anything else (paid after the show, or unpaid) pays full price.
     The window is partitioned by performance, so it never holds more rows
@@ -172,6 +173,10 @@ def price_seats(seats: DataFrame, payments: DataFrame,
     w = Window.partitionBy(*PERF).orderBy(F.col("paid").asc_nulls_last(), F.col("ticket_id").asc())
     lead = F.datediff(F.col("perf_date"), F.col("paid"))
     sold_before = F.rank().over(w) - 1
+    if stored is not None:
+        earlier = distinct_admissions(stored).groupBy(*PERF).agg(F.count(F.lit(1)).alias("_earlier"))
+        with_paid = with_paid.join(earlier, PERF, "left")
+        sold_before = sold_before + F.coalesce("_earlier", F.lit(0))
     low = F.lit(str(same_day_low)).cast("decimal(10,6)") * F.col("capacity")
     high = F.lit(str(same_day_high)).cast("decimal(10,6)") * F.col("capacity")
     f = (
@@ -183,7 +188,7 @@ def price_seats(seats: DataFrame, payments: DataFrame,
     return (
         with_paid.withColumn("factor", f.cast(FACTOR))
         .withColumn("final_price", F.round(F.col("price") * F.col("factor"), 2).cast(MONEY))
-        .drop("paid")
+        .drop("paid", "_earlier")
     )
 
 

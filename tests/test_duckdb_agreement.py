@@ -82,6 +82,8 @@ CASES = {
     "stream_box_office": (jobs.stream_box_office, S.STREAM_BOX_OFFICE_SQL),
     "late_admission_lag": (jobs.late_admission_lag, O.LATE_ADMISSION_LAG_SQL),
     "donor_dependency": (jobs.donor_dependency, O.DONOR_DEPENDENCY_SQL),
+    "reconcile_ticket_sales": (jobs.reconcile_ticket_sales, O.RECONCILE_TICKET_SALES_SQL),
+    "show_price_elasticity": (jobs.show_price_elasticity, O.SHOW_PRICE_ELASTICITY_SQL),
 }
 
 # Reports whose row order is part of the result.

@@ -1,15 +1,19 @@
 """Batches admitted into tables that already hold rows. All rows are made up for the test."""
 
 import datetime as dt
-from decimal import Decimal
+from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from proscenium import jobs
 from proscenium.operators import rules
 from proscenium.plans import ingest
 from proscenium.schema import SCHEMAS
 from proscenium.sources.store import TableStore
+from proscenium.sources.tables import load_tables
 
 DAY = dt.date(2020, 6, 1)
 STAMP = dt.datetime(2020, 5, 1)
@@ -103,3 +107,43 @@ def test_stored_tickets_and_pledges_are_not_admitted_again(spark, store, known):
     ingest.ingest_donations(store, frame(spark, "donations", [pledge(1)]), donors, companies, "a")
     got = ingest.ingest_donations(store, frame(spark, "donations", [pledge(1), pledge(2)]), donors, companies, "b")
     assert {r["donor_id"]: r["rule"] for r in got.collect()} == {1: "repeated_key", 2: None}
+
+
+def test_a_later_delivery_is_priced_after_the_stored_seats(spark, store, known):
+    """Three of 100 seats are sold, so the next ones no longer get half price, whatever their ticket ids."""
+    deliver = lambda rows, name: ingest.ingest_delivery(store, frame(spark, "performances", []), frame(spark, "admissions", rows), known, name)
+    assert {r["final_price"] for r in deliver([seat(t) for t in (7, 8, 9)], "a").collect()} == {Decimal("10.00")}
+    for _ in range(2):
+        got = {r["row_id"]: (r["rule"], r["final_price"]) for r in deliver([seat(1), seat(2), seat(8, seconds=5)], "b").collect()}
+        assert got == {1: (None, Decimal("14.00")), 2: (None, Decimal("14.00")), 8: ("repeated_key", None)}
+        assert store.count("admissions") == 5 and store.count("admissions_rejects") == 1
+
+
+def test_second_delivery_of_the_given_tables(spark):
+    """Prices against a loop over the seats in the order of their payments."""
+    t = load_tables(spark, data_dir("odd"))
+    got = jobs.ingest_next_delivery(spark, data_dir("odd")).collect()
+    assert len(got) == t["performances"].where("hall_id <> company_id or hall_id is null or company_id is null").count() + t["admissions"].where(
+        "recorded_at >= '2017-01-01' or recorded_at is null").count()
+    tickets = {(r.ticket_id, r.price, r.show_id, r.company_id) for r in t["tickets"].collect()}
+    halls = {(r.hall_id, r.capacity) for r in t["halls"].collect()}
+    paid = {r.ticket_id: r.paid for r in t["payments"].groupBy("ticket_id").agg(F.min("paid_date").alias("paid")).collect()}
+    first, second = {}, {}
+    complete = t["admissions"].dropna().orderBy("recorded_at").collect()
+    for r in complete:
+        s = tuple(r)[:7]
+        if (r.ticket_id, r.price, r.show_id, r.company_id) in tickets and (r.hall_id, r.capacity) in halls and s not in first:
+            (first if r.recorded_at < dt.datetime(2017, 1, 1) else second).setdefault(s, r)
+    sold = Counter((r.perf_date, r.show_id, r.company_id, r.hall_id) for r in first.values())
+    order = sorted(second.values(), key=lambda r: (paid.get(r.ticket_id) or dt.date.max, r.ticket_id))
+    ahead, expected = Counter(), {}
+    for r in order:
+        key = (r.perf_date, r.show_id, r.company_id, r.hall_id)
+        tied = ahead[key, r.ticket_id]
+        before = sold[key] - tied
+        lead = (r.perf_date - paid[r.ticket_id]).days if paid.get(r.ticket_id) else -1
+        factor = "0.5" if lead == 0 and before < Decimal("0.03") * r.capacity else "0.7" if lead == 0 and before < Decimal("0.5") * r.capacity else "0.8" if 0 <= lead <= 15 else "1"
+        expected[r.ticket_id, r.recorded_at, (r.price * Decimal(factor)).quantize(Decimal("0.01"), ROUND_HALF_UP)] = True
+        sold[key] += 1
+        ahead[key, r.ticket_id] += 1
+    assert {(r.row_id, r.recorded_at, r.final_price) for r in got if r.table_name == "admissions" and r.accepted} == set(expected)
