@@ -140,6 +140,17 @@ def _hall_day_revenue(admissions: DataFrame) -> DataFrame:
     return distinct_admissions(admissions).groupBy("hall_id", "perf_date").agg(F.sum("price").alias("rev"))
 
 
+def _cheapest_in_hall(lines: DataFrame) -> DataFrame:
+    """The lines with the lowest ``costs`` of each title in a hall, ties included.
+
+    On any date on which a dearer line could count, its hall's cheapest line counts
+    too and wins, so the others need not meet the sale dates.
+    """
+    own = Window.partitionBy("hall_id", "show_name", "company_name")
+    least = F.min(F.struct(F.col("costs").isNull().alias("missing"), F.col("costs").alias("costs"))).over(own)
+    return lines.withColumn("_least", least).where("costs <=> _least.costs").drop("_least")
+
+
 def _cheapest(groups: DataFrame, order: list[str], payload: list[str]) -> DataFrame:
     """Per (show_name, company_name, perf_date), the group first in ``order``.
 
@@ -168,9 +179,10 @@ def actual_home_literal(admissions: DataFrame, performances: DataFrame, halls: D
         .groupBy("hall_id", "show_name", "company_name", "fees", "production")
         .agg(F.count(F.lit(1)).alias("nr"))
         .join(listings, "hall_id")
+        .withColumn("costs", amount(F.col("fees") + F.col("production")))
     )
     groups = (
-        lines.join(_hall_day_revenue(admissions), "hall_id")
+        _cheapest_in_hall(lines).join(_hall_day_revenue(admissions), "hall_id")
         .groupBy("show_name", "company_name", "perf_date", "fees", "production")
         .agg(F.sum(F.col("rev") * F.col("nr") * F.col("nh")).alias("ticket_income"))
         .withColumn("ticket_income", amount("ticket_income"))
@@ -214,9 +226,10 @@ def actual_host_literal(admissions: DataFrame, performances: DataFrame, halls: D
         .join(halls.select("hall_id", "hall_name"), "hall_id")
         .groupBy("hall_id", "show_name", "company_name", "hall_name", "global_price")
         .agg(F.count(F.lit(1)).alias("mult"))
+        .withColumn("costs", amount(-F.col("global_price")))
     )
     groups = (
-        lines.join(_hall_day_revenue(admissions), "hall_id")
+        _cheapest_in_hall(lines).join(_hall_day_revenue(admissions), "hall_id")
         .groupBy("show_name", "company_name", "perf_date", "hall_name", "global_price")
         .agg(amount(F.sum(F.col("rev") * F.col("mult"))).alias("ticket_income"))
         .withColumn("costs", amount(-F.col("global_price")))

@@ -290,14 +290,14 @@ def top_shows_by_seats_sold_literal(performances: DataFrame, admissions: DataFra
     return _top_productions(counts, shows, companies, k)
 
 
-def approx_top_shows_by_seats_sold(admissions: DataFrame, k: int = 10, eps: float = 0.0001) -> DataFrame:
+def approx_top_shows_by_seats_sold(admissions: DataFrame, k: int = 10, eps: float = 0.0001, groups: int = 64) -> DataFrame:
     """Heavy-hitter productions by seats sold over the whole history, in one
     aggregation pass with bounded memory.
 
     Distinct seats feed a frequent-items sketch (``approx_top_k``) keyed by
-    production. Each partition builds its own sketch and the sketches merge,
-    so no shuffle by production is needed and the state stays at the sketch
-    size however many productions there are. The sketch tracks
+    production. Productions are dealt into ``groups`` with a sketch each, built
+    partition by partition and merged in as many tasks; the last merge only sees
+    one sketch per group. The sketch tracks
     ``2 * ceil(3.5 / eps)`` items, which bounds its count error by
     ``eps * N`` for ``N`` distinct seats; with fewer productions than that
     the counts are exact. More candidates than ``k`` are drawn so that ties
@@ -308,9 +308,10 @@ def approx_top_shows_by_seats_sold(admissions: DataFrame, k: int = 10, eps: floa
         raise ValueError(f"eps must be at least 7e-6 for a sketch of bounded size, not {eps}")
     candidates = min(tracked, max(100 * k, 1000))
     key = F.concat_ws(":", F.col("show_id").cast("string"), F.col("company_id").cast("string"))
-    sketch = distinct_admissions(admissions).select(key.alias("production")).agg(
-        F.expr(f"approx_top_k(production, {candidates}, {tracked})").alias("top")
-    )
+    sketches = distinct_admissions(admissions).select(key.alias("production")).groupBy(F.pmod(F.xxhash64("production"), F.lit(groups)).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(production, {tracked})").alias("sketch"))
+    sketch = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")).select(
+        F.expr(f"approx_top_k_estimate(sketch, {candidates})").alias("top"))
     items = sketch.select(F.explode("top").alias("t")).select(
         F.split(F.col("t.item"), ":").alias("ids"), F.col("t.count").cast("long").alias("seats_est")
     )

@@ -1,44 +1,33 @@
-"""Micro-batches of files, and which of their rows have not arrived before."""
+"""Micro-batches of files, with the rows that have not arrived before."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from proscenium.session import checkpointed
-from proscenium.sources.store import TableStore
 
+def run_batches(spark: SparkSession, schema: StructType, path: str, checkpoint: str, publish: Callable[[DataFrame, str], None],
+                files_per_trigger: int | None = None, once: list[str] | None = None) -> None:
+    """Hand every file now available to ``publish`` with a token of its batch, then stop.
 
-def run_batches(spark: SparkSession, schema: StructType, path: str, checkpoint: str,
-                publish: Callable[[DataFrame, str], None], files_per_trigger: int | None = None) -> None:
-    """Hand every file now available to ``publish`` with a token of its batch, then stop."""
+    With ``once``, a batch has these columns only, and each distinct row of them
+    just the first time that it arrives, nulls counting as equal. Which rows
+    have arrived is streaming state: a batch reads the state of its own keys, never
+    earlier rows. There is no watermark, so a row or its copy may come at any time,
+    and the state holds one entry for each distinct row.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    rows = reader.parquet(path)
+    if once:
+        rows = rows.select(*once).dropDuplicates()
     query = (
-        reader.parquet(path).writeStream.option("checkpointLocation", checkpoint)
+        rows.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: publish(batch, f"{checkpoint}:{batch_id}"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def new_rows(store: TableStore, name: str, batch: DataFrame, date: str) -> DataFrame:
-    """Distinct rows of ``batch`` that the stored table ``name`` lacks; nulls count as equal.
-
-    Only stored rows of the years that the batch holds are read. However late a row
-    or its copy arrives, it counts once.
-    """
-    rows = batch.distinct()
-    if store.exists(name):
-        span = batch.agg(F.min(F.year(date)), F.max(F.year(date))).first()
-        if span[0] is not None:
-            before = store.read(name, years=(span[0], span[1])).toDF(*[f"_{c}" for c in rows.columns])
-            same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns])
-            rows = rows.join(before, same, "left_anti")
-    return checkpointed(rows)

@@ -1,12 +1,11 @@
 """Monthly box office per hall, summed as seat assignments arrive.
 
-A replay of a seat differs only in its arrival time. Each micro-batch is
-compared with the seats stored before, read only for the years of its
-performances, so a replay counts once however late it comes, and a late seat
-still counts in its own month. Seats, month totals and ledger postings become
-visible together under a token of the batch, so a batch that runs again
-after a restart changes nothing. A month's first posting is its revenue so
-far, dated the first day of the next month; later seats add to it.
+A replay of a seat differs only in its arrival time. Streaming state remembers
+which seats have arrived, so a replay counts once however late it comes, and a late
+seat still counts in its own month. Month totals and ledger postings become visible
+together under a token of the batch, so a batch that runs again after a restart
+changes nothing. A month's first posting is its revenue so far, dated the first day
+of the next month; later seats add to it.
 """
 
 from __future__ import annotations
@@ -16,23 +15,24 @@ from pyspark.sql import functions as F
 
 from proscenium.functions.columns import ADMISSION_COLUMNS
 from proscenium.schema import AMOUNT, SCHEMAS
+from proscenium.session import checkpointed
 from proscenium.sources.store import TableStore, Transaction
-from proscenium.streaming.arrivals import new_rows, run_batches
+from proscenium.streaming.arrivals import run_batches
 
 
 def run_stream_box_office(spark: SparkSession, admissions_path: str, store: TableStore, checkpoint: str,
                           files_per_trigger: int | None = None) -> None:
     """Process every admissions file now available, then stop."""
     run_batches(spark, SCHEMAS["admissions"], admissions_path, checkpoint,
-                lambda batch, token: add_seats(store, batch, token), files_per_trigger)
+                lambda batch, token: add_seats(store, batch, token), files_per_trigger, once=ADMISSION_COLUMNS)
 
 
-def add_seats(store: TableStore, batch: DataFrame, token: str) -> None:
-    """Add one batch's new seats to the month totals and post what they changed."""
+def add_seats(store: TableStore, seats: DataFrame, token: str) -> None:
+    """Add one batch's seats, all of them new, to the month totals and post what they changed."""
     if any(r["token"] == token for r in store.commits("box_office_current")):
         return
-    seats = new_rows(store, "box_office_seats", batch.select(*ADMISSION_COLUMNS), "perf_date")
-    added = seats.groupBy("hall_id", F.trunc("perf_date", "month").alias("month")).agg(F.sum("price").cast(AMOUNT).alias("revenue"))
+    # Saved once: reading a batch again would go through the streaming state again.
+    added = checkpointed(seats.groupBy("hall_id", F.trunc("perf_date", "month").alias("month")).agg(F.sum("price").cast(AMOUNT).alias("revenue")))
     totals = added
     if store.exists("box_office_current"):
         totals = store.read("box_office_current").unionByName(added).groupBy("hall_id", "month").agg(F.sum("revenue").cast(AMOUNT).alias("revenue"))
@@ -41,7 +41,6 @@ def add_seats(store: TableStore, batch: DataFrame, token: str) -> None:
         F.lit(int(token.rpartition(":")[2])).cast("long").alias("batch_id"),
     ).filter(F.col("amount") != 0)
     tx = Transaction(store)
-    tx.write("box_office_seats", seats, "append", token=token, year_col="perf_date")
     tx.write("box_office_ledger", postings, "append", token=token)
     tx.write("box_office_current", totals, "overwrite", token=token)
     tx.commit()

@@ -2,10 +2,9 @@
 
 Each source is a stream of its own. A micro-batch is turned into ledger postings
 with the same functions as the batch ledger and added to one total per theatre.
-Bookings sent twice, equal in every column but ``arrival_seq``, post once: a batch
-is compared with the bookings stored before, read only for its years. Donations
-keep their repeats, as in the batch ledger. Stored bookings and totals
-become visible together under a token of checkpoint and batch, so a batch that
+Bookings sent twice, equal in every column but ``arrival_seq``, post once: streaming
+state remembers which have arrived. Donations keep their repeats, as in the batch
+ledger. Totals become visible under a token of checkpoint and batch, so a batch that
 runs again after a restart changes nothing.
 """
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from proscenium.operators.ledger import donation_postings, performance_postings
 from proscenium.schema import AMOUNT, SCHEMAS
 from proscenium.sources.store import TableStore, Transaction
-from proscenium.streaming.arrivals import new_rows, run_batches
+from proscenium.streaming.arrivals import run_batches
 
 
 def run_stream_budgets(spark: SparkSession, performances_path: str, donations_path: str, companies: DataFrame,
@@ -25,19 +24,19 @@ def run_stream_budgets(spark: SparkSession, performances_path: str, donations_pa
     """Process every file now available under both paths, then stop."""
 
     def performances(batch: DataFrame, token: str) -> None:
-        fresh = new_rows(store, "budget_bookings", batch.drop("arrival_seq"), "perf_date")
-        postings = performance_postings(fresh.withColumn("arrival_seq", F.lit(0).cast("long"))).select("theatre_id", "posting_date", "amount")
-        add_postings(store, postings, token, as_of, fresh)
+        postings = performance_postings(batch.withColumn("arrival_seq", F.lit(0).cast("long"))).select("theatre_id", "posting_date", "amount")
+        add_postings(store, postings, token, as_of)
 
     def donations(batch: DataFrame, token: str) -> None:
         postings = donation_postings(batch, companies).select(F.col("company_id").alias("theatre_id"), "posting_date", "amount")
         add_postings(store, postings, token, as_of)
 
-    for name, path, publish in (("performances", performances_path, performances), ("donations", donations_path, donations)):
-        run_batches(spark, SCHEMAS[name], path, f"{checkpoint}/{name}", publish, files_per_trigger)
+    booking = [c for c in SCHEMAS["performances"].names if c != "arrival_seq"]
+    run_batches(spark, SCHEMAS["performances"], performances_path, f"{checkpoint}/performances", performances, files_per_trigger, once=booking)
+    run_batches(spark, SCHEMAS["donations"], donations_path, f"{checkpoint}/donations", donations, files_per_trigger)
 
 
-def add_postings(store: TableStore, postings: DataFrame, token: str, as_of, bookings: DataFrame | None = None) -> None:
+def add_postings(store: TableStore, postings: DataFrame, token: str, as_of) -> None:
     """Add one batch's postings up to ``as_of`` to ``budget_current``, a row for each theatre."""
     if any(r["token"] == token for r in store.commits("budget_current")):
         return
@@ -45,8 +44,6 @@ def add_postings(store: TableStore, postings: DataFrame, token: str, as_of, book
     if store.exists("budget_current"):
         posted = store.read("budget_current").unionByName(posted)
     tx = Transaction(store)
-    if bookings is not None:
-        tx.write("budget_bookings", bookings, "append", token=token, year_col="perf_date")
     tx.write("budget_current", posted.groupBy("theatre_id").agg(F.sum("posted").cast(AMOUNT).alias("posted")), "overwrite", token=token)
     tx.commit()
 
