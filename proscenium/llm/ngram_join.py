@@ -163,6 +163,11 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _bits(side: str) -> list[Column]:
+    """The longs of a bitmap as columns of one ``side`` of a join."""
+    return [F.col("bits")[i].alias(f"{side}{i}") for i in range(BITMAP_LONGS)]
+
+
 def _differ() -> Column:
     """Least number of n-grams in one of the sets a and b only: each bit that is set in one bitmap only is one or more."""
     return sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(BITMAP_LONGS)), F.lit(0))
@@ -192,33 +197,39 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
         points.repartition("point").sortWithinPartitions("point", "node").mapInArrow(_shared, "point long, hub long, node long"), "ngram-meets"
     )
     first = found.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
-    needed = meets.select("node").union(meets.select("hub")).distinct()
-    segments = own.join(first.join(needed, "node"), "doc").select("node", "text").mapInArrow(
-        _segments(n), "node long, part int, grams array<long>, n long")
+    sketches = found.where("node is not null").dropDuplicates(["node"]).select("node", "n", "bits")
     # Overlaps are summed over segments, so each may be there once only; unique keys give no others.
-    if not found.groupBy("doc").count().where("count > 1").isEmpty():
-        segments = segments.dropDuplicates(["node", "part"])
-    segments = stored(segments, "ngram-segments")
+    repeated = not found.groupBy("doc").count().where("count > 1").isEmpty()
+
+    def segments_of(pairs: DataFrame) -> DataFrame:
+        """The n-grams of the sets in ``pairs``; saved first, so that few sets are sent to the texts and not the other way round."""
+        chosen = stored(first.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), "ngram-chosen")
+        cut = own.join(chosen, "doc").select("node", "text").mapInArrow(_segments(n), "node long, part int, grams array<long>, n long")
+        return stored(cut.dropDuplicates(["node", "part"]) if repeated else cut, "ngram-segments")
+
     # First each set with the hubs at the two ends of the order, which joins most groups.
     ends = meets.groupBy("node").agg(F.min("hub").alias("x"), F.max("hub").alias("y"))
     tried = ends.select("node", F.explode(F.array_distinct(F.array("x", "y"))).alias("hub")).select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")
     ).distinct()
+    sketch = lambda c: sketches.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), *_bits(c))
+    similar = (100 - percent) * (F.col("na") + F.col("nb")) >= (100 + percent) * _differ()
+    tried = stored(tried.join(sketch("a"), "a").join(sketch("b"), "b").where(similar).select("a", "b"), "ngram-tried")
+    segments = segments_of(tried)
     links = stored(_linked(tried, segments, percent), "ngram-links")
     groups = stored(connected_components(links), "ngram-groups")
     # Then every pair that meets and is still in different groups.
     member = meets.select("point", "node").union(meets.select("point", F.col("hub").alias("node"))).distinct()
     grouped = member.join(groups, "node", "left").select("point", "node", F.coalesce("component", "node").alias("group"))
     split = grouped.groupBy("point").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("point")
-    sketches = found.where("node is not null").dropDuplicates(["node"]).select("node", "n", "bits")
     open_points = stored(grouped.join(split, "point").join(sketches, "node"), "ngram-open")
     side = lambda c: open_points.select(
         F.col("point").alias(f"p{c}"), F.col("node").alias(c), F.col("group").alias(f"g{c}"), F.col("n").alias(f"n{c}"),
-        *[F.col("bits")[i].alias(f"{c}{i}") for i in range(BITMAP_LONGS)],
+        *_bits(c),
     )
-    similar = (100 - percent) * (F.col("na") + F.col("nb")) >= (100 + percent) * _differ()
     met = side("a").join(side("b"), F.expr("pa = pb and a < b and ga <> gb") & similar)
     rest = stored(met.select("a", "b", _differ().alias("differ")).distinct().join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
+    segments = segments_of(rest)
     # The likeliest partner of each set first; most other pairs are in one group after that.
     ways = rest.select("a", "b", "differ", F.explode(F.array("a", "b")).alias("node"))
     nearest = ways.groupBy("node").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
