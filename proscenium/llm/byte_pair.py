@@ -1,24 +1,30 @@
 """Byte-pair encoding by a table of distinct words.
 
 Text splits into words that are encoded on their own, so each distinct word is
-encoded once for the whole corpus. Documents are dealt into blocks; a block gets
-the ids of its words, and every document's ids are joined from them word by word,
-in order. Decoding joins each id with its piece of text.
+encoded once for the whole corpus. A block of documents sends its distinct words,
+dealt by hash, and gets the ids of each back in the same places; every document's
+ids are then joined word by word, in order. Decoding joins each id with its piece
+of text.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
+from proscenium.llm.blocks import text_blocks, unpacked_texts
+
 # How byte-level vocabularies of this kind cut text into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -50,87 +56,102 @@ def _words(text: str, splitter: tuple[regex.Pattern, regex.Pattern]) -> list[str
     return out + word.findall(text[at:] if at else text)
 
 
-def _distinct(definition):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, seen = _splitter(definition.value), {}
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _pack(parts: list[bytes]) -> bytes:
+    lengths = np.fromiter(map(len, parts), "<u4", len(parts))
+    return zstandard.compress(np.uint32(len(parts)).tobytes() + lengths.tobytes() + b"".join(parts), 3)
+
+
+def _unpack(packed: bytes) -> list[bytes]:
+    data = zstandard.decompress(packed)
+    n = int(np.frombuffer(data, "<u4", 1)[0])
+    ends = np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.int64) + 4 * (n + 1)
+    return [data[a:b] for a, b in zip([4 * (n + 1), *ends.tolist()], ends.tolist())]
+
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for block, words in seen.items():
-                yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array([block] * len(words), pa.int32())], ["word", "block"])
-            seen.clear()
+def _block_words(row: dict, definition: str, buckets: int) -> tuple[list[list[str]], dict[int, list[str]]]:
+    """(words of each text, distinct words of the block by bucket), the same whenever it is called."""
+    splitter = _splitter(definition)
+    texts = [_words(text, splitter) for text in unpacked_texts(np.array(row["ends"]), row["texts"]).to_pylist()]
+    dealt: dict[int, list[str]] = {}
+    for word in sorted(set().union(*texts)):
+        dealt.setdefault(crc32(word.encode()) % buckets, []).append(word)
+    return texts, dealt
 
+
+def _word_lists(definition, buckets: int):
+    """(bucket, block, words): each block's distinct words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seen.setdefault(block, set()).update(_words(text.as_py() or "", splitter))
-            if sum(map(len, seen.values())) > 500_000:
-                yield from flush()
-        yield from flush()
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                _, dealt = _block_words(row, definition.value, buckets)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(dealt.keys(), pa.int32()), pa.array([row["block"]] * len(dealt), pa.int64()),
+                    pa.array([_pack([w.encode() for w in words]) for words in dealt.values()], pa.binary()),
+                ], ["bucket", "block", "words"])
 
     return run
 
 
 def _encoded(definition):
-    """Ids of each word, encoded once, for every block that has it; rows come sorted by word."""
+    """Encodes the distinct words of one bucket once; each block gets the ids of its own, in order."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            column = batch.column(0).dictionary_encode()
-            found = tokenizer.encode_batch(column.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.asarray(x.ids, "<u4").tobytes() for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(0), ids.take(column.indices)], ["block", "word", "ids"])
+    def run(group: pa.Table) -> pa.Table:
+        lists = [_unpack(x.as_py()) for x in group["words"]]
+        distinct = sorted(set().union(*lists))
+        found = _tokenizer(definition.value).encode_batch([w.decode() for w in distinct], add_special_tokens=False)
+        ids = {w: np.asarray(x.ids, "<u4").tobytes() for w, x in zip(distinct, found)}
+        return pa.table({"bucket": group["bucket"], "block": group["block"], "ids": pa.array([_pack([ids[w] for w in own]) for own in lists], pa.binary())})
 
     return run
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=3).compress
-    for batch in batches:
-        texts = pa.array([pack((x.as_py() or "").encode()) for x in batch.column(2)], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["block", "doc", "packed"])
-
-
-def _joined(definition, keep_ids: bool):
-    def run(documents: pa.Table, words: pa.Table) -> pa.Table:
-        splitter = _splitter(definition.value)
-        pieces = _piece_bytes(Tokenizer.from_str(definition.value))
-        ids_of = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
-        text_of = {w: b"".join([pieces[i] for i in np.frombuffer(ids, "<u4").tolist()]) for w, ids in ids_of.items()}
-        unpack = zstandard.ZstdDecompressor().decompress
-        rows = []
-        for doc, packed in zip(documents["doc"].to_pylist(), documents["packed"]):
-            own = _words(unpack(packed.as_py()).decode(), splitter)
-            ids = b"".join([ids_of[w] for w in own])
-            decoded = b"".join([text_of[w] for w in own])
-            rows.append((doc, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(),
-                         np.frombuffer(ids, "<u4").tolist() if keep_ids else None))
-        types = [documents.schema.field("doc").type, pa.int64(), pa.string(), pa.string(), pa.list_(pa.int64())]
-        names = ["doc", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
-        return pa.table({name: pa.array([r[i] for r in rows], t) for i, (name, t) in enumerate(zip(names, types))})
+def _joined(definition, buckets: int, doc: pa.DataType, keep_ids: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _piece_bytes(_tokenizer(definition.value))
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                texts, dealt = _block_words(row, definition.value, buckets)
+                ids_of = {w: ids for reply in row["found"] for w, ids in zip(dealt[reply["bucket"]], _unpack(reply["ids"]))}
+                text_of = {w: b"".join([pieces[i] for i in np.frombuffer(ids, "<u4").tolist()]) for w, ids in ids_of.items()}
+                ids = [b"".join([ids_of[w] for w in words]) for words in texts]
+                decoded = [sha256(b"".join([text_of[w] for w in words])).hexdigest() for words in texts]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(row["doc"], doc), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([sha256(x).hexdigest() for x in ids]), pa.array(decoded),
+                    pa.array([np.frombuffer(x, "<u4") if keep_ids else None for x in ids], pa.list_(pa.int64())),
+                ], ["doc", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
 
     return run
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", block_rows: int = 8192, keep_ids: bool = True) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", block_bytes: int = 8_000_000, keep_ids: bool = True) -> DataFrame:
     """(key, n_tokens, ids_sha256, decoded_sha256, ids) for every document.
 
     ``tokenizer_file`` is a byte-level definition of the ``tokenizers`` library.
     The digests are of the ids as little-endian 32-bit integers and of the text
     decoded from them. Null counts as empty, with no ids. ``ids`` is null unless
-    ``keep_ids``. A block holds the keys of a range ``block_rows`` wide. Keys are
-    integers; repeated rows each give a row.
+    ``keep_ids``. Keys are integers or strings and may be null; repeated rows each
+    give a row. Texts are processed in blocks of about ``block_bytes``.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary has a fixed size
-    # Neighbours in the input mostly share a block, so a task meets each word of few blocks.
-    own = documents.select(F.floor(F.col(key) / block_rows).cast("int").alias("block"), F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    words = own.select("block", "text").mapInArrow(_distinct(definition), "word string, block int").repartition("word").sortWithinPartitions("word")
-    encoded = words.mapInArrow(_encoded(definition), "block int, word string, ids binary")
-    texts = own.mapInArrow(_packed, "block int, doc long, packed binary")
-    return (
-        texts.groupBy("block").cogroup(encoded.groupBy("block"))
-        .applyInArrow(_joined(definition, keep_ids), "doc long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<long>")
-        .withColumnRenamed("doc", key)
-    )
+    kind = documents.schema[key].dataType
+    blocks = text_blocks(documents.select(F.col(key).alias("doc"), F.col(text).alias("text")), block_bytes, "encoded-texts")
+    buckets = max(blocks.count(), 1)
+    words = blocks.mapInArrow(_word_lists(definition, buckets), "bucket int, block long, words binary")
+    ids = words.groupBy("bucket").applyInArrow(_encoded(definition), "bucket int, block long, ids binary")
+    replies = ids.groupBy("block").agg(F.collect_list(F.struct("bucket", "ids")).alias("found"))
+    # A block of empty texts has no words and so no replies.
+    asked = blocks.join(replies, "block", "left").withColumn("found", F.coalesce("found", F.array().cast("array<struct<bucket:int,ids:binary>>")))
+    schema = f"doc {kind.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<long>"
+    return asked.mapInArrow(_joined(definition, buckets, to_arrow_type(kind), keep_ids), schema).withColumnRenamed("doc", key)

@@ -11,8 +11,9 @@ from proscenium.llm.language_model import score_texts
 from proscenium.llm.lexical_search import search
 from proscenium.llm.ngram_join import link_similar
 from proscenium.llm.packing import pack_documents
-from proscenium.llm.quality_ranking import Ranking, add_features, fit_ranking, score_documents
+from proscenium.llm.quality_ranking import add_features, fit_ranking, score_documents
 from proscenium.llm.quality_rules import judge_quality
+from proscenium.llm.storage import stored
 from proscenium.llm.substring_dedup import remove_repeated_passages
 from proscenium.llm.whitening import whiten
 
@@ -38,21 +39,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _learned_ranking(spark: SparkSession, documents: DataFrame, folder: str) -> Ranking:
-    """A ranking fitted on labelled documents, without those held out for measuring it."""
-    labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", "quality")
-    return fit_ranking(add_features(documents.join(labels, "doc_id").select("text", "quality")))
-
-
 def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with a quality score learned from labelled documents."""
+    """Every document with a quality score, learned from labelled documents without those held out for measuring it."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    ranking = _learned_ranking(spark, documents, folder)
-    return score_documents(add_features(documents), ranking).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    # A few numbers per text: labels are joined to these, not to the texts.
+    featured = stored(add_features(documents).select("doc_id", "features"), "document-features")
+    labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", "quality")
+    ranking = fit_ranking(featured.join(labels, "doc_id"))
+    return score_documents(featured, ranking).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
+from proscenium.llm.blocks import text_blocks, unpacked_texts
 from proscenium.llm.storage import stored
 from proscenium.llm.words import BASE, mix, word_table
 
@@ -49,30 +50,9 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).reshape(-1).view(kind)
 
 
-def _blocks(block_bytes: int):
-    """(docs, learn, ends, texts): texts joined into blocks of about ``block_bytes``; a longer text is a block of its own."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.concat_arrays([batch.column(2).cast(pa.large_string()).fill_null("")])
-            ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-            begin = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1)).tolist()
-            for a, b in zip(begin, [*begin[1:], len(texts)]):
-                own = "".join(texts[a:b].to_pylist()).encode()
-                lengths = np.cumsum(pc.binary_length(texts[a:b]).to_numpy(zero_copy_only=False))
-                one = lambda column: pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), column)
-                yield pa.RecordBatch.from_arrays(
-                    [one(batch.column(0)[a:b]), one(batch.column(1)[a:b]), one(pa.array(lengths, pa.int64())), pa.array([zstandard.compress(own, 3)], pa.binary())],
-                    ["docs", "learn", "ends", "texts"])
-
-    return run
-
-
 def _tokens(ends: np.ndarray, packed: bytes, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, real, lengths): every text's words and an end mark, after ``order - 1`` start marks that are not real tokens."""
-    offsets = np.concatenate([[0], ends]).astype(np.int64)
-    texts = pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets.tobytes()), pa.py_buffer(zstandard.decompress(packed)))
-    _, _, _, words, first = word_table(texts, lower=True)
+    _, _, _, words, first = word_table(unpacked_texts(ends, packed), lower=True)
     n = np.diff(first)
     out, real = np.full(len(words) + order * len(n), START), np.ones(len(words) + order * len(n), bool)
     out[np.arange(len(words)) + np.repeat(np.arange(len(n)) * order, n) + order - 1] = words
@@ -148,7 +128,7 @@ def _counted(order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                docs, learn, ends, texts, found = (batch.column(name)[row] for name in ("docs", "learn", "ends", "texts", "found"))
+                docs, learn, ends, texts, found = (batch.column(name)[row] for name in ("doc", "learn", "ends", "texts", "found"))
                 tokens, real, n = _tokens(ends.values.to_numpy(), texts.as_py(), order)
                 replies = sorted(found.as_py(), key=lambda x: (x["order"], x["bucket"]))
                 counts = np.empty((2 * order, n.sum()), np.int64)
@@ -252,8 +232,7 @@ def score_texts(documents: DataFrame, learn: Column, key: str = "doc_id", text:
     """
     doc = documents.schema[key].dataType.simpleString()
     own = documents.select(F.col(key).alias("doc"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text"))
-    packed = own.mapInArrow(_blocks(block_bytes), f"docs array<{doc}>, learn array<boolean>, ends array<long>, texts binary")
-    blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()), "model-texts")
+    blocks = text_blocks(own, block_bytes, "model-texts")
     size = blocks.agg(F.count("*"), F.sum(F.size(F.filter("learn", lambda x: x)))).first()
     keys = blocks.mapInArrow(_keys(order, max(size[0], 1)), "order int, bucket int, block long, keys binary, counts binary")
     totals = stored(keys.groupBy("order", "bucket").applyInArrow(_totals, "block long, order int, bucket int, totals binary, types long, tokens long"), "model-counts")

@@ -14,8 +14,8 @@ def test_matches_the_library(spark):
     tokenizer = Tokenizer.from_file(path)
     texts = [None, "", " ", "  \n\n  x", "It's  we'll 'S don't", "a<|endoftext|>b <|endoftext|>", "<|endoftext|>", "naïve Ünï 日本語 🎭🎟  x  y", "tab\t\tend  ",
              "12345 3.14% --- !?", "word " * 3000, "é ​ zero\x00byte \x85 q", "\r\n\r\n a"]
-    rows = list(enumerate(texts)) + [(99, texts[4])]
-    got = {r.doc_id: r for r in encode_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), path, block_rows=4).collect()}
+    rows = list(enumerate(texts)) + [(99, texts[4]), (2**63 - 1, "large key"), (2**60, "large key")]
+    got = {r.doc_id: r for r in encode_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), path, block_bytes=40).collect()}
     assert len(got) == len(rows)
     for k, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
