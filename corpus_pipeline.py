@@ -14,12 +14,12 @@ from proscenium.llm.storage import stored
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that a ranking learned from labelled documents rejects."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    ranking = quality_ranking.fit_ranking(quality_ranking.add_features(docs.select("doc_id", "text").join(labels, "doc_id")))
     rows = docs.select(F.struct("*").alias("row"), "text")
-    scored = quality_ranking.score_documents(quality_ranking.add_features(rows), ranking).select("row", "predicted")
-    # Saved first: a filter on the score would be moved below it and compute the features many times over.
-    return stored(scored, "quality-scores").where("predicted = 1").select("row.*")
+    # Saved with their features: labels are joined to these, and a later filter computes nothing twice.
+    featured = stored(quality_ranking.add_features(rows).select("row", "features"), "quality-features")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
+    known = featured.select("row.doc_id", "features").join(labels, "doc_id")
+    return quality_ranking.score_documents(featured, quality_ranking.fit_ranking(known)).where("predicted = 1").select("row.*")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
