@@ -65,18 +65,32 @@ TEMPLATES: dict[str, list[tuple[str, str]]] = {
     "MPL-2.0": [
         ("mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"), ("mozilla", "Mozilla Public License Version 2.0"),
     ],
-    "CC-BY-4.0": [
-        ("cc", "Licensed under CC BY 4.0"), ("creative", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-        ("creative", "Creative Commons Attribution 4.0 International Public License"),
+    "LGPL-2.1": [
+        ("lesser", "Licensed under the GNU Lesser General Public License, version 2.1"), ("lesser", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+        ("lesser", _GNU.format("Lesser ", "2.1")),
     ],
-    "CC-BY-NC-4.0": [
-        ("cc", "Licensed under CC BY-NC 4.0"), ("creative", "Licensed under Creative Commons Attribution NonCommercial 4.0 International"),
-        ("creative", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    "AGPL-3.0": [
+        ("affero", "Licensed under the GNU Affero General Public License, version 3"), ("affero", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+        ("affero", _GNU.format("Affero ", 3)),
     ],
+    **{
+        f"CC-{code}-4.0": [
+            ("cc", f"Licensed under CC {code} 4.0"), ("creative", f"This work is licensed under a Creative Commons Attribution{terms} 4.0 International License"),
+            ("creative", f"Licensed under Creative Commons Attribution{terms} 4.0 International"),
+            ("creative", f"Creative Commons Attribution{terms} 4.0 International Public License"),
+        ]
+        for code, terms in {
+            "BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial",
+            "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives",
+        }.items()
+    },
 }
+# Words that tell related licences apart: a passage has the same ones as its template, or belongs to another licence.
+TELLING = ["affero", "lesser", "sharealike", "noderivatives", "noncommercial"]
+TELLING_CODES = ["sa", "nd", "nc"]  # after CC only; elsewhere they can be anything
 NOTICE = r"(?i)licen[sc]e|copyright|spdx"
 DECLARED = r"(?i)SPDX-License-Identifier:[\s(]*([a-z0-9.+-]*[a-z0-9+])"
-LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([.][a-z]+)?$"
+LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(([.][a-z]+)?|([-_][a-z0-9]+([.][0-9]+)*)+([.](txt|md|rst|html))?)$"
 # A version's last .0 is left out, so that 3.0 and 3 are equal.
 BREAK = r"[^a-z0-9.]+|[.]0(?![0-9]|[.][0-9])|[.](?![0-9])"
 
@@ -89,7 +103,8 @@ def match_notices(files: DataFrame, key: str, text: str = "text", min_cosine: fl
     """(key, license, cosine) for files with a declared id or a passage close enough to a template; ties go to the first id.
 
     Of a declared expression the first id counts, without ``-only``, ``-or-later``
-    or ``+``. A passage must name the template's version. The idf of template terms
+    or ``+``. A passage must name the template's version, and the words that tell
+    related licences apart must be the same. The idf of template terms
     counts over all files; other terms weigh as much as a term that no file has.
     """
     session = files.sparkSession
@@ -106,12 +121,13 @@ def match_notices(files: DataFrame, key: str, text: str = "text", min_cosine: fl
     def template(i: int) -> tuple:
         license, mark, _ = lines[i]
         counts = Counter(terms[i])
-        return (license, mark, terms[i].index(mark), len(terms[i]), next((t for t in terms[i] if t[0].isdigit()), None), list(counts),
+        telling = sorted(set(terms[i]) & set(TELLING + TELLING_CODES * (mark == "cc")))
+        return (license, mark, telling, terms[i].index(mark), len(terms[i]), next((t for t in terms[i] if t[0].isdigit()), None), list(counts),
                 [(t, idf[t], c * idf[t]) for t, c in counts.items()], math.sqrt(sum((c * idf[t]) ** 2 for t, c in counts.items())))
 
     model = session.createDataFrame(
         [template(i) for i in range(len(lines))],
-        "license string, mark string, at int, size int, version string, names array<string>, model array<struct<t:string,idf:double,w:double>>, norm double",
+        "license string, mark string, telling array<string>, at int, size int, version string, names array<string>, model array<struct<t:string,idf:double,w:double>>, norm double",
     )
     reach = max(len(t) for t in terms.values())
     notices = files.where(F.col(text).rlike(NOTICE)).select(F.col(key), F.col(text).alias("text"))
@@ -120,7 +136,7 @@ def match_notices(files: DataFrame, key: str, text: str = "text", min_cosine: fl
     around = F.transform(marked, lambda x: F.struct(
         x["mark"].alias("mark"), F.least(x["i"], F.lit(reach)).alias("before"),
         F.slice("terms", F.greatest(x["i"] - reach, F.lit(0)) + 1, F.lit(2 * reach)).alias("near")))
-    places = notices.select(key, _terms(F.col("text")).alias("terms")).select(key, F.explode(F.array_distinct(around)).alias("x")).select(key, "x.*")
+    places = notices.select(key, _terms(F.regexp_replace("text", r"(?i)gnu\s+library", "gnu lesser")).alias("terms")).select(key, F.explode(F.array_distinct(around)).alias("x")).select(key, "x.*")
     start = F.col("before") - F.col("at")
     count = lambda terms, t: F.size(F.filter(terms, lambda x: x == t)).cast("double")
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
@@ -128,6 +144,7 @@ def match_notices(files: DataFrame, key: str, text: str = "text", min_cosine: fl
         places.join(F.broadcast(model), "mark")
         .withColumn("words", F.slice("near", F.greatest(start, F.lit(0)) + 1, F.col("size") + F.least(start, F.lit(0))))
         .where(F.col("version").isNull() | F.array_contains("words", F.col("version")))
+        .where(F.col("telling") == F.array_sort(F.array_distinct(F.filter("words", lambda w: w.isin(TELLING) | ((F.col("mark") == "cc") & w.isin(TELLING_CODES))))))
         .withColumn("found", F.transform("model", lambda m: F.struct((count(F.col("words"), m["t"]) * m["idf"]).alias("v"), m["w"].alias("w"))))
         .withColumn("other", F.filter("words", lambda t: ~F.array_contains("names", t)))
     )

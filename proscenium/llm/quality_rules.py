@@ -74,6 +74,7 @@ def base_measures(documents: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("word_chars", (F.length("_text") - F.get("_classes", F.lit(1))).cast("long"))
         .withColumn("n_symbols", F.regexp_count("_left5", F.lit(r"[#*$%&|<>]")).cast("long"))
+        .withColumn("_caseless", F.regexp_count("_left5", F.lit(r"[\p{Lo}\p{M}]")))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
         .withColumn("_phrases", F.when(F.size("_words") >= 5, phrases))
         .withColumn("_ranked", F.when(F.size(F.array_distinct("_phrases")) < F.size("_phrases"), ranked))
@@ -95,7 +96,8 @@ def judge_quality(
     phrases. Else it is kept unless its character classes, or its common words,
     lie further than the limits from every language reference. Texts under
     ``min_chars`` characters, and those with fewer than ``min_common_words``
-    common words, skip the respective test. Null text counts as empty, a null
+    common words, skip the respective test, and texts in a script without upper and
+    lower case, which no reference has, skip that of the classes. Null text counts as empty, a null
     or unknown language adds to no reference; without any reference nothing is
     rejected by distance. Repeated rows are judged alike.
     """
@@ -123,7 +125,8 @@ def judge_quality(
     if references:
         n_chars = F.aggregate("_classes", F.lit(0.0), lambda a, x: a + x)
         n_common = F.aggregate("_hits", F.lit(0.0), lambda a, x: a + x)
-        far = ((n_chars >= min_chars) & (F.col("class_distance") > max_class_distance)) | (
+        known_script = 2 * F.col("_caseless") <= F.col("word_chars")
+        far = (known_script & (n_chars >= min_chars) & (F.col("class_distance") > max_class_distance)) | (
             (n_common >= min_common_words) & (F.col("word_distance") > max_word_distance)
         )
     return (
