@@ -21,6 +21,7 @@ from proscenium.llm.storage import stored
 from proscenium.llm.words import mix, phrases, word_table
 
 INNER = 10
+MARK_BYTES = 7  # of a window's hash: only windows under one anchor need telling apart
 
 
 def _anchored(window: int, size: int):
@@ -42,8 +43,8 @@ def _anchored(window: int, size: int):
                 views = np.lib.stride_tricks.sliding_window_view(inner, wide)
                 anchor = word + np.argmin(views, axis=1)[word]
                 new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (docs[1:] != docs[:-1])]))
-                marks = (whole[word] >> np.uint64(32)).astype(np.uint32)
-                offsets = np.concatenate([new, [len(docs)]]).astype(np.int32) * 4
+                marks = whole[word].view(np.uint8).reshape(-1, 8)[:, :MARK_BYTES]
+                offsets = np.concatenate([new, [len(docs)]]).astype(np.int32) * MARK_BYTES
                 yield pa.RecordBatch.from_arrays([
                     pa.array(inner[anchor[new]].view(np.int64)), pa.array(ids[at : at + 256][docs[new]].astype(np.int64)),
                     pa.array(begin[new].astype(np.int32)), pa.array((anchor[new] - word[new]).astype(np.int8)),
@@ -75,8 +76,10 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         part = table.take(pa.array(rows)).combine_chunks()
         n = part["marks"].combine_chunks() if isinstance(part["marks"], pa.ChunkedArray) else part["marks"]
-        sizes = np.asarray([len(x) // 4 for x in n.to_pylist()])
-        marks = np.frombuffer(b"".join(n.to_pylist()), np.uint32).astype(np.uint64)
+        sizes = np.asarray([len(x) // MARK_BYTES for x in n.to_pylist()])
+        marks = np.zeros((sizes.sum(), 8), np.uint8)
+        marks[:, :MARK_BYTES] = np.frombuffer(b"".join(n.to_pylist()), np.uint8).reshape(-1, MARK_BYTES)
+        marks = marks.view(np.uint64).ravel()
         row = np.repeat(np.arange(len(rows)), sizes)
         step = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         lead = part["lead"].to_numpy()[row].astype(np.int64) - step
