@@ -18,7 +18,7 @@ from proscenium.operators.outlook import budget_outlook as outlook
 from proscenium.operators.recommendation import recommend_shows as recommend
 from proscenium.operators.reconciliation import reconcile_ticket_sales as reconcile
 from proscenium.operators.rescheduling import reschedule_clashes as reschedule
-from proscenium.operators.settlement import settle_touring_fees as settle
+from proscenium.operators.settlement import settle_touring_fees as settle, unpaid_fee_cascade as fee_cascade
 from proscenium.plans import health, ingest, refresh
 from proscenium.session import run_dir
 from proscenium.sources.store import TableStore
@@ -467,6 +467,11 @@ def settle_touring_fees(spark: SparkSession, path: str) -> DataFrame:
     return settle(Tables(spark, path).performances)
 
 
+def unpaid_fee_cascade(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return fee_cascade(t.companies, t.performances, t.donations)
+
+
 def forecast_final_sales(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return final_sales(t.performances, t.admissions, t.payments)

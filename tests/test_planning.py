@@ -16,7 +16,7 @@ from proscenium.operators.forecasting import advance_sales, forecast_final_sales
 from proscenium.operators.outlook import budget_outlook, drawn_sums
 from proscenium.operators.recommendation import audience_likeness, recommend_shows
 from proscenium.operators.rescheduling import reschedule_clashes
-from proscenium.operators.settlement import settle_touring_fees, touring_positions
+from proscenium.operators.settlement import settle_touring_fees, touring_debts, touring_positions, unpaid_fee_cascade
 from proscenium.schema import SCHEMAS
 from proscenium.sources.tables import Tables
 
@@ -175,3 +175,29 @@ def test_forecast_beats_the_mean_and_reads_no_later_sales(spark, folder):
     known = t.admissions.join(paid, "ticket_id", "left").where("perf_date < '2019-01-01' or datediff(perf_date, paid) > 15").select(*t.admissions.columns)
     key = lambda r: tuple(r)[:6] + (r.seats_forecast,)
     assert sorted(map(str, map(key, rows))) == sorted(map(str, map(key, forecast_final_sales(t.performances, known, t.payments).collect())))
+
+
+def test_unpaid_fees_by_hand(spark):
+    """Theatre 1 owes 2 its 100 and has 40; 2 owes 3 and 9 fifty each and has 20; 3 owes 2 ten; 9 has no company and owes 3 seven."""
+    fees = {(1, 2): 100, (2, 3): 50, (2, 9): 50, (3, 2): 10, (9, 3): 7}
+    rows = [(dt.date(2021, 3, i + 1), 1, payee, payer, 100, None, None, Decimal(fee), None, i) for i, ((payer, payee), fee) in enumerate(fees.items())]
+    companies = spark.createDataFrame([(i, "x", 100, Decimal(budget), None) for i, budget in ((1, 40), (2, 20), (3, -5), (4, 1))], SCHEMAS["companies"])
+    found = unpaid_fee_cascade(companies, spark.createDataFrame(rows + rows[:1], SCHEMAS["performances"]), spark.createDataFrame([], SCHEMAS["donations"]))
+    got = {r.company_id: (r.funds, r.owed, round(r.paid, 3), r.due, round(r.received, 3), r.dragged_down) for r in found.collect()}
+    # 2 receives 40 and 10, so it can pay 70 of 100, and 3 gets 35 and 7.
+    assert got == {1: (40, 100, 40, 0, 0, False), 2: (20, 100, 70, 110, 50, True), 3: (0, 10, 10, 57, 42, False), 4: (1, 0, 0, 0, 0, False)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unpaid_fees_fit_together(spark, folder):
+    t = Tables(spark, data_dir(folder))
+    rows = {r.company_id: r for r in jobs.unpaid_fee_cascade(spark, data_dir(folder)).collect()}
+    debts = [tuple(r) for r in touring_debts(t.performances, 2021).collect()]
+    paid = {k: float(r.owed) for k, r in rows.items()}
+    for _ in range(3000):
+        came = collections.Counter()
+        for payer, payee, debt in debts:
+            came[payee] += paid[payer] * float(debt) / float(rows[payer].owed) if payer in rows else float(debt)
+        paid = {k: min(float(r.owed), float(r.funds) + came[k]) for k, r in rows.items()}
+    assert len(rows) == t.companies.select("company_id").distinct().count()
+    assert all(abs(r.paid - paid[k]) < 0.01 and abs(r.received - came[k]) < 0.01 for k, r in rows.items())
