@@ -17,7 +17,7 @@ from proscenium.operators.forecasting import forecast_final_sales as final_sales
 from proscenium.operators.outlook import budget_outlook as outlook
 from proscenium.operators.recommendation import recommend_shows as recommend
 from proscenium.operators.reconciliation import reconcile_ticket_sales as reconcile
-from proscenium.operators.rescheduling import reschedule_clashes as reschedule
+from proscenium.operators.rescheduling import plan_return_visits as return_visits, reschedule_clashes as reschedule
 from proscenium.operators.settlement import settle_touring_fees as settle, unpaid_fee_cascade as fee_cascade
 from proscenium.plans import health, ingest, refresh
 from proscenium.session import run_dir
@@ -453,6 +453,11 @@ def reschedule_clashes(spark: SparkSession, path: str) -> DataFrame:
     return reschedule(t.performances, t.shows, t.halls, t.calendar)
 
 
+def plan_return_visits(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return return_visits(t.performances, t.admissions, t.shows, t.halls, t.calendar)
+
+
 def budget_outlook(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return outlook(t.companies, t.performances, t.donations, t.admissions)

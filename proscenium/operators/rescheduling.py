@@ -1,4 +1,4 @@
-"""Finds new dates for bookings that were turned down because their slot was taken.
+"""Finds free days: new ones for turned-down bookings, and December nights for productions worth inviting again.
 
 One at a time, each booking would take the nearest day that is free in its hall
 and for its production, and hold it. Here all choose in each round, from the days
@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proscenium.functions.columns import PERF, normalized_amounts, perf_sales
 from proscenium.operators.booking import booking_acceptance_sequential
 from proscenium.session import checkpointed
 
@@ -85,6 +86,30 @@ def _first_rows(movers: DataFrame, accepted: DataFrame, keys: list[str], name: s
     return movers.join(first.join(days, keys).select("arrival_seq", name), "arrival_seq", "left")
 
 
+def place_in_order(movers: DataFrame, holding: DataFrame, days: np.ndarray) -> DataFrame:
+    """``movers`` (arrival_seq, hall_id, show_id, company_id, wanted) with ``day``, null where none is free.
+
+    In order of ``arrival_seq``, each takes the day of the sorted ``days`` nearest
+    to ``wanted``, the later of two, on which neither its hall nor its production has
+    one of the ``holding`` bookings or an earlier mover. Days count from 1970-01-01.
+    """
+    movers = movers.withColumn("day", F.lit(None).cast("int"))
+    movers = _first_rows(_first_rows(movers, holding, ["hall_id"], "hall_days"), holding, ["show_id", "company_id"], "show_days")
+    production = ["show_id", "company_id", "arrival_seq"]
+    while True:
+        tagged = movers.repartition("show_id", "company_id").sortWithinPartitions(*production).mapInPandas(_held_by_production(days), f"{MOVER}, taken binary")
+        chosen = tagged.repartition("hall_id").sortWithinPartitions("hall_id", "arrival_seq").mapInPandas(_nearest_free(days), f"{MOVER}, changed boolean")
+        chosen = checkpointed(chosen)
+        if chosen.where("changed").isEmpty():
+            return chosen.select("arrival_seq", "wanted", "day")
+        movers = chosen.drop("changed")
+
+
+def _open_days(calendar: DataFrame) -> np.ndarray:
+    """The calendar has one row a day, so it is small whatever the network's size."""
+    return np.array(sorted(r[0] for r in calendar.where("day is not null").select(F.unix_date("day")).distinct().collect()), np.int64)
+
+
 def reschedule_clashes(performances: DataFrame, shows: DataFrame, halls: DataFrame, calendar: DataFrame) -> DataFrame:
     """(arrival_seq, perf_date, new_date, days_moved) for every booking turned down for a taken hall or production.
 
@@ -98,17 +123,36 @@ def reschedule_clashes(performances: DataFrame, shows: DataFrame, halls: DataFra
     decided = checkpointed(once.join(booking_acceptance_sequential(once, shows, halls), "arrival_seq"))
     accepted = decided.where("accepted")
     movers = decided.where(F.col("rule").isin("hall_double_booking", "show_double_booking")).select(
-        "arrival_seq", "hall_id", "show_id", "company_id", F.unix_date("perf_date").alias("wanted"), F.lit(None).cast("int").alias("day"))
-    movers = _first_rows(_first_rows(movers, accepted, ["hall_id"], "hall_days"), accepted, ["show_id", "company_id"], "show_days")
-    # The calendar has one row a day, so it is small whatever the network's size.
-    days = np.array(sorted(r[0] for r in calendar.where("day is not null").select(F.unix_date("day")).distinct().collect()), np.int64)
-    production = ["show_id", "company_id", "arrival_seq"]
-    while True:
-        tagged = movers.repartition("show_id", "company_id").sortWithinPartitions(*production).mapInPandas(_held_by_production(days), f"{MOVER}, taken binary")
-        chosen = tagged.repartition("hall_id").sortWithinPartitions("hall_id", "arrival_seq").mapInPandas(_nearest_free(days), f"{MOVER}, changed boolean")
-        chosen = checkpointed(chosen)
-        if chosen.where("changed").isEmpty():
-            break
-        movers = chosen.drop("changed")
+        "arrival_seq", "hall_id", "show_id", "company_id", F.unix_date("perf_date").alias("wanted"))
+    chosen = place_in_order(movers, accepted, _open_days(calendar))
     return chosen.select(
         "arrival_seq", F.date_from_unix_date("wanted").alias("perf_date"), F.date_from_unix_date("day").alias("new_date"), (F.col("day") - F.col("wanted")).alias("days_moved"))
+
+
+def plan_return_visits(performances: DataFrame, admissions: DataFrame, shows: DataFrame, halls: DataFrame, calendar: DataFrame, month: str = "2021-12-01") -> DataFrame:
+    """(show_id, company_id, hall_id, perf_date, expected_result) for productions worth another night in a hall in ``month``.
+
+    The expected result is the mean of ticket income and costs over the earlier
+    performances of the production in that hall, without those that lack an amount.
+    Visits that earned money are placed one after the other, the most profitable
+    first, each once at most and on the first day that is free for its hall and
+    production.
+    """
+    start = F.lit(month).cast("date")
+    others = [c for c in performances.columns if c != "arrival_seq"]
+    earlier = performances.where(F.col("perf_date") < start).dropDuplicates(others).withColumns(normalized_amounts()).join(perf_sales(admissions), PERF, "left")
+    result = F.coalesce("ticket_income", F.lit(0)) + F.col("travel") + F.col("fees") + F.col("production")
+    visit = ["show_id", "company_id", "hall_id"]
+    means = (
+        earlier.select(*visit, (result * 100).cast("long").alias("cents")).where("cents is not null")
+        .groupBy(*visit).agg(F.sum("cents").alias("s"), F.count(F.lit(1)).alias("n")).where("s > 0")
+        .select(*visit, F.expr("(2 * s + n) div (2 * n)").alias("cents")).where("cents > 0")
+        .join(shows.select("show_id", "company_id").distinct(), ["show_id", "company_id"], "left_semi").join(halls.select("hall_id").distinct(), "hall_id", "left_semi")
+    )
+    # Numbered along the sorted partitions and saved, so that both passes of a round see the same order.
+    ordered = checkpointed(means.orderBy(F.desc("cents"), *visit).withColumn("arrival_seq", F.monotonically_increasing_id()))
+    in_month = lambda day: F.trunc(day, "month") == start
+    movers = ordered.select("arrival_seq", "hall_id", "show_id", "company_id", F.unix_date(start).alias("wanted"))
+    placed = place_in_order(movers, performances.where(in_month("perf_date")), _open_days(calendar.where(in_month("day")))).where("day is not null")
+    return ordered.join(placed, "arrival_seq").select(
+        *visit, F.date_from_unix_date("day").alias("perf_date"), (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("expected_result"))

@@ -201,3 +201,30 @@ def test_unpaid_fees_fit_together(spark, folder):
         paid = {k: min(float(r.owed), float(r.funds) + came[k]) for k, r in rows.items()}
     assert len(rows) == t.companies.select("company_id").distinct().count()
     assert all(abs(r.paid - paid[k]) < 0.01 and abs(r.received - came[k]) < 0.01 for k, r in rows.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_return_visits_go_to_the_most_profitable(spark, folder):
+    """Against a loop that places one visit after the other."""
+    t = Tables(spark, data_dir(folder))
+    income = collections.Counter()
+    for r in {tuple(r)[:7] for r in t.admissions.collect()}:
+        income[r[0], r[3], r[4], r[5]] += r[2] or 0
+    rows = {tuple(v for k, v in r.asDict().items() if k != "arrival_seq"): r for r in t.performances.collect()}.values()
+    results = collections.defaultdict(list)
+    for r in rows:
+        if r.perf_date and r.perf_date < dt.date(2021, 12, 1) and r.fees is not None and r.production is not None and (r.travel is not None or r.hall_id == r.company_id):
+            costs = (abs(r.travel) if r.hall_id != r.company_id else 0) + abs(r.fees) + abs(r.production)
+            results[r.show_id, r.company_id, r.hall_id].append(income[r.perf_date, r.show_id, r.company_id, r.hall_id] - costs)
+    shows, halls = {(r.show_id, r.company_id) for r in t.shows.collect()}, {r.hall_id for r in t.halls.collect()}
+    means = {k: (sum(v) / len(v)).quantize(Decimal("0.01"), "ROUND_HALF_UP") for k, v in results.items() if k[:2] in shows and k[2] in halls}
+    days = sorted(r.day for r in t.calendar.collect() if r.day and (r.day.year, r.day.month) == (2021, 12))
+    taken = {x for r in rows for x in ((r.hall_id, r.perf_date), (r.show_id, r.company_id, r.perf_date))}
+    expected = {}
+    for (show, company, hall), mean in sorted(means.items(), key=lambda x: (-x[1], x[0])):
+        day = next((d for d in days if (hall, d) not in taken and (show, company, d) not in taken), None)
+        if mean > 0 and day:
+            expected[show, company, hall] = (day, mean)
+            taken |= {(hall, day), (show, company, day)}
+    assert {(r.show_id, r.company_id, r.hall_id): (r.perf_date, r.expected_result) for r in jobs.plan_return_visits(spark, data_dir(folder)).collect()} == expected
+    assert expected
