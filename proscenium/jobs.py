@@ -19,7 +19,7 @@ from proscenium.operators.recommendation import recommend_shows as recommend
 from proscenium.operators.reconciliation import reconcile_ticket_sales as reconcile
 from proscenium.operators.rescheduling import plan_return_visits as return_visits, reschedule_clashes as reschedule
 from proscenium.operators.settlement import settle_touring_fees as settle, unpaid_fee_cascade as fee_cascade
-from proscenium.plans import health, ingest, refresh
+from proscenium.plans import health, ingest, refresh, upkeep
 from proscenium.session import run_dir
 from proscenium.sources.store import TableStore
 from proscenium.sources.tables import Tables, load_tables, table_path
@@ -397,6 +397,20 @@ def ingest_next_delivery(spark: SparkSession, path: str, until: str = "2017-01-0
     return ingest.ingest_delivery(store, part("performances", False), part("admissions", False), t, "second")
 
 
+def repair_theatre_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Changes made in repaired copies of the tables; the files under ``path`` stay as delivered."""
+    names = ("halls", "companies", "shows", "customers", "tickets", "performances", "admissions", "donors")
+    store, _ = _store(spark, "repair_theatre_tables")
+    return upkeep.repair_theatre_tables(load_tables(spark, path, names=names), store)
+
+
+def forget_inactive_customers(spark: SparkSession, path: str, cutoff: str = "2019-01-01") -> DataFrame:
+    """Load the tables into a store, then remove customers last seen before ``cutoff`` from it."""
+    store, _ = _store(spark, "forget_inactive_customers")
+    refresh.append_theatre_tables(store, load_tables(spark, path, names=("customers", "tickets", "payments", "admissions")))
+    return upkeep.forget_inactive_customers(store, cutoff)
+
+
 def reject_summary(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return ingest.reject_summary({

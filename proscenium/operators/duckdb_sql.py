@@ -666,3 +666,59 @@ SELECT show_id, company_id, price, CAST(count(*) AS BIGINT) AS performances, CAS
        CASE WHEN min(x) < max(x) THEN round(regr_slope(y, x), 6) END AS elasticity
 FROM points GROUP BY ALL
 """
+
+# -- upkeep of the stored tables ------------------------------------------------------
+
+FORGET_INACTIVE_CUSTOMERS_SQL = """
+WITH days AS (SELECT ticket_id, paid_date AS day FROM payments UNION ALL SELECT ticket_id, perf_date FROM admissions)
+SELECT t.customer_id, max(d.day) AS last_seen, count(DISTINCT t.ticket_id) AS tickets
+FROM tickets t LEFT JOIN days d USING (ticket_id)
+WHERE t.customer_id IN (SELECT customer_id FROM customers)
+GROUP BY t.customer_id HAVING max(d.day) < DATE '2019-01-01'
+"""
+
+REPAIR_THEATRE_TABLES_SQL = r"""
+WITH cells AS (
+  SELECT 'halls' AS table_name, 'hall_name' AS column_name, hall_name AS old_value FROM halls
+  UNION ALL SELECT 'halls', 'city', city FROM halls
+  UNION ALL SELECT 'companies', 'company_name', company_name FROM companies
+  UNION ALL SELECT 'shows', 'show_name', show_name FROM shows
+  UNION ALL SELECT 'customers', 'customer_name', customer_name FROM customers
+  UNION ALL SELECT 'customers', 'status', status FROM customers
+  UNION ALL SELECT 'tickets', 'tariff', tariff FROM tickets
+  UNION ALL SELECT 'tickets', 'status', status FROM tickets
+  UNION ALL SELECT 'donors', 'donor_name', donor_name FROM donors
+),
+tidied AS (SELECT *, trim(regexp_replace(nfc_normalize(old_value), '\s+', ' ', 'g')) AS tidy FROM cells WHERE old_value IS NOT NULL),
+spellings AS (SELECT column_name, tidy, count(*) AS uses FROM tidied GROUP BY ALL),
+texts AS (
+  SELECT table_name, t.column_name, old_value,
+         CASE WHEN t.column_name IN ('show_name', 'city', 'tariff', 'status')
+              THEN (SELECT s.tidy FROM spellings s WHERE s.column_name = t.column_name AND lower(s.tidy) = lower(t.tidy)
+                    ORDER BY uses DESC, s.tidy LIMIT 1)
+              ELSE tidy END AS new_value
+  FROM (SELECT DISTINCT * FROM tidied) t
+),
+nights AS (SELECT perf_date, show_id, company_id, hall_id,
+                  CASE WHEN count(capacity) = count(*) AND min(capacity) = max(capacity) THEN min(capacity) END AS held
+           FROM performances GROUP BY ALL),
+filed AS (
+  SELECT a.perf_date, a.capacity, a.show_id, a.company_id, a.hall_id,
+         CASE WHEN s.perf_date IS NULL AND (e.perf_date IS NULL) <> (l.perf_date IS NULL)
+              THEN coalesce(e.perf_date, l.perf_date) ELSE a.perf_date END AS new_date
+  FROM admissions a
+  LEFT JOIN nights s ON s.perf_date = a.perf_date AND s.show_id = a.show_id AND s.company_id = a.company_id AND s.hall_id = a.hall_id
+  LEFT JOIN nights e ON e.perf_date = a.perf_date - 1 AND e.show_id = a.show_id AND e.company_id = a.company_id AND e.hall_id = a.hall_id
+  LEFT JOIN nights l ON l.perf_date = a.perf_date + 1 AND l.show_id = a.show_id AND l.company_id = a.company_id AND l.hall_id = a.hall_id
+),
+seats AS (
+  SELECT f.perf_date, f.new_date, f.capacity, n.held
+  FROM filed f LEFT JOIN nights n ON n.perf_date = f.new_date AND n.show_id = f.show_id AND n.company_id = f.company_id AND n.hall_id = f.hall_id
+)
+SELECT table_name, column_name, old_value, new_value, count(*) AS rows
+FROM cells JOIN texts USING (table_name, column_name, old_value) WHERE old_value <> new_value GROUP BY ALL
+UNION ALL
+SELECT 'admissions', 'perf_date', CAST(perf_date AS VARCHAR), CAST(new_date AS VARCHAR), count(*) FROM seats WHERE new_date <> perf_date GROUP BY ALL
+UNION ALL
+SELECT 'admissions', 'capacity', CAST(capacity AS VARCHAR), CAST(held AS VARCHAR), count(*) FROM seats WHERE held <> capacity GROUP BY ALL
+"""

@@ -61,6 +61,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._last_snapshot = 0
+        self._written: set[int] = set()
         self._log: list | None = None
         self._lock = threading.Lock()
 
@@ -174,6 +175,7 @@ class TableStore:
         writer = writer_df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if year_col:
             writer = writer.partitionBy("year")
+        self._written.add(sid)
         writer.parquet(path)
         rows = int(counted.get["rows"])
         return Pending(name, sid, mode, rows, token, schema.json(), year_col)
@@ -199,6 +201,25 @@ class TableStore:
         self.commit([pending])
         return 0 if pending is None else pending.rows
 
+    def empty_replaced(self, name: str) -> list[str]:
+        """Empty the snapshots of ``name`` that an overwrite replaced, so that no older copy of its rows stays.
+
+        Only snapshots that this object wrote are touched; the folders of
+        others are returned.
+        """
+        live = {r["snapshot"] for r in self._live(name)}
+        others = []
+        for row in self.commits(name):
+            path = self._snapshot_path(name, row["snapshot"])
+            if row["snapshot"] in live or row["rows"] == 0:
+                continue
+            if row["snapshot"] in self._written:
+                nothing = self.spark.createDataFrame([], T.StructType.fromJson(json.loads(row["schema_json"])))
+                nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+            else:
+                others.append(path)
+        return others
+
 
 class Transaction:
     """Writes staged into a store and made visible together by :meth:`commit`.

@@ -84,6 +84,8 @@ CASES = {
     "donor_dependency": (jobs.donor_dependency, O.DONOR_DEPENDENCY_SQL),
     "reconcile_ticket_sales": (jobs.reconcile_ticket_sales, O.RECONCILE_TICKET_SALES_SQL),
     "show_price_elasticity": (jobs.show_price_elasticity, O.SHOW_PRICE_ELASTICITY_SQL),
+    "repair_theatre_tables": (jobs.repair_theatre_tables, O.REPAIR_THEATRE_TABLES_SQL),
+    "forget_inactive_customers": (jobs.forget_inactive_customers, O.FORGET_INACTIVE_CUSTOMERS_SQL),
 }
 
 # Reports whose row order is part of the result.
