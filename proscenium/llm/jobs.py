@@ -10,7 +10,7 @@ from proscenium.llm.byte_pair import encode_documents
 from proscenium.llm.language_model import score_texts
 from proscenium.llm.lexical_search import search
 from proscenium.llm.ngram_join import link_similar
-from proscenium.llm.packing import pack_documents
+from proscenium.llm.packing import pack_texts
 from proscenium.llm.quality_ranking import add_features, fit_ranking, score_documents
 from proscenium.llm.quality_rules import judge_quality
 from proscenium.llm.storage import stored
@@ -53,16 +53,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_documents(featured, ranking).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in training sequences, by its number of words and one end mark."""
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return pack_documents(_table(spark, folder, "documents").select("doc_id", (words + 1).alias("n")), "n")
+    """All documents as token ids in training sequences."""
+    return pack_texts(_table(spark, folder, "documents"), _vocabulary())
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return encode_documents(_table(spark, folder, "documents"), vocabulary, keep_ids=False).drop("ids")
+    return encode_documents(_table(spark, folder, "documents"), _vocabulary(), keep_ids=False).drop("ids")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,14 @@ cheapest packing of a shard is kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 
 def _cheapest(length: int, rest: list[int], there: int, capacities: list[int], overhead: int) -> int:
@@ -74,21 +79,26 @@ def _pack(lengths: np.ndarray, capacities: list[int], opened: int | None, overhe
     return where, offset
 
 
+def _best(lengths: np.ndarray, capacities: list[int], overhead: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequence, offset and capacity of each piece (longest first) in the cheapest packing found."""
+    sizes = np.asarray(capacities)
+    best = None
+    for opened in (None, *capacities):
+        where, offset = _pack(lengths, capacities, opened, overhead)
+        filled = np.bincount(where, weights=lengths).astype(np.int64)
+        capacity = sizes[np.searchsorted(sizes, filled)]
+        cost = int(capacity.sum()) + overhead * len(capacity)
+        if best is None or cost < best[0]:
+            best = cost, where, offset, capacity
+    _, where, offset, capacity = best
+    return where, offset, capacity[where]
+
+
 def _shard(capacities: list[int], overhead: int):
     def run(pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["length", "doc", "piece"], ascending=[False, True, True], ignore_index=True)
-        lengths = pieces["length"].to_numpy()
-        sizes = np.asarray(capacities)
-        best = None
-        for opened in (None, *capacities):
-            where, offset = _pack(lengths, capacities, opened, overhead)
-            filled = np.bincount(where, weights=lengths).astype(np.int64)
-            capacity = sizes[np.searchsorted(sizes, filled)]
-            cost = int(capacity.sum()) + overhead * len(capacity)
-            if best is None or cost < best[0]:
-                best = cost, where, offset, capacity
-        _, where, offset, capacity = best
-        return pieces.assign(sequence=where, offset=offset, capacity=capacity[where])[
+        where, offset, capacity = _best(pieces["length"].to_numpy(), capacities, overhead)
+        return pieces.assign(sequence=where, offset=offset, capacity=capacity)[
             ["doc", "piece", "start", "length", "shard", "sequence", "offset", "capacity"]
         ]
 
@@ -129,3 +139,94 @@ def pack_documents(
         )
         .withColumnRenamed("doc", key)
     )
+
+
+def _token_pieces(definition, end: str | None, most: int, batch_bytes: int = 4_000_000):
+    """(doc, start, ids): the token ids of each text and its end mark, in pieces of at most ``most``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True  # an end mark written in a text is text
+        mark = [] if end is None else [tokenizer.token_to_id(end)]
+        kind = _id_type(tokenizer)
+        for batch in batches:
+            texts = pa.concat_arrays([batch.column("text").cast(pa.large_string()).fill_null("")])
+            ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+            begin = np.flatnonzero(np.diff(ends // batch_bytes, prepend=-1)).tolist()
+            for a, b in zip(begin, [*begin[1:], len(texts)]):
+                at, starts, ids = [], [], []
+                for row, found in enumerate(tokenizer.encode_batch_fast(texts[a:b].to_pylist(), add_special_tokens=False), a):
+                    own = np.asarray(found.ids + mark, kind)
+                    for start in range(0, len(own), most):
+                        at.append(row)
+                        starts.append(start)
+                        ids.append(own[start : start + most].tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc").take(pa.array(at, pa.int64())), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())], ["doc", "start", "ids"])
+
+    return run
+
+
+def _id_type(tokenizer: Tokenizer) -> str:
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def _sequences(capacities: list[int], overhead: int, kind: str, key: str):
+    """One row for each sequence of a shard, with its token ids."""
+
+    def run(pieces: pa.Table) -> pa.Table:
+        size = np.dtype(kind).itemsize
+        lengths = pc.binary_length(pieces["ids"]).to_numpy() // size
+        # Ties are broken by content, so that a shard packs alike whatever order its pieces arrive in.
+        order = pc.sort_indices(pieces.append_column("length", pa.array(lengths)), [("length", "descending"), ("doc", "ascending"), ("start", "ascending"), ("ids", "ascending")]).to_numpy()
+        where, offset, capacity = _best(lengths[order], capacities, overhead)
+        laid = np.lexsort((offset, where))
+        rows = pieces.take(pa.array(order[laid]))
+        where, lengths = where[laid], lengths[order][laid]
+        first = np.flatnonzero(np.diff(where, prepend=-1))
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), kind).astype(np.int32)
+        by_piece = pa.array([*first, len(where)], pa.int32())
+        lists = lambda values: pa.ListArray.from_arrays(by_piece, values)
+        one = lambda column: pa.concat_arrays(rows[column].chunks)
+        return pa.table({
+            "shard": rows["shard"].take(pa.array(first)), "sequence": pa.array(where[first], pa.int64()), "capacity": pa.array(capacity[laid][first], pa.int32()),
+            f"{key}s": lists(one("doc")), "starts": lists(one("start")), "lengths": lists(pa.array(lengths, pa.int32())),
+            "ids": pa.ListArray.from_arrays(pa.array(ends[[*first, len(where)]], pa.int32()), pa.array(ids)),
+        })
+
+    return run
+
+
+def pack_texts(
+    documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", end: str | None = "<|endoftext|>",
+    capacities: tuple[int, ...] = (512, 1024, 2048, 4096), overhead: int = 16, shard_bytes: int = 16_000_000,
+) -> DataFrame:
+    """Training sequences: (shard, sequence, capacity, <key>s, starts, lengths, ids), one row for each.
+
+    ``ids`` holds the tokens of the sequence, ``capacity`` at most; padding is left
+    to the reader. The three lists name the document of each piece in it, where the
+    piece starts in that document's tokens, and its length. Every document ends with
+    the special token ``end`` (None: no mark). One longer than the largest capacity is
+    cut into pieces. Null counts as empty: only the end mark is packed. Repeated rows
+    are packed each, and an empty table gives no sequence.
+
+    A shard is the pieces of about ``shard_bytes`` of text. Tokens are shuffled once.
+    """
+    sizes = sorted(set(capacities))
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = f.read()
+    kind = _id_type(Tokenizer.from_str(definition))
+    total = documents.select(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
+    doc = documents.schema[key].dataType.simpleString()
+    shared = documents.sparkSession.sparkContext.broadcast(definition)  # a vocabulary has a fixed size
+    return (
+        documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+        .mapInArrow(_token_pieces(shared, end, sizes[-1]), f"doc {doc}, start long, ids binary")
+        .withColumn("shard", F.pmod(F.xxhash64("doc", "start", "ids"), F.lit(1 + int(total) // shard_bytes)))
+        .groupBy("shard")
+        .applyInArrow(_sequences(sizes, overhead, kind, key),
+                      f"shard long, sequence long, capacity int, `{key}s` array<{doc}>, starts array<long>, lengths array<int>, ids array<int>")
+    )
