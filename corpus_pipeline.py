@@ -6,6 +6,8 @@ all documents that the stage before has kept; ``run`` applies them in order.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from proscenium.llm import ngram_join, packing, quality_ranking, secret_scan, substring_dedup
@@ -56,9 +58,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of each document in training sequences, by its number of words and one end mark."""
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return packing.pack_documents(docs.select("doc_id", (words + 1).alias("n")), "n")
+    """Training sequences of token ids; every document is in them."""
+    return packing.pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
