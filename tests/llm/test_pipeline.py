@@ -16,7 +16,7 @@ def test_pipeline_packs_what_it_keeps(spark, tmp_path):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(i, 1 if i < 60 else 0) for i in [*range(0, 60, 2), *range(62, 82, 2)]]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    packed = {doc for r in corpus_pipeline.run(spark, str(tmp_path)).collect() for doc in r.doc_ids}
     assert set(range(60)) <= packed and not packed & {60, *range(62, 82)}
     empty = documents.where("false")
     for _, stage in corpus_pipeline.STAGES:
