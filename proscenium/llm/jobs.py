@@ -53,18 +53,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_documents(featured, ranking).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
-def _vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids in training sequences."""
-    return pack_texts(_table(spark, folder, "documents"), _vocabulary())
+    return pack_texts(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
-    return encode_documents(_table(spark, folder, "documents"), _vocabulary(), keep_ids=False).drop("ids")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encode_documents(_table(spark, folder, "documents"), vocabulary, keep_ids=False).drop("ids")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

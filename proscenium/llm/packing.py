@@ -11,14 +11,21 @@ cheapest packing of a shard is kept.
 
 from __future__ import annotations
 
+import re
+from base64 import b64decode
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
+
+from proscenium.llm.byte_pair import PATTERN
+
+LONG_BLANK = re.compile(r"(\s{4096})")
 
 
 def _cheapest(length: int, rest: list[int], there: int, capacities: list[int], overhead: int) -> int:
@@ -141,24 +148,37 @@ def pack_documents(
     )
 
 
-def _token_pieces(definition, end: str | None, most: int, batch_bytes: int = 4_000_000):
+@lru_cache(maxsize=1)
+def _encoding(ranks: str) -> tiktoken.Encoding:
+    """The vocabulary of a file of base64 tokens with their ranks, without special tokens: their strings are text."""
+    pairs = (line.split() for line in ranks.splitlines())
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs}, special_tokens={})
+
+
+def _tokens(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of ``text``. White space without end is cut, since the library fails on a million blanks in a row."""
+    return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in LONG_BLANK.split(text)])
+
+
+def _id_type(ranks: str) -> str:
+    """Two bytes for an id where they are enough: these bytes are what is shuffled."""
+    return "<u2" if ranks.count("\n") < 1 << 16 else "<u4"
+
+
+def _token_pieces(ranks, most: int, batch_bytes: int = 4_000_000):
     """(doc, start, ids): the token ids of each text and its end mark, in pieces of at most ``most``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True  # an end mark written in a text is text
-        mark = [] if end is None else [tokenizer.token_to_id(end)]
-        kind = _id_type(tokenizer)
+        encoding, kind = _encoding(ranks.value), _id_type(ranks.value)
+        mark = [encoding.n_vocab]
         for batch in batches:
             texts = pa.concat_arrays([batch.column("text").cast(pa.large_string()).fill_null("")])
             ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
             begin = np.flatnonzero(np.diff(ends // batch_bytes, prepend=-1)).tolist()
             for a, b in zip(begin, [*begin[1:], len(texts)]):
                 at, starts, ids = [], [], []
-                for row, found in enumerate(tokenizer.encode_batch_fast(texts[a:b].to_pylist(), add_special_tokens=False), a):
-                    own = np.asarray(found.ids + mark, kind)
+                for row in range(a, b):
+                    own = np.concatenate([_tokens(encoding, texts[row].as_py()), mark]).astype(kind)
                     for start in range(0, len(own), most):
                         at.append(row)
                         starts.append(start)
@@ -169,10 +189,6 @@ def _token_pieces(definition, end: str | None, most: int, batch_bytes: int = 4_0
     return run
 
 
-def _id_type(tokenizer: Tokenizer) -> str:
-    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-
-
 def _sequences(capacities: list[int], overhead: int, kind: str, key: str):
     """One row for each sequence of a shard, with its token ids."""
 
@@ -201,32 +217,32 @@ def _sequences(capacities: list[int], overhead: int, kind: str, key: str):
 
 
 def pack_texts(
-    documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", end: str | None = "<|endoftext|>",
+    documents: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text",
     capacities: tuple[int, ...] = (512, 1024, 2048, 4096), overhead: int = 16, shard_bytes: int = 16_000_000,
 ) -> DataFrame:
     """Training sequences: (shard, sequence, capacity, <key>s, starts, lengths, ids), one row for each.
 
-    ``ids`` holds the tokens of the sequence, ``capacity`` at most; padding is left
-    to the reader. The three lists name the document of each piece in it, where the
-    piece starts in that document's tokens, and its length. Every document ends with
-    the special token ``end`` (None: no mark). One longer than the largest capacity is
-    cut into pieces. Null counts as empty: only the end mark is packed. Repeated rows
-    are packed each, and an empty table gives no sequence.
+    ``ranks_file`` is a byte-level vocabulary as ``tiktoken`` reads it. Every document
+    ends with the first id after that vocabulary. ``ids`` holds the tokens of the
+    sequence, ``capacity`` at most; padding is left to the reader. The three lists
+    name the document of each piece in it, where the piece starts in that document's
+    tokens, and its length. A document longer than the largest capacity is cut into
+    pieces. Null counts as empty: only its end mark is packed. Repeated rows are
+    packed each, and an empty table gives no sequence.
 
     A shard is the pieces of about ``shard_bytes`` of text. Tokens are shuffled once.
     """
     sizes = sorted(set(capacities))
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
-    kind = _id_type(Tokenizer.from_str(definition))
+    with open(ranks_file, encoding="ascii") as f:
+        ranks = f.read()
     total = documents.select(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
     doc = documents.schema[key].dataType.simpleString()
-    shared = documents.sparkSession.sparkContext.broadcast(definition)  # a vocabulary has a fixed size
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary has a fixed size
     return (
         documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-        .mapInArrow(_token_pieces(shared, end, sizes[-1]), f"doc {doc}, start long, ids binary")
+        .mapInArrow(_token_pieces(shared, sizes[-1]), f"doc {doc}, start long, ids binary")
         .withColumn("shard", F.pmod(F.xxhash64("doc", "start", "ids"), F.lit(1 + int(total) // shard_bytes)))
         .groupBy("shard")
-        .applyInArrow(_sequences(sizes, overhead, kind, key),
+        .applyInArrow(_sequences(sizes, overhead, _id_type(ranks), key),
                       f"shard long, sequence long, capacity int, `{key}s` array<{doc}>, starts array<long>, lengths array<int>, ids array<int>")
     )

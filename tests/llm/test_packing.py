@@ -15,8 +15,8 @@ def test_lengths_are_chosen_by_the_pieces_left(spark):
 
 
 def test_sequences_hold_every_token_of_every_text(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    library = Tokenizer.from_file(path)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    library = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
     library.encode_special_tokens = True
     texts = [None, "", "a<|endoftext|>b", "naïve 日本語 🎭", "word " * 90, *[f"seat {i} " * (i % 9) for i in range(60)]]
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(4, texts[4], "x"), (None, "no key", "x"), (2**62, "large key", "x")]
@@ -36,3 +36,12 @@ def test_sequences_hold_every_token_of_every_text(spark):
             want = [(start, ids[start : start + 40]) for start in range(0, len(ids), 40)] * copies
             assert sorted(parts[doc]) == sorted(want)
     assert packing.pack_texts(docs.where("false"), path).count() == 0
+
+
+def test_a_million_blanks_are_packed(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    text = "a" + " " * 1_000_000 + "b\n" + "x" * 100_000
+    rows = packing.pack_texts(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).collect()
+    pieces = sorted((start, r.ids[sum(r.lengths[:i]) :][:n]) for r in rows for i, (start, n) in enumerate(zip(r.starts, r.lengths)))
+    ids = [i for _, piece in pieces for i in piece]
+    assert Tokenizer.from_file(path.replace(".tiktoken", ".json")).decode(ids, skip_special_tokens=True) == text
