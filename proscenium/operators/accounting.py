@@ -127,6 +127,17 @@ def performance_balances(performances: DataFrame, admissions: DataFrame) -> Data
 LITERAL_COLUMNS = ["show_name", "company_name", "perf_date", "ticket_income", "costs", "balance", "profitable"]
 
 
+def _chosen(balances: DataFrame, show: str | None, company: str | None, day) -> DataFrame:
+    """Balances of one show title, producing company or date; None leaves that open.
+
+    Spark moves these conditions down to the scans, since balances are grouped by all three.
+    """
+    for column, value in (("show_name", show), ("company_name", company), ("perf_date", day)):
+        if value is not None:
+            balances = balances.where(F.col(column) == F.lit(value).cast(balances.schema[column].dataType))
+    return balances
+
+
 def _named_performances(performances: DataFrame, shows: DataFrame, companies: DataFrame, home: bool) -> DataFrame:
     return (
         performances.filter(is_home() if home else ~is_home())
@@ -164,7 +175,8 @@ def _cheapest(groups: DataFrame, order: list[str], payload: list[str]) -> DataFr
     return picked.select(*key, *[F.col(f"b.{c}").alias(c) for c in cols])
 
 
-def actual_home_literal(admissions: DataFrame, performances: DataFrame, halls: DataFrame, shows: DataFrame, companies: DataFrame) -> DataFrame:
+def actual_home_literal(admissions: DataFrame, performances: DataFrame, halls: DataFrame, shows: DataFrame, companies: DataFrame,
+                        show: str | None = None, company: str | None = None, day=None) -> DataFrame:
     """The hall-level home balance.
 
     Every distinct seat in a hall is paired with every home performance of
@@ -190,10 +202,11 @@ def actual_home_literal(admissions: DataFrame, performances: DataFrame, halls: D
         .withColumn("balance", amount(F.col("ticket_income") + F.col("costs")))
     )
     best = _cheapest(groups, ["costs", "balance"], ["ticket_income"])
-    return best.withColumn("profitable", F.col("balance") >= 0).select(*LITERAL_COLUMNS)
+    return _chosen(best.withColumn("profitable", F.col("balance") >= 0).select(*LITERAL_COLUMNS), show, company, day)
 
 
-def actual_touring_literal(admissions: DataFrame, performances: DataFrame, halls: DataFrame, shows: DataFrame, companies: DataFrame) -> DataFrame:
+def actual_touring_literal(admissions: DataFrame, performances: DataFrame, halls: DataFrame, shows: DataFrame, companies: DataFrame,
+                           show: str | None = None, company: str | None = None, day=None) -> DataFrame:
     """The hall-level touring balance of the producer.
 
     A touring line only counts on a date when its hall sold a seat that day,
@@ -215,10 +228,11 @@ def actual_touring_literal(admissions: DataFrame, performances: DataFrame, halls
         "ticket_income", F.lit(0).cast("decimal(18,2)")
     )
     best = _cheapest(groups, ["costs"], ["balance", "ticket_income"])
-    return best.withColumn("profitable", F.col("balance") >= 0).select(*LITERAL_COLUMNS)
+    return _chosen(best.withColumn("profitable", F.col("balance") >= 0).select(*LITERAL_COLUMNS), show, company, day)
 
 
-def actual_host_literal(admissions: DataFrame, performances: DataFrame, halls: DataFrame, shows: DataFrame, companies: DataFrame) -> DataFrame:
+def actual_host_literal(admissions: DataFrame, performances: DataFrame, halls: DataFrame, shows: DataFrame, companies: DataFrame,
+                        show: str | None = None, company: str | None = None, day=None) -> DataFrame:
     """The hall-level host balance of a visiting show: revenue of the whole
     hall that day minus the largest fee of that show there."""
     lines = (
@@ -236,7 +250,7 @@ def actual_host_literal(admissions: DataFrame, performances: DataFrame, halls: D
         .withColumn("balance", amount(F.col("ticket_income") + F.col("costs")))
     )
     best = _cheapest(groups, ["costs", "hall_name", "balance"], ["ticket_income"])
-    return best.withColumn("profitable", F.col("balance") >= 0).select(*LITERAL_COLUMNS, "hall_name")
+    return _chosen(best.withColumn("profitable", F.col("balance") >= 0).select(*LITERAL_COLUMNS, "hall_name"), show, company, day)
 
 
 # -- health of theatres --------------------------------------------------------

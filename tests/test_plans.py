@@ -6,6 +6,8 @@ import re
 import pytest
 
 from conftest import data_dir
+from proscenium.operators import accounting
+from proscenium.sources.tables import Tables
 from proscenium import jobs
 
 READ_ONLY = [
@@ -39,3 +41,15 @@ def test_scans_read_only_needed_columns(spark):
 def test_date_filter_reaches_the_scan(spark):
     plan = plan_of(jobs.top_shows_by_seats_sold(spark, data_dir("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(perf_date", plan)
+
+
+@pytest.mark.parametrize("balance", [accounting.actual_home_literal, accounting.actual_touring_literal, accounting.actual_host_literal])
+def test_balances_of_one_night_read_only_its_seats(spark, balance, capsys):
+    t = Tables(spark, data_dir("sf0.001"))
+    tables = (t.admissions, t.performances, t.halls, t.shows, t.companies)
+    every = balance(*tables).where("show_name is not null").collect()
+    night = every[0]
+    one = balance(*tables, show=night["show_name"], company=night["company_name"], day=str(night["perf_date"]))
+    assert one.collect() == [r for r in every if r[:3] == night[:3]]
+    one.explain("formatted")
+    assert f"EqualTo(perf_date,{night['perf_date']})" in capsys.readouterr().out
