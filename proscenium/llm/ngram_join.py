@@ -11,6 +11,9 @@ two others of each meeting point first; what those links have joined is not
 compared again, so a large group of copies never gives all its pairs. Each set
 also has a bitmap of its n-grams; bits found in one set only are n-grams that
 differ for certain, so the join itself leaves out pairs that differ too much.
+A long set fills its bitmap, but has many segments, and an n-gram that differs
+spoils one of them at most. Pairs that meet too seldom for their sizes are left
+out as well, before any n-grams are sent.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from proscenium.llm.components import connected_components
@@ -29,12 +33,18 @@ from proscenium.llm.words import mix, phrases, word_table
 SMALL = 64
 PARTS = 8
 BITMAP_LONGS = 16
+SLICE_BYTES = 1 << 19
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Sorted distinct n-gram hashes of each text; a shorter text is one n-gram."""
-    for at in range(0, len(texts), 256):
-        _, _, _, words, first = word_table(texts.slice(at, 256), lower=True)
+    # Slices of bounded size, since a word table needs many bytes for each byte of text.
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        begin, full = at, (ends[at - 1] if at else 0) + SLICE_BYTES
+        at = max(begin + 1, int(np.searchsorted(ends, full, "right")))
+        _, _, _, words, first = word_table(texts.slice(begin, at - begin), lower=True)
         grams = phrases(words, n)
         for a, b in zip(first, first[1:]):
             if b - a >= n:
@@ -62,16 +72,28 @@ def _bitmap(own: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def _set_hashes(n: int):
-    """(doc, node, n, bits): the hash, the size and the bitmap of each document's set."""
+def _cut(own: np.ndarray, least: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(segment of each n-gram, where each segment with n-grams begins) in a set's sorted hashes."""
+    segment = ((own >> np.uint64(32)) * np.uint64(_fragments(least, percent)[0])) >> np.uint64(32)
+    return segment, np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
+
+
+def _n_segments(own: np.ndarray, percent: int) -> int:
+    """Number of segments by which a set meets others of at least its size; 0 if it is too small for segments."""
+    least = 1 << max(len(own).bit_length() - 1, 0)
+    return len(_cut(own, least, percent)[1]) if least >= SMALL else 0
+
+
+def _set_hashes(n: int, percent: int):
+    """(doc, node, n, segments, bits): the hash, the size, the number of segments and the bitmap of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(_node(own), len(own), _bitmap(own)) for own in _sets(batch.column(1), n)]
+            sets = [(_node(own), len(own), _n_segments(own, percent), _bitmap(own)) for own in _sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([x[0] for x in sets], pa.int64()), pa.array([x[1] for x in sets], pa.int64()),
-                pa.array([x[2] for x in sets], pa.list_(pa.int64())),
-            ], ["doc", "node", "n", "bits"])
+                pa.array([x[2] for x in sets], pa.int64()), pa.array([x[3] for x in sets], pa.list_(pa.int64())),
+            ], ["doc", "node", "n", "segments", "bits"])
 
     return run
 
@@ -87,8 +109,7 @@ def _meeting_points(n: int, percent: int):
                 few = True
                 continue
             count, differ = _fragments(least, percent)
-            segment = ((own >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-            begin = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
+            segment, begin = _cut(own, least, percent)
             points = mix(np.add.reduceat(mix(own), begin) + segment[begin] * np.uint64(977) + np.uint64(least))
             out.append(points)
             few |= count - len(begin) >= count - differ
@@ -173,6 +194,15 @@ def _differ() -> Column:
     return sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(BITMAP_LONGS)), F.lit(0))
 
 
+def _surplus(percent: int) -> Column:
+    """100 + ``percent`` times the least number of points at which a and b meet if they are similar.
+
+    Sets meet by the segments of the smaller one, all but those with an n-gram that differs.
+    """
+    segments = F.when(F.col("na") <= F.col("nb"), F.col("sa")).otherwise(F.col("sb"))
+    return (100 + percent) * segments - (100 - percent) * (F.col("na") + F.col("nb"))
+
+
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are not in one group yet."""
     side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"g{c}"))
@@ -191,13 +221,13 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     an empty result.
     """
     own = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    found = stored(own.mapInArrow(_set_hashes(n), "doc long, node long, n long, bits array<long>"), "ngram-sets")
+    found = stored(own.mapInArrow(_set_hashes(n, percent), "doc long, node long, n long, segments long, bits array<long>"), "ngram-sets")
     points = own.select("text").mapInArrow(_meeting_points(n, percent), "point long, node long")
     meets = stored(
         points.repartition("point").sortWithinPartitions("point", "node").mapInArrow(_shared, "point long, hub long, node long"), "ngram-meets"
     )
     first = found.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
-    sketches = found.where("node is not null").dropDuplicates(["node"]).select("node", "n", "bits")
+    sketches = found.where("node is not null").dropDuplicates(["node"]).select("node", "n", "segments", "bits")
     # Overlaps are summed over segments, so each may be there once only; unique keys give no others.
     repeated = not found.groupBy("doc").count().where("count > 1").isEmpty()
 
@@ -207,14 +237,18 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
         cut = own.join(chosen, "doc").select("node", "text").mapInArrow(_segments(n), "node long, part int, grams array<long>, n long")
         return stored(cut.dropDuplicates(["node", "part"]) if repeated else cut, "ngram-segments")
 
-    # First each set with the hubs at the two ends of the order, which joins most groups.
-    ends = meets.groupBy("node").agg(F.min("hub").alias("x"), F.max("hub").alias("y"))
-    tried = ends.select("node", F.explode(F.array_distinct(F.array("x", "y"))).alias("hub")).select(
-        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")
-    ).distinct()
-    sketch = lambda c: sketches.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), *_bits(c))
+    # First each set with the hub that it meets most and with the first one, which joins most groups.
+    hubs = meets.groupBy("node", "hub").agg(F.count(F.lit(1)).alias("shared"))
+    ends = hubs.groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("x"), F.min(F.struct("hub", "shared")).alias("y"))
+    ways = F.array(*[F.struct(f"{c}.hub", f"{c}.shared") for c in "xy"])
+    tried = ends.select("node", F.explode(F.array_distinct(ways)).alias("way")).select(
+        F.least("node", "way.hub").alias("a"), F.greatest("node", "way.hub").alias("b"), "way.shared"
+    )
+    sketch = lambda c: sketches.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("segments").alias(f"s{c}"), *_bits(c))
     similar = (100 - percent) * (F.col("na") + F.col("nb")) >= (100 + percent) * _differ()
-    tried = stored(tried.join(sketch("a"), "a").join(sketch("b"), "b").where(similar).select("a", "b"), "ngram-tried")
+    often = (100 + percent) * F.col("shared") >= _surplus(percent)
+    # Two sets may also meet where a third is the hub; those that seem to meet too seldom here are counted in full below.
+    tried = stored(tried.join(sketch("a"), "a").join(sketch("b"), "b").where(similar & often).select("a", "b").distinct(), "ngram-tried")
     segments = segments_of(tried)
     links = stored(_linked(tried, segments, percent), "ngram-links")
     groups = stored(connected_components(links), "ngram-groups")
@@ -225,10 +259,12 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     open_points = stored(grouped.join(split, "point").join(sketches, "node"), "ngram-open")
     side = lambda c: open_points.select(
         F.col("point").alias(f"p{c}"), F.col("node").alias(c), F.col("group").alias(f"g{c}"), F.col("n").alias(f"n{c}"),
-        *_bits(c),
+        F.col("segments").alias(f"s{c}"), *_bits(c),
     )
     met = side("a").join(side("b"), F.expr("pa = pb and a < b and ga <> gb") & similar)
-    rest = stored(met.select("a", "b", _differ().alias("differ")).distinct().join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
+    counted = met.select("a", "b", _differ().alias("differ"), _surplus(percent).alias("surplus")).groupBy("a", "b", "differ", "surplus").count()
+    often = counted.where((100 + percent) * F.col("count") >= F.col("surplus")).select("a", "b", "differ")
+    rest = stored(often.join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
     segments = segments_of(rest)
     # The likeliest partner of each set first; most other pairs are in one group after that.
     ways = rest.select("a", "b", "differ", F.explode(F.array("a", "b")).alias("node"))

@@ -6,6 +6,7 @@ import re
 import pytest
 
 import corpus_pipeline
+from proscenium.llm import ngram_join
 from proscenium.llm.ngram_join import link_similar
 
 
@@ -65,6 +66,24 @@ def test_many_texts_just_below_the_threshold_of_each_other(spark):
     assert 1 < len({component for _, component in got.values()}) < 60
 
 
+def test_long_texts_with_one_passage_in_common_are_not_compared_in_full(spark, monkeypatch):
+    # Made-up texts: 3,000 words each, 300 of them the same in all; the last is the first with a word more.
+    passage = " ".join(f"w{i}" for i in range(300))
+    rows = [(doc, passage + " " + " ".join(f"x{doc}y{i}" for i in range(2700))) for doc in range(12)]
+    rows.append((12, rows[0][1] + " end"))
+    compared = []
+    linked = ngram_join._linked
+
+    def counted(pairs, segments, percent):
+        compared.append(pairs.count())
+        return linked(pairs, segments, percent)
+
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(spark.createDataFrame(rows, "doc_id long, text string"), n=4, percent=85).collect()}
+    assert got == by_pairs(rows, 4, 85)
+    assert sum(compared) == 1
+
+
 def test_repeated_rows_do_not_count_twice(spark):
     # Made-up texts: 96 of the 216 shingles in either long text are in both.
     head = " ".join(f"w{i}" for i in range(100))
