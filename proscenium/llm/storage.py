@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from proscenium.session import stored
 
-from proscenium.session import run_dir
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` computed once, written as Parquet to a new shared folder, and read back.
-
-    Used where several later steps read the same frame: compressed, with
-    statistics for join planning, and safe when an executor is lost.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

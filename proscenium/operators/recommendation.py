@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proscenium.session import checkpointed
+from proscenium.session import stored
 
-FIRST_RANKS = 16
 
+def _purchases(bought: DataFrame, upcoming: DataFrame, split_at: int) -> DataFrame:
+    """(production, customer_id, ahead), dealt by production: each purchase with all ``upcoming`` productions its customer bought.
 
-def _level(rank) -> F.Column:
-    """Ranks 1 to 16 are level 0; each further level is as long as all before it."""
-    return F.greatest(F.lit(0), F.ceil(F.log2(rank / F.lit(FIRST_RANKS)))).cast("int")
+    The purchases of a customer with more than ``split_at`` productions are put together in several tasks.
+    """
+    marked = bought.join(upcoming.select("production", F.lit(True).alias("soon")).distinct(), "production", "left")
+    customers = marked.groupBy("customer_id").agg(
+        F.ceil(F.count(F.lit(1)) / split_at).cast("int").alias("splits"), F.collect_list(F.when(F.col("soon"), F.col("production"))).alias("ahead"))
+    one = bought.join(customers.select("customer_id", "splits"), "customer_id").select(
+        "customer_id", "production", F.pmod(F.xxhash64("production"), "splits").cast("int").alias("part"))
+    ahead = customers.select("customer_id", "ahead", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("part"))
+    return one.join(ahead, ["customer_id", "part"]).select("production", "customer_id", "ahead").repartition("production")
+
+
+def _likeness(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+    """(production, other, likeness) from :func:`_purchases` and the number ``n`` of buyers of each production."""
+    shared = purchases.select("production", F.explode("ahead").alias("other")).where("production <> other").groupBy("production", "other").agg(F.count(F.lit(1)).alias("both"))
+    return (
+        shared.join(buyers, "production").join(buyers.select(F.col("production").alias("other"), F.col("n").alias("m")), "other")
+        .select("production", "other", (F.col("both") / (F.col("n") + F.col("m") - F.col("both"))).alias("likeness"))
+    )
 
 
 def audience_likeness(bought: DataFrame, upcoming: DataFrame, split_at: int = 1000) -> DataFrame:
@@ -22,17 +38,14 @@ def audience_likeness(bought: DataFrame, upcoming: DataFrame, split_at: int = 10
     either. ``bought`` has one row per customer and production. The pairs of a
     customer with more than ``split_at`` productions are counted in several tasks.
     """
-    buyers = bought.groupBy("production").agg(F.count(F.lit(1)).alias("n"))
-    splits = bought.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / split_at).cast("int").alias("splits"))
-    spread = bought.join(splits, "customer_id")
-    one = spread.select("customer_id", "production", F.pmod(F.xxhash64("production"), "splits").cast("int").alias("part"))
-    other = spread.join(upcoming, "production", "left_semi").select(
-        "customer_id", F.col("production").alias("other"), F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("part"))
-    shared = one.join(other, ["customer_id", "part"]).where("production <> other").groupBy("production", "other").agg(F.count(F.lit(1)).alias("both"))
-    return (
-        shared.join(buyers, "production").join(buyers.select(F.col("production").alias("other"), F.col("n").alias("m")), "other")
-        .select("production", "other", (F.col("both") / (F.col("n") + F.col("m") - F.col("both"))).alias("likeness"))
-    )
+    return _likeness(_purchases(bought, upcoming, split_at), bought.groupBy("production").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _candidates(purchases: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """(customer_id, other, likeness): for each purchase the first ``k`` of its production's list that the customer has not bought."""
+    new = F.slice(F.array_except(F.slice("others", F.lit(1), F.size("ahead") + k), "ahead"), 1, k)
+    return purchases.join(lists, "production").select("customer_id", "others", "unlike", F.explode(new).alias("other")).select(
+        "customer_id", "other", (-F.col("unlike")[(F.array_position("others", F.col("other")) - 1).cast("int")]).alias("likeness"))
 
 
 def recommend_shows(tickets: DataFrame, customers: DataFrame, performances: DataFrame, as_of="2021-07-01", k: int = 3) -> DataFrame:
@@ -42,24 +55,24 @@ def recommend_shows(tickets: DataFrame, customers: DataFrame, performances: Data
     bought. Equal scores are ordered by show and company; productions already
     bought or with score 0 are left out.
 
-    A customer who bought n productions can have bought at most n of those most
-    like any one of them, so only the first k + n of each list can matter.
+    Of the productions most like a given one, only the first ``k`` that the
+    customer has not bought can matter. Each purchase travels with what its
+    customer has bought of the upcoming ones, so no others are sent on.
     """
-    production = F.struct("show_id", "company_id").alias("production")
+    key = ["show_id", "company_id"]
     complete = "show_id is not null and company_id is not null"
-    bought = checkpointed(
-        tickets.where(complete).select("customer_id", production).distinct().join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    )
-    upcoming = performances.where(complete).where(F.col("perf_date") >= F.lit(as_of).cast("date")).select(production).distinct()
-    ranks = Window.partitionBy("production").orderBy(F.desc("likeness"), "other")
-    lists = audience_likeness(bought, upcoming).withColumn("place", F.row_number().over(ranks)).withColumn("level", _level(F.col("place")))
-    needed = bought.join(bought.groupBy("customer_id").agg((F.count(F.lit(1)) + k).alias("needed")), "customer_id").select(
-        "*", F.explode(F.sequence(F.lit(0), _level(F.col("needed")))).alias("level"))
-    scored = (
-        needed.join(lists, ["production", "level"]).where("place <= needed")
-        .groupBy("customer_id", "other").agg(F.max("likeness").alias("score"))
-        .join(bought.withColumnRenamed("production", "other"), ["customer_id", "other"], "left_anti")
-    )
+    sold = stored(
+        tickets.where(complete).select("customer_id", *key).distinct().join(customers.select("customer_id").distinct(), "customer_id", "left_semi"),
+        "recommend-sold")
+    # Numbers in the order of the keys stand for productions.
+    buyers = stored(sold.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).orderBy(*key).withColumn("production", F.monotonically_increasing_id()), "recommend-buyers")
+    bought = sold.join(buyers, key).select("customer_id", "production")
+    soon = performances.where(complete).where(F.col("perf_date") >= F.lit(as_of).cast("date")).select(*key).distinct()
+    purchases = _purchases(bought, buyers.join(soon, key, "left_semi").select("production"), 1000)
+    by_likeness = F.sort_array(F.collect_list(F.struct((-F.col("likeness")).alias("unlike"), "other")))
+    lists = _likeness(purchases, buyers.select("production", "n")).groupBy("production").agg(by_likeness.alias("list")).select(
+        "production", F.col("list.other").alias("others"), F.col("list.unlike").alias("unlike"))
+    scored = _candidates(purchases, lists, k).repartition("customer_id").groupBy("customer_id", "other").agg(F.max("likeness").alias("score"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "other")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "customer_id", "rank", "other.show_id", "other.company_id", "score")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.join(buyers.withColumnRenamed("production", "other"), "other").select("customer_id", "rank", *key, "score")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from proscenium import jobs
+from proscenium.operators import recommendation
 from proscenium.operators.booking import booking_acceptance_sequential
 from proscenium.operators.forecasting import advance_sales, forecast_final_sales
 from proscenium.operators.outlook import budget_outlook, drawn_sums
@@ -101,6 +102,26 @@ def test_recommendations_equal_a_loop(spark):
     assert {(r.customer_id, r["rank"]): (r.show_id, r.company_id, r.score) for r in found.collect()} == expected
 
 
+def test_only_candidates_that_can_be_recommended_are_sent_on(spark, monkeypatch):
+    # Customer b bought productions b to b + 19 of 40, all upcoming.
+    tickets = [(40 * b + s, "normal", Decimal(25), (b + s) % 40, 1, b, "normal") for b in range(40) for s in range(20)]
+    customers = [(b, "x", 1, "normal", 1) for b in range(40)]
+    sent = []
+    candidates = recommendation._candidates
+
+    def counted(*args):
+        sent.append(candidates(*args).count())
+        return candidates(*args)
+
+    monkeypatch.setattr(recommendation, "_candidates", counted)
+    later = bookings(spark, [(dt.date(2021, 8, 1), s, 1, 1) for s in range(40)])
+    found = recommend_shows(spark.createDataFrame(tickets, SCHEMAS["tickets"]), spark.createDataFrame(customers, SCHEMAS["customers"]), later).collect()
+    assert sent == [3 * len(tickets)]
+    # The two neighbours of what was bought share 19 of 21 buyers, the next 18 of 22.
+    best = {b: sorted((r["rank"], r.show_id, r.score) for r in found if r.customer_id == b) for b in (5,)}[5]
+    assert best == [(1, 4, 19 / 21), (2, 25, 19 / 21), (3, 3, 18 / 22)]
+
+
 def test_split_buyers_count_the_same(spark):
     rows = [(b, p) for b in range(6) for p in range(30) if (b * p) % 4 < 2]
     bought = spark.createDataFrame(rows, "customer_id long, production long")
