@@ -147,3 +147,11 @@ def test_second_delivery_of_the_given_tables(spark):
         sold[key] += 1
         ahead[key, r.ticket_id] += 1
     assert {(r.row_id, r.recorded_at, r.final_price) for r in got if r.table_name == "admissions" and r.accepted} == set(expected)
+
+
+def test_equal_rows_of_a_seat_are_all_accepted_and_posted_once(spark, store, known):
+    seats = frame(spark, "admissions", [seat(1), seat(1), seat(1, 5), seat(2), seat(99), seat(99, 5), (None, *seat(3)[1:])])
+    got = ingest.ingest_admissions(store, seats, known["tickets"], known["halls"], known["payments"], "a").collect()
+    assert Counter((r["ticket_id"], r["rule"], r["final_price"]) for r in got) == {
+        (1, None, Decimal("10.00")): 2, (1, "repeated_key", None): 1, (2, None, Decimal("10.00")): 1, (99, "unknown_ticket", None): 2, (3, "not_null", None): 1}
+    assert [r["revenue"] for r in store.read("ledger_box_office_postings").collect()] == [2 * PRICE]
