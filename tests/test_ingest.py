@@ -149,6 +149,19 @@ def test_second_delivery_of_the_given_tables(spark):
     assert {(r.row_id, r.recorded_at, r.final_price) for r in got if r.table_name == "admissions" and r.accepted} == set(expected)
 
 
+def test_seats_are_shuffled_by_ticket_and_by_performance_only(spark, known):
+    seats = frame(spark, "admissions", [seat(t) for t in range(1, 6)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        halls = F.broadcast(known["halls"])
+        plan = ingest.check_admissions(seats, known["tickets"], halls, known["payments"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Tickets, payments and seats by ticket, halls for their distinct keys, then the seats by performance.
+    assert plan.count("Exchange hashpartitioning(") <= 5
+
+
 def test_equal_rows_of_a_seat_are_all_accepted_and_posted_once(spark, store, known):
     seats = frame(spark, "admissions", [seat(1), seat(1), seat(1, 5), seat(2), seat(99), seat(99, 5), (None, *seat(3)[1:])])
     got = ingest.ingest_admissions(store, seats, known["tickets"], known["halls"], known["payments"], "a").collect()
