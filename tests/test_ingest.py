@@ -168,3 +168,14 @@ def test_equal_rows_of_a_seat_are_all_accepted_and_posted_once(spark, store, kno
     assert Counter((r["ticket_id"], r["rule"], r["final_price"]) for r in got) == {
         (1, None, Decimal("10.00")): 2, (1, "repeated_key", None): 1, (2, None, Decimal("10.00")): 1, (99, "unknown_ticket", None): 2, (3, "not_null", None): 1}
     assert [r["revenue"] for r in store.read("ledger_box_office_postings").collect()] == [2 * PRICE]
+
+
+def test_tickets_are_checked_in_one_shuffle_of_the_table(spark, known, monkeypatch):
+    rows = [(t, "normal", PRICE, 1, 1, 1, None) for t in (1, 2, 2, 3, 3)]
+    rows[-1] = (3, "reduced", *rows[-1][2:])
+    customers = frame(spark, "customers", [(1, "x", 1, "normal", 1)])
+    stops = []
+    monkeypatch.setattr(ingest, "checkpointed", lambda df: stops.append(df) or df)
+    checked = ingest.check_tickets(frame(spark, "tickets", rows), F.broadcast(customers), F.broadcast(known["shows"]))
+    assert not stops and checked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(ticket_id") == 1
+    assert Counter((r["ticket_id"], r["rule"]) for r in checked.collect()) == {(1, None): 1, (2, None): 1, (3, "repeated_key"): 2}
