@@ -2,49 +2,48 @@
 
 All n-grams have one global order, that of their hashes. It is cut into
 fragments, so every document's set falls into segments. Two sets that overlap
-enough differ in few n-grams; with more fragments than that, some segment is
-equal in both. Documents meet by equal segments, overlaps are counted fragment
-by fragment, and summed for each pair.
-
-Links are only needed as groups. A document is therefore compared with one or
-two others of each meeting point first; what those links have joined is not
-compared again, so a large group of copies never gives all its pairs. Each set
-also has a bitmap of its n-grams; bits found in one set only are n-grams that
-differ for certain, so the join itself leaves out pairs that differ too much.
-A long set fills its bitmap, but has many segments, and an n-gram that differs
-spoils one of them at most. Pairs that meet too seldom for their sizes are left
-out as well, before any n-grams are sent.
+enough differ in few n-grams, and each of these spoils one segment at most, so
+many segments are equal in both. Documents meet by equal segments, overlaps are
+counted fragment by fragment, and summed for each pair.
+
+Similar sets have more equal segments than they need to meet. Each set therefore
+leaves out its most frequent ones: a line that stands in many documents brings
+none of them together.
+
+Links are only needed as groups. In each round a set is compared with one other,
+the one at its meeting points that has most in common with all the rest; what
+those links have joined is not compared again, so a large group of copies never
+gives all its pairs. Each set also has a bitmap of its n-grams; bits found in one
+set only are n-grams that differ for certain, so pairs that differ too much are
+left out. A long set fills its bitmap, but has many segments. Pairs that have too
+few in common for their sizes are left out as well, before any n-grams are sent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, floor
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from proscenium.llm.components import connected_components
 from proscenium.llm.storage import stored
-from proscenium.llm.words import mix, phrases, word_table
+from proscenium.llm.words import mix, phrases, slices, word_table
 
 SMALL = 64
 PARTS = 8
 BITMAP_LONGS = 16
-SLICE_BYTES = 1 << 19
+#: First n-grams that two small sets have in common at least, if they are similar and have as many.
+COMMON = 16
+ROUNDS = 12
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Sorted distinct n-gram hashes of each text; a shorter text is one n-gram."""
-    # Slices of bounded size, since a word table needs many bytes for each byte of text.
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(texts):
-        begin, full = at, (ends[at - 1] if at else 0) + SLICE_BYTES
-        at = max(begin + 1, int(np.searchsorted(ends, full, "right")))
-        _, _, _, words, first = word_table(texts.slice(begin, at - begin), lower=True)
+    for part in slices(texts):
+        _, _, _, words, first = word_table(part, lower=True)
         grams = phrases(words, n)
         for a, b in zip(first, first[1:]):
             if b - a >= n:
@@ -53,11 +52,16 @@ def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield phrases(words[a:b], b - a) if b > a else np.zeros(0, np.uint64)
 
 
-def _fragments(least: int, percent: int) -> tuple[int, int]:
-    """(fragments, most that can differ) for pairs whose smaller set has ``least`` to ``2 * least - 1`` n-grams."""
+def _differ_at_most(a: int, b: int, percent: int) -> int:
+    """Most n-grams in only one of two similar sets with ``a`` and ``b`` n-grams."""
+    return (100 - percent) * (a + b) // (100 + percent)
+
+
+def _fragments(least: int, percent: int) -> int:
+    """Number of fragments for pairs whose smaller set has ``least`` to ``2 * least - 1`` n-grams."""
     smaller = 2 * least - 1
-    differ = floor((100 - percent) / (100 + percent) * (smaller + smaller * 100 // percent) + 1e-9)
-    return max(differ + 1, ceil(1.25 * differ)), differ
+    differ = _differ_at_most(smaller, smaller * 100 // percent, percent)
+    return max(differ + 1, ceil(1.25 * differ))
 
 
 def _node(own: np.ndarray) -> int | None:
@@ -74,7 +78,7 @@ def _bitmap(own: np.ndarray) -> np.ndarray:
 
 def _cut(own: np.ndarray, least: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(segment of each n-gram, where each segment with n-grams begins) in a set's sorted hashes."""
-    segment = ((own >> np.uint64(32)) * np.uint64(_fragments(least, percent)[0])) >> np.uint64(32)
+    segment = ((own >> np.uint64(32)) * np.uint64(_fragments(least, percent))) >> np.uint64(32)
     return segment, np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
 
 
@@ -84,50 +88,61 @@ def _n_segments(own: np.ndarray, percent: int) -> int:
     return len(_cut(own, least, percent)[1]) if least >= SMALL else 0
 
 
+def _kinds(own: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, int]]:
+    """(kind, points, spare) of a set: two similar sets have more than ``spare`` points of some kind in common, by the count of either."""
+    size, few = len(own), False
+    least_other = (size * percent + 99) // 100
+    for level in range(max(least_other.bit_length() - 1, 0), size.bit_length()):
+        least = 1 << level
+        if least < SMALL:
+            few = True
+            continue
+        largest_other = size * 100 // percent if 2 * least > size else 2 * least - 1
+        segment, begin = _cut(own, least, percent)
+        common = len(begin) - _differ_at_most(size, largest_other, percent)
+        yield 1 + level % 7, mix(np.add.reduceat(mix(own), begin) + segment[begin] * np.uint64(977) + np.uint64(least)), max(common - 1, 0)
+        few |= common <= 0
+    if few:
+        # Sets with too few segments meet by their first n-grams.
+        yield 0, mix(own[: size - least_other + COMMON]), min(COMMON, least_other) - 1
+
+
+def _spare(own: np.ndarray, percent: int) -> list[int]:
+    """How many points of each kind a set can do without."""
+    out = [0] * 8
+    for kind, _, spare in _kinds(own, percent):
+        out[kind] = spare
+    return out
+
+
 def _set_hashes(n: int, percent: int):
-    """(doc, node, n, segments, bits): the hash, the size, the number of segments and the bitmap of each document's set."""
+    """(doc, node, n, segments, spare, bits): the hash, the size, the number of segments, the points to spare and the bitmap of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(_node(own), len(own), _n_segments(own, percent), _bitmap(own)) for own in _sets(batch.column(1), n)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([x[0] for x in sets], pa.int64()), pa.array([x[1] for x in sets], pa.int64()),
-                pa.array([x[2] for x in sets], pa.int64()), pa.array([x[3] for x in sets], pa.list_(pa.int64())),
-            ], ["doc", "node", "n", "segments", "bits"])
+            sets = [(_node(own), len(own), _n_segments(own, percent), _spare(own, percent), _bitmap(own)) for own in _sets(batch.column(1), n)]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *[pa.array([x[i] for x in sets], kind) for i, kind in enumerate(kinds)]], ["doc", "node", "n", "segments", "spare", "bits"]
+            )
 
     return run
 
 
 def _meeting_points(n: int, percent: int):
-    """(point, node): equal points are where two similar sets can meet."""
-
-    def of(own: np.ndarray) -> np.ndarray:
-        size, out, few = len(own), [], False
-        for level in {size.bit_length() - 1, (size * percent // 100).bit_length() - 1, ((size * percent + 99) // 100).bit_length() - 1}:
-            least = 1 << max(level, 0)
-            if least < SMALL:
-                few = True
-                continue
-            count, differ = _fragments(least, percent)
-            segment, begin = _cut(own, least, percent)
-            points = mix(np.add.reduceat(mix(own), begin) + segment[begin] * np.uint64(977) + np.uint64(least))
-            out.append(points)
-            few |= count - len(begin) >= count - differ
-        if few:
-            # Sets with too many empty segments meet by their first n-grams: one of these is in both.
-            out.append(own[: size - (size * percent + 99) // 100 + 1])
-        return np.concatenate(out)
+    """(point, node): equal points are where two similar sets can meet. The last three bits of a point are its kind."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, nodes = [], []
+            points, nodes, held = [], [], 0
             for own in _sets(batch.column(0), n):
                 if len(own):
-                    points.append(of(own))
+                    points.append(np.concatenate([x & ~np.uint64(7) | np.uint64(kind) for kind, x, _ in _kinds(own, percent)]))
                     nodes.append(np.full(len(points[-1]), _node(own), np.int64))
-                if len(points) == 512:
+                    held += len(points[-1])
+                if held > 1 << 16:
                     yield _rows(points, nodes)
-                    points, nodes = [], []
+                    points, nodes, held = [], [], 0
             if points:
                 yield _rows(points, nodes)
 
@@ -139,19 +154,21 @@ def _rows(points: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(point, hub, node) where several sets meet, from rows sorted by point and set; the hub is the first set."""
-    last = None
+    """Each (point, node) once where several sets meet, from rows sorted by point and set."""
+    last, sent = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
         point, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         if last is not None:
             point, node = np.concatenate([[last[0]], point]), np.concatenate([[last[1]], node])
-        new = np.concatenate([[True], point[1:] != point[:-1]])
-        hub = node[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        last = point[-1], hub[-1]
-        keep = (node != hub) & ~new & np.concatenate([[True], (node[1:] != node[:-1]) | new[1:]])
-        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (point, hub, node)], ["point", "hub", "node"])
+        other = np.concatenate([[True], (point[1:] != point[:-1]) | (node[1:] != node[:-1])])
+        point, node = point[other], node[other]
+        follows = np.concatenate([[False], point[1:] == point[:-1]])
+        keep = follows | np.concatenate([follows[1:], [False]])
+        keep[0] &= not sent
+        last, sent = (point[-1], node[-1]), bool(keep[-1]) or (sent and len(point) == 1)
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (point, node)], ["point", "node"])
 
 
 def _segments(n: int):
@@ -203,10 +220,28 @@ def _surplus(percent: int) -> Column:
     return (100 + percent) * segments - (100 - percent) * (F.col("na") + F.col("nb"))
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are not in one group yet."""
-    side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"g{c}"))
-    return pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").where("coalesce(ga, a) <> coalesce(gb, b)").select("a", "b")
+def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that may be similar by their bitmaps and by the number of points at which they meet."""
+    side = lambda c: sketches.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("segments").alias(f"s{c}"), F.col("points").alias(f"p{c}"), *_bits(c))
+    similar = (100 - percent) * (F.col("na") + F.col("nb")) >= (100 + percent) * _differ()
+    often = (100 + percent) * F.size(F.array_intersect("pa", "pb")) >= _surplus(percent)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).where(often).select("a", "b")
+
+
+def _placed(points: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``points`` with the group of each set, at points where different groups meet."""
+    if groups is None:
+        return points.withColumn("group", F.col("node"))
+    placed = points.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    split = placed.groupBy("point").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("point")
+    return placed.join(split, "point", "left_semi")
+
+
+def _pairs_left(placed: DataFrame) -> tuple[int, int]:
+    """(rows, pairs of sets of different groups) at all points."""
+    held = placed.groupBy("point", "group").agg(F.count(F.lit(1)).cast("double").alias("k")).groupBy("point").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("own"))
+    found = held.agg(F.sum("k"), F.sum((F.col("k") * F.col("k") - F.col("own")) / 2)).first()
+    return int(found[0] or 0), int(found[1] or 0)
 
 
 def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -221,58 +256,58 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     an empty result.
     """
     own = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    found = stored(own.mapInArrow(_set_hashes(n, percent), "doc long, node long, n long, segments long, bits array<long>"), "ngram-sets")
+    schema = "doc long, node long, n long, segments long, spare array<int>, bits array<long>"
+    found = stored(own.mapInArrow(_set_hashes(n, percent), schema), "ngram-sets")
     points = own.select("text").mapInArrow(_meeting_points(n, percent), "point long, node long")
-    meets = stored(
-        points.repartition("point").sortWithinPartitions("point", "node").mapInArrow(_shared, "point long, hub long, node long"), "ngram-meets"
-    )
+    meets = stored(points.repartition("point").sortWithinPartitions("point", "node").mapInArrow(_shared, "point long, node long"), "ngram-meets")
     first = found.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
-    sketches = found.where("node is not null").dropDuplicates(["node"]).select("node", "n", "segments", "bits")
     # Overlaps are summed over segments, so each may be there once only; unique keys give no others.
     repeated = not found.groupBy("doc").count().where("count > 1").isEmpty()
 
-    def segments_of(pairs: DataFrame) -> DataFrame:
-        """The n-grams of the sets in ``pairs``; saved first, so that few sets are sent to the texts and not the other way round."""
+    # Each set leaves out its most frequent points, as many as it can spare. ``central`` tells how much of it others have too.
+    counted = meets.join(meets.groupBy("point").agg(F.count(F.lit(1)).alias("times")), "point")
+    held = counted.groupBy("node").agg(F.sort_array(F.collect_list(F.struct((-F.col("times")).alias("rank"), "point"))).alias("held"))
+    sizes = found.where("node is not null").dropDuplicates(["node"]).select("node", "n", "segments", "spare", "bits")
+    of_kind = lambda kind: F.filter("held", lambda x: x["point"].bitwiseAND(F.lit(7)) == kind)
+    kept = F.flatten(F.array(*[F.slice(of_kind(kind), F.col("spare")[kind] + 1, F.greatest(F.size("held"), F.lit(1))) for kind in range(8)]))
+    sketches = stored(
+        held.join(sizes, "node").select(
+            "node", "n", "segments", "bits", F.col("held.point").alias("points"), kept.getField("point").alias("kept"),
+            (F.aggregate("held", F.lit(0).cast("long"), lambda a, x: a - x["rank"]) / F.col("n")).alias("central"),
+        ).where(F.size("kept") > 0),
+        "ngram-sketches",
+    )
+    points = sketches.select("node", "central", F.explode("kept").alias("point"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The similar ones of ``pairs``. Few sets are sent to the texts and not the other way round, so these are saved first."""
         chosen = stored(first.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), "ngram-chosen")
         cut = own.join(chosen, "doc").select("node", "text").mapInArrow(_segments(n), "node long, part int, grams array<long>, n long")
-        return stored(cut.dropDuplicates(["node", "part"]) if repeated else cut, "ngram-segments")
-
-    # First each set with the hub that it meets most and with the first one, which joins most groups.
-    hubs = meets.groupBy("node", "hub").agg(F.count(F.lit(1)).alias("shared"))
-    ends = hubs.groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("x"), F.min(F.struct("hub", "shared")).alias("y"))
-    ways = F.array(*[F.struct(f"{c}.hub", f"{c}.shared") for c in "xy"])
-    tried = ends.select("node", F.explode(F.array_distinct(ways)).alias("way")).select(
-        F.least("node", "way.hub").alias("a"), F.greatest("node", "way.hub").alias("b"), "way.shared"
-    )
-    sketch = lambda c: sketches.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("segments").alias(f"s{c}"), *_bits(c))
-    similar = (100 - percent) * (F.col("na") + F.col("nb")) >= (100 + percent) * _differ()
-    often = (100 + percent) * F.col("shared") >= _surplus(percent)
-    # Two sets may also meet where a third is the hub; those that seem to meet too seldom here are counted in full below.
-    tried = stored(tried.join(sketch("a"), "a").join(sketch("b"), "b").where(similar & often).select("a", "b").distinct(), "ngram-tried")
-    segments = segments_of(tried)
-    links = stored(_linked(tried, segments, percent), "ngram-links")
-    groups = stored(connected_components(links), "ngram-groups")
+        return _linked(pairs, stored(cut.dropDuplicates(["node", "part"]) if repeated else cut, "ngram-segments"), percent)
+
+    links, tried, groups = None, None, None
+    for _ in range(ROUNDS):
+        placed = stored(_placed(points, groups), "ngram-placed")
+        rows, pairs = _pairs_left(placed)
+        if links is not None and pairs <= rows:
+            break
+        hubs = placed.groupBy("point").agg(F.max(F.struct("central", "node", "group")).alias("hub"))
+        ways = placed.join(hubs, "point").where(F.col("group") != F.col("hub.group")).groupBy("node", F.col("hub.node").alias("hub")).agg(F.count(F.lit(1)).alias("shared"))
+        ways = ways.select("node", "shared", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        if tried is not None:
+            ways = ways.join(tried, ["a", "b"], "left_anti")
+        nearest = stored(ways.groupBy("node").agg(F.max(F.struct("shared", "a", "b")).alias("way")).select("way.a", "way.b").distinct(), "ngram-nearest")
+        new = stored(linked(stored(_alike(nearest, sketches, percent), "ngram-tried")), "ngram-links")
+        tried = nearest if tried is None else tried.union(nearest)
+        links = new if links is None else links.union(new)
+        groups = stored(connected_components(links), "ngram-groups")
+        if 10 * new.count() < nearest.count():
+            break  # most sets that are still apart have no similar one
     # Then every pair that meets and is still in different groups.
-    member = meets.select("point", "node").union(meets.select("point", F.col("hub").alias("node"))).distinct()
-    grouped = member.join(groups, "node", "left").select("point", "node", F.coalesce("component", "node").alias("group"))
-    split = grouped.groupBy("point").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("point")
-    open_points = stored(grouped.join(split, "point").join(sketches, "node"), "ngram-open")
-    side = lambda c: open_points.select(
-        F.col("point").alias(f"p{c}"), F.col("node").alias(c), F.col("group").alias(f"g{c}"), F.col("n").alias(f"n{c}"),
-        F.col("segments").alias(f"s{c}"), *_bits(c),
-    )
-    met = side("a").join(side("b"), F.expr("pa = pb and a < b and ga <> gb") & similar)
-    counted = met.select("a", "b", _differ().alias("differ"), _surplus(percent).alias("surplus")).groupBy("a", "b", "differ", "surplus").count()
-    often = counted.where((100 + percent) * F.col("count") >= F.col("surplus")).select("a", "b", "differ")
-    rest = stored(often.join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
-    segments = segments_of(rest)
-    # The likeliest partner of each set first; most other pairs are in one group after that.
-    ways = rest.select("a", "b", "differ", F.explode(F.array("a", "b")).alias("node"))
-    nearest = ways.groupBy("node").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
-    links = stored(links.union(_linked(nearest, segments, percent)), "ngram-near-links")
-    groups = stored(connected_components(links), "ngram-near-groups")
-    last = stored(_apart(rest, groups).join(nearest, ["a", "b"], "left_anti"), "ngram-last-pairs")
-    sets = connected_components(links.union(_linked(last, segments, percent)))
+    placed = stored(_placed(points, groups), "ngram-open")
+    side = lambda c: placed.select("point", F.col("node").alias(c), F.col("group").alias(f"g{c}"))
+    met = side("a").join(side("b"), "point").where("a < b and ga <> gb").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    sets = connected_components(links.union(linked(stored(_alike(met, sketches, percent), "ngram-pairs"))))
     # Copies share a set; a component's id is its smallest document.
     placed = found.join(sets, "node", "left").withColumn("g", F.coalesce("component", "node"))
     least = placed.where("node is not null").groupBy("g").agg(F.min("doc").alias("component_id"))

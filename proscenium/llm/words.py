@@ -6,8 +6,11 @@ on the UTF-8 bytes of a whole batch at once, without a Python step per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -30,6 +33,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def slices(texts: pa.Array, most_bytes: int = 1 << 19) -> Iterator[pa.Array]:
+    """``texts`` in parts of at most ``most_bytes``, since a word table needs many bytes for each byte of text; a longer text is a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        begin, full = at, (ends[at - 1] if at else 0) + most_bytes
+        at = max(begin + 1, int(np.searchsorted(ends, full, "right")))
+        yield texts.slice(begin, at - begin)
+
+
 def word_table(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(bytes, starts, ends, hashes, first word of each text) of a string column; null has no words. ``between`` marks the bytes that part words."""
     texts = texts.cast(pa.large_string()).fill_null("")

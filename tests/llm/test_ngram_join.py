@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -84,6 +86,39 @@ def test_long_texts_with_one_passage_in_common_are_not_compared_in_full(spark, m
     assert sum(compared) == 1
 
 
+def test_near_copies_of_one_text_are_not_compared_in_pairs(spark, monkeypatch):
+    # Made-up texts: one base of 150 words, each copy with another word in one or two places.
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for doc in range(1, 160):
+        words = list(base)
+        for at in rng.sample(range(5, 145), rng.randint(1, 2)):
+            words[at] = f"x{doc}y{at}"
+        rows.append((doc, " ".join(words)))
+    compared = []
+    linked = ngram_join._linked
+
+    def counted(pairs, segments, percent):
+        compared.append(pairs.count())
+        return linked(pairs, segments, percent)
+
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(spark.createDataFrame(rows, "doc_id long, text string"), n=4, percent=85).collect()}
+    assert got == by_pairs(rows, 4, 85)
+    assert sum(compared) < 2 * len(rows)
+
+
+def test_sets_that_meet_are_found_across_batches():
+    rng = np.random.default_rng(1)
+    rows = sorted((int(a), int(b)) for a, b in zip(rng.integers(0, 60, 200), rng.integers(0, 5, 200)))
+    for size in (1, 2, 3, 7, 200):
+        batches = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows[at : at + size]]) for i in (0, 1)], ["point", "node"]) for at in range(0, 200, size)]
+        got = [tuple(r.values()) for batch in ngram_join._shared(iter(batches)) for r in batch.to_pylist()]
+        several = {p for p, n in rows if any(p == q and n != m for q, m in rows)}
+        assert sorted(got) == sorted({r for r in rows if r[0] in several})
+
+
 def test_repeated_rows_do_not_count_twice(spark):
     # Made-up texts: 96 of the 216 shingles in either long text are in both.
     head = " ".join(f"w{i}" for i in range(100))
