@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from proscenium.llm.storage import stored
-from proscenium.llm.words import SYMBOLS, word_table
+from proscenium.llm.words import SYMBOLS, slices, word_table
 
 
 @dataclass(frozen=True)
@@ -46,14 +46,19 @@ def _shards(vocabulary: np.ndarray):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            hashes, first = _terms(batch.column(1))
-            at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-            known = np.flatnonzero(vocabulary[at] == hashes)
-            place = np.searchsorted(first, known, side="right") - 1
-            pairs, times = np.unique(at[known] * np.int64(batch.num_rows) + place, return_counts=True)
+            found, lengths, begin = [], [], 0
+            for part in slices(batch.column(1)):
+                hashes, first = _terms(part)
+                at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+                known = np.flatnonzero(vocabulary[at] == hashes)
+                place = begin + np.searchsorted(first, known, side="right") - 1
+                found.append(at[known] * np.int64(batch.num_rows) + place)
+                lengths.append(np.diff(first))
+                begin += len(part)
+            pairs, times = np.unique(np.concatenate(found), return_counts=True)
             one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
             yield pa.RecordBatch.from_arrays([
-                one(batch.column(0)), one(pa.array(np.diff(first))), one(pa.array((pairs // batch.num_rows).astype(np.int32))),
+                one(batch.column(0)), one(pa.array(np.concatenate(lengths))), one(pa.array((pairs // batch.num_rows).astype(np.int32))),
                 one(pa.array((pairs % batch.num_rows).astype(np.int32))), one(pa.array(times.astype(np.int32))),
             ], ["docs", "lengths", "terms", "places", "times"])
 

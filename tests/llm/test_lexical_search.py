@@ -6,9 +6,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from proscenium.llm import lexical_search
 from proscenium.llm.lexical_search import read_until_resolved, search
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -69,3 +71,22 @@ def test_reading_stops_before_the_ends_of_the_lists():
     at, scores = read_until_resolved([(places, impacts)], size, 10, 1)
     assert set(places[:10]) <= set(at) and len(at) < size / 10
     assert (np.sort(scores)[::-1][:10] == impacts[:10]).all()
+
+
+def test_long_batches_are_cut_into_words_in_parts(monkeypatch):
+    # Made-up texts: 2 MB in one batch.
+    texts = [f"Word{i} other word{i} " + "filler " * 1000 for i in range(300)]
+    sizes = []
+    table = lexical_search.word_table
+
+    def measured(part, **options):
+        sizes.append(sum(map(len, part.to_pylist())))
+        return table(part, **options)
+
+    monkeypatch.setattr(lexical_search, "word_table", measured)
+    vocabulary = np.unique(table(pa.array(["word7 word299"]), lower=True)[3])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(texts)], ["doc", "text"])
+    (shard,) = lexical_search._shards(vocabulary)(iter([batch]))
+    row = shard.to_pylist()[0]
+    assert max(sizes) < 600_000
+    assert (sorted(row["places"]), row["times"], set(row["lengths"])) == ([7, 299], [2, 2], {1003})
