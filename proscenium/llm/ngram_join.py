@@ -17,6 +17,12 @@ gives all its pairs. Each set also has a bitmap of its n-grams; bits found in on
 set only are n-grams that differ for certain, so pairs that differ too much are
 left out. A long set fills its bitmap, but has many segments. Pairs that have too
 few in common for their sizes are left out as well, before any n-grams are sent.
+
+Where many sets of different groups are still left at one point, they are not
+paired with one another. Each is described by what it differs in from a central
+one. Two similar sets that are not both similar to the central one differ from it
+in part in the same n-grams, so they meet again by their rarest differences. Near
+copies that were changed in different places have none in common.
 """
 
 from __future__ import annotations
@@ -38,6 +44,8 @@ BITMAP_LONGS = 16
 #: First n-grams that two small sets have in common at least, if they are similar and have as many.
 COMMON = 16
 ROUNDS = 12
+#: Pairs for each set at a meeting point, up to which the sets there are compared with one another.
+PAIRS_PER_SET = 4
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -244,6 +252,70 @@ def _pairs_left(placed: DataFrame) -> tuple[int, int]:
     return int(found[0] or 0), int(found[1] or 0)
 
 
+def _crowded(placed: DataFrame) -> DataFrame:
+    """Points with more than ``PAIRS_PER_SET`` pairs of sets of different groups for each of their sets."""
+    held = placed.groupBy("point", "group").agg(F.count(F.lit(1)).cast("double").alias("k"))
+    held = held.groupBy("point").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("own"))
+    return held.where(F.col("k") * F.col("k") - F.col("own") > 2 * PAIRS_PER_SET * F.col("k")).select("point")
+
+
+def _ways_to_hubs(placed: DataFrame) -> DataFrame:
+    """(node, group, hub): sets that meet at a point have the same hub there.
+
+    This is the most central set of all points that a set of this point is at, so nearly all near copies of one text have a single hub.
+    """
+    nearest = placed.groupBy("point").agg(F.max(F.struct("central", "node")).alias("hub"))
+    best = placed.join(nearest, "point").groupBy("node").agg(F.max("hub").alias("hub"))
+    hubs = placed.join(best, "node").groupBy("point").agg(F.max("hub")["node"].alias("hub"))
+    return placed.join(hubs, "point").select("node", "group", "hub").where("node <> hub").distinct()
+
+
+def _apart(ways: DataFrame, segments: DataFrame) -> DataFrame:
+    """``ways`` (node, hub, group) with the sizes n and nh of both sets and, part by part, the n-grams that are in one of them only."""
+    side = lambda c, size, grams: segments.select(F.col("node").alias(c), "part", F.col("n").alias(size), F.col("grams").alias(grams))
+    apart = F.concat(F.array_except("own", "other"), F.array_except("other", "own"))
+    return ways.join(side("node", "n", "own"), "node").join(side("hub", "nh", "other"), ["hub", "part"]).select("hub", "node", "group", "n", "nh", apart.alias("apart"))
+
+
+def _differences(apart: DataFrame, percent: int) -> DataFrame:
+    """(hub, node, group, n, nh, excess, shared): ``shared`` are the differences from the hub that other sets have too, rarest first.
+
+    ``excess`` is 100 + ``percent`` times the number of all differences, less what two sets as large as this may differ in.
+    """
+    each = apart.select("hub", "node", F.explode("apart").alias("gram"))
+    common = each.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("hub", "gram"))).where("times > 1")
+    shared = common.groupBy("hub", "node").agg(F.sort_array(F.collect_list(F.struct("times", "gram")))["gram"].alias("shared"))
+    excess = (100 + percent) * F.sum(F.size("apart")) - (100 - percent) * F.first("n")
+    sizes = apart.groupBy("hub", "node").agg(*[F.first(c).alias(c) for c in ("group", "n", "nh")], excess.alias("excess"))
+    return sizes.join(shared, ["hub", "node"], "left")
+
+
+def _similar_to_hub(percent: int) -> Column:
+    return F.col("excess") <= (100 - percent) * F.col("nh")
+
+
+def _pairs_by_difference(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups with all similar ones that have a hub in common, but are not both similar to it.
+
+    Two sets differ in the differences of both from the hub, less twice those they
+    share. So similar ones x and y share at least (excess of x + excess of y) / (2 * (100 + percent)).
+    If they share t of their differences, the rarest of these is among the first
+    d - t + 1 of the d that either has. Here x is the one with more excess; it is not similar to the hub.
+    """
+    may, of = 100 - percent, 100 + percent
+    least_x = F.ceil((percent * F.col("excess") - 100 * may * F.col("n")) / (percent * of))
+    least_y = F.ceil((F.col("excess") + F.greatest("excess", may * F.col("nh"))) / (2 * of))
+
+    def side(c: str, rows: DataFrame, least: Column) -> DataFrame:
+        # Differences that no other set has come first and meet nothing.
+        rarest = F.slice("shared", F.lit(1), F.greatest(F.size("shared") + 1 - F.greatest(least, F.lit(1)), F.lit(0)).cast("int"))
+        return rows.select("hub", F.explode(rarest).alias("gram"), F.size("shared").alias(f"most_{c}"), *[F.col(x).alias(f"{x}_{c}") for x in ("node", "group", "excess")])
+
+    met = side("x", sets.where(~_similar_to_hub(percent)), least_x).join(side("y", sets, least_y), ["hub", "gram"])
+    enough = 2 * of * F.least("most_x", "most_y") >= F.col("excess_x") + F.col("excess_y")
+    return met.where("group_x <> group_y and excess_x >= excess_y").where(enough).select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
+
+
 def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id) for every document.
 
@@ -279,11 +351,14 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     )
     points = sketches.select("node", "central", F.explode("kept").alias("point"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The similar ones of ``pairs``. Few sets are sent to the texts and not the other way round, so these are saved first."""
-        chosen = stored(first.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"), "ngram-chosen")
+    def segments(pairs: DataFrame, one: str, other: str) -> DataFrame:
+        """The sets that ``pairs`` name. Few are sent to the texts and not the other way round, so these are saved first."""
+        chosen = stored(first.join(pairs.select(F.explode(F.array(one, other)).alias("node")).distinct(), "node"), "ngram-chosen")
         cut = own.join(chosen, "doc").select("node", "text").mapInArrow(_segments(n), "node long, part int, grams array<long>, n long")
-        return _linked(pairs, stored(cut.dropDuplicates(["node", "part"]) if repeated else cut, "ngram-segments"), percent)
+        return stored(cut.dropDuplicates(["node", "part"]) if repeated else cut, "ngram-segments")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _linked(pairs, segments(pairs, "a", "b"), percent)
 
     links, tried, groups = None, None, None
     for _ in range(ROUNDS):
@@ -303,11 +378,17 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
         groups = stored(connected_components(links), "ngram-groups")
         if 10 * new.count() < nearest.count():
             break  # most sets that are still apart have no similar one
-    # Then every pair that meets and is still in different groups.
+    # Then all that meet and are still in different groups: in pairs where these are few, else by what they differ in from the hub.
     placed = stored(_placed(points, groups), "ngram-open")
-    side = lambda c: placed.select("point", F.col("node").alias(c), F.col("group").alias(f"g{c}"))
-    met = side("a").join(side("b"), "point").where("a < b and ga <> gb").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    sets = connected_components(links.union(linked(stored(_alike(met, sketches, percent), "ngram-pairs"))))
+    crowded = stored(_crowded(placed), "ngram-crowded")
+    side = lambda c: placed.join(crowded, "point", "left_anti").select("point", F.col("node").alias(c), F.col("group").alias(f"g{c}"))
+    met = side("a").join(side("b"), "point").where("a < b and ga <> gb").select("a", "b").distinct()
+    ways = stored(_ways_to_hubs(placed.join(crowded, "point", "left_semi")), "ngram-ways")
+    apart = stored(_apart(ways, segments(ways, "node", "hub")), "ngram-apart")
+    sets = stored(_differences(apart, percent), "ngram-differences")
+    near = sets.where(_similar_to_hub(percent)).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    met = stored(met.union(_pairs_by_difference(sets, percent)).distinct().join(tried, ["a", "b"], "left_anti"), "ngram-met")
+    sets = connected_components(links.union(near).union(linked(stored(_alike(met, sketches, percent), "ngram-pairs"))))
     # Copies share a set; a component's id is its smallest document.
     placed = found.join(sets, "node", "left").withColumn("g", F.coalesce("component", "node"))
     least = placed.where("node is not null").groupBy("g").agg(F.min("doc").alias("component_id"))

@@ -109,6 +109,30 @@ def test_near_copies_of_one_text_are_not_compared_in_pairs(spark, monkeypatch):
     assert sum(compared) < 2 * len(rows)
 
 
+def test_near_copies_that_are_not_similar_are_not_compared_in_pairs(spark, monkeypatch):
+    # Made-up texts: one base of 200 words, each copy with other words in up to ten places; every ninth is a copy of the one before with a word more.
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for doc in range(300):
+        words = list(base)
+        for at in rng.sample(range(5, 195), rng.randint(1, 10)):
+            words[at] = f"x{doc}y{at}"
+        rows.append((doc, rows[-1][1] + f" end{doc}" if doc % 9 == 8 else " ".join(words)))
+    compared = []
+    alike = ngram_join._alike
+
+    def counted(pairs, sketches, percent):
+        compared.append(pairs.count())
+        return alike(pairs, sketches, percent)
+
+    monkeypatch.setattr(ngram_join, "_alike", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(spark.createDataFrame(rows, "doc_id long, text string"), n=4, percent=85).collect()}
+    assert got == by_pairs(rows, 4, 85)
+    assert len({component for _, component in got.values()}) > 50
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_sets_that_meet_are_found_across_batches():
     rng = np.random.default_rng(1)
     rows = sorted((int(a), int(b)) for a, b in zip(rng.integers(0, 60, 200), rng.integers(0, 5, 200)))
