@@ -35,15 +35,19 @@ def _packed(block_bytes: int):
     return run
 
 
-def text_blocks(rows: DataFrame, block_bytes: int, job: str) -> DataFrame:
+def packed_texts(rows: DataFrame, block_bytes: int) -> DataFrame:
     """``rows`` in blocks of about ``block_bytes`` of ``text``; a longer text is a block of its own.
 
     The other columns become arrays with one entry for each text, and ``ends`` and
     ``texts`` hold the texts for ``unpacked_texts``. Null counts as empty.
     """
     arrays = ", ".join(f"`{name}` array<{kind}>" for name, kind in rows.dtypes if name != "text")
-    packed = rows.mapInArrow(_packed(block_bytes), f"{arrays}, ends array<long>, texts binary")
-    return stored(packed.withColumn("block", F.monotonically_increasing_id()), job)
+    return rows.mapInArrow(_packed(block_bytes), f"{arrays}, ends array<long>, texts binary")
+
+
+def text_blocks(rows: DataFrame, block_bytes: int, job: str) -> DataFrame:
+    """The blocks of ``packed_texts``, saved, with their numbers in ``block``."""
+    return stored(packed_texts(rows, block_bytes).withColumn("block", F.monotonically_increasing_id()), job)
 
 
 def unpacked_texts(ends: np.ndarray, packed: bytes) -> pa.LargeStringArray:

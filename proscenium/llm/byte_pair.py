@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-from proscenium.llm.blocks import text_blocks, unpacked_texts
+from proscenium.llm.blocks import packed_texts, unpacked_texts
 
 # How byte-level vocabularies of this kind cut text into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -146,8 +146,11 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, key: str = "doc_
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary has a fixed size
     kind = documents.schema[key].dataType
-    blocks = text_blocks(documents.select(F.col(key).alias("doc"), F.col(text).alias("text")), block_bytes, "encoded-texts")
-    buckets = max(blocks.count(), 1)
+    rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    # One shuffle holds the blocks for both uses, so texts are on disk once. A block is known by its
+    # texts: if a lost one is made again from rows in another order, it cannot get the ids of other words.
+    blocks = packed_texts(rows, block_bytes).withColumn("block", F.xxhash64("texts", "ends")).repartition("block")
+    buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     words = blocks.mapInArrow(_word_lists(definition, buckets), "bucket int, block long, words binary")
     ids = words.groupBy("bucket").applyInArrow(_encoded(definition), "bucket int, block long, ids binary")
     replies = ids.groupBy("block").agg(F.collect_list(F.struct("bucket", "ids")).alias("found"))

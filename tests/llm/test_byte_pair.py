@@ -22,3 +22,13 @@ def test_matches_the_library(spark):
         assert got[k].ids == ids, repr(text)
         assert got[k].ids_sha256 == hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest()
         assert got[k].decoded_sha256 == hashlib.sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
+def test_texts_are_shuffled_once_for_both_uses(spark):
+    # Made-up texts; equal ones give equal blocks.
+    rows = [(i, "some words of one text") for i in range(40)] + [(None, "no key"), (50, None)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = encode_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, block_bytes=88)
+    assert sorted(str(r.doc_id) for r in encoded.collect()) == sorted(str(k) for k, _ in rows)
+    assert len({r.ids_sha256 for r in encoded.where("doc_id < 40").collect()}) == 1
+    assert "ReusedExchange" in encoded._jdf.queryExecution().executedPlan().toString()
