@@ -160,6 +160,8 @@ class TableStore:
         The theatre tables keep their declared schema, and dated facts are
         partitioned by year; other tables are partitioned by the year of
         ``year_col`` when it is given.
+        Files are compressed with Zstandard, because a batch stores each of its
+        rows several times: as decided, as accepted and with its price.
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
@@ -172,7 +174,7 @@ class TableStore:
         path = self._snapshot_path(name, sid)
         writer_df = data.withColumn("year", F.year(year_col)) if year_col else data
         counted = Observation(f"rows_{sid}")
-        writer = writer_df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = writer_df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", "zstd")
         if year_col:
             writer = writer.partitionBy("year")
         self._written.add(sid)

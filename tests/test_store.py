@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,12 @@ def test_parquet_round_trip_keeps_every_row(spark):
         assert_same_rows(spark_rows(store.read(name)), spark_rows(raw[name]), name)
 
 
+def test_stored_files_are_compressed_with_zstandard(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).write("calendar", spark.sql("select date'2020-01-01' as day"))
+    codecs = {pq.read_metadata(f).row_group(0).column(0).compression for f in tmp_path.glob("calendar/*/*.parquet")}
+    assert codecs == {"ZSTD"}
+
+
 def test_day_first_text_dates(spark, tmp_path):
     # Made-up rows: a leap day that exists and one that does not.
     (tmp_path / "calendar.csv").write_text("day\n29-02-2012\n31-02-2012\n01-03-2012\n")
